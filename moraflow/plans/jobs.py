@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moraflow.operators import dossier as ds
 from moraflow.operators import portfolio as pf
+from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
 from moraflow.policy import Policy, RunClock
@@ -238,3 +240,48 @@ def daily_work_queue(spark, tables_dir) -> DataFrame:
     next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY)
     after = t.replace(compromisos=next_com, contactos=t.contactos.unionByName(audit))
     return wl.ranked_queue(wl.work_queue(after, clock, POLICY))
+
+
+# Histories and productivity -----------------------------------------------
+
+def recent_contacts(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ds.recent_contacts(t.contactos, POLICY.contact_history)
+
+
+def recent_payments(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ds.recent_payments(t.pagos, POLICY.payment_history)
+
+
+def promise_history(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ds.promise_history(t.compromisos)
+
+
+def account_dossier(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ds.account_dossier(t.expedientes, t.saldos_vencidos, t.gestiones, t.contactos, t.compromisos, t.pagos,
+                              POLICY)
+
+
+def agent_productivity(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return pr.agent_productivity(t.contactos)
+
+
+def accounts_worked_today(spark, tables_dir) -> DataFrame:
+    t, clock = _ctx(spark, tables_dir)
+    return pr.accounts_worked_today(t.contactos, clock.business_date, POLICY.business_zone)
+
+
+def goal_progress(spark, tables_dir) -> DataFrame:
+    t, clock = _ctx(spark, tables_dir)
+    worked = pr.accounts_worked_today(t.contactos, clock.business_date, POLICY.business_zone)
+    return pr.goal_progress(t.perfiles, worked, POLICY.daily_goal)
+
+
+def agent_daily_board(spark, tables_dir) -> DataFrame:
+    t, clock = _ctx(spark, tables_dir)
+    worked = pr.accounts_worked_today(t.contactos, clock.business_date, POLICY.business_zone)
+    return pr.agent_daily_board(t.perfiles, wl.work_queue(t, clock, POLICY), worked, POLICY.daily_goal)
