@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moraflow.operators import dossier as ds
+from moraflow.operators import ingest as ig
 from moraflow.operators import portfolio as pf
 from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
@@ -285,3 +286,76 @@ def agent_daily_board(spark, tables_dir) -> DataFrame:
     t, clock = _ctx(spark, tables_dir)
     worked = pr.accounts_worked_today(t.contactos, clock.business_date, POLICY.business_zone)
     return pr.agent_daily_board(t.perfiles, wl.work_queue(t, clock, POLICY), worked, POLICY.daily_goal)
+
+
+# Report ingest -------------------------------------------------------------
+
+def classify_reports(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ig.classify_reports(t.reportes_crudos, POLICY)
+
+
+def clean_report_cells(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ig.clean_report_cells(t.reportes_crudos)
+
+
+def dedupe_last(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ig.dedupe_last(t.reportes_crudos, POLICY)
+
+
+def _conform(spark, tables_dir, kind: str) -> DataFrame:
+    t, clock = _ctx(spark, tables_dir)
+    return ig.ReportBatch(t.reportes_crudos, POLICY).mirror(kind, clock.now)
+
+
+def conform_contracts(spark, tables_dir) -> DataFrame:
+    return _conform(spark, tables_dir, "expedientes")
+
+
+def conform_overdue(spark, tables_dir) -> DataFrame:
+    return _conform(spark, tables_dir, "saldos_vencidos")
+
+
+def conform_balances(spark, tables_dir) -> DataFrame:
+    return _conform(spark, tables_dir, "saldos_expediente")
+
+
+def conform_payments(spark, tables_dir) -> DataFrame:
+    return _conform(spark, tables_dir, "pagos")
+
+
+def conform_inventory(spark, tables_dir) -> DataFrame:
+    return _conform(spark, tables_dir, "inventario")
+
+
+def conform_cancellations(spark, tables_dir) -> DataFrame:
+    return _conform(spark, tables_dir, "cancelados")
+
+
+def import_reports(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ig.ReportBatch(t.reportes_crudos, POLICY).log()
+
+
+def imported_tables(spark, tables_dir, batch: "ig.ReportBatch", clock) -> Tables:
+    """The stored tables with every supplied mirror replaced by the batch's rows."""
+    t = Tables(spark, tables_dir)
+    supplied = batch.supplied_kinds()
+    stored = {"expedientes", "saldos_vencidos", "pagos"}
+    swaps = {k: batch.mirror(k, clock.now, full=True) for k in supplied if k in stored}
+    return t.replace(**swaps)
+
+
+def import_and_reconcile(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
+    """Import the raw batch, then reconcile over the new mirrors; no row when nothing loaded."""
+    t, clock = _ctx(spark, tables_dir)
+    batch = ig.ReportBatch(t.reportes_crudos, POLICY)
+    after = imported_tables(spark, tables_dir, batch, clock)
+    out = rc.post_import(after.gestiones, after.saldos_vencidos, after.compromisos, after.pagos, after.expedientes,
+                         after.snapshots_cartera, clock, actor, POLICY)
+    summary = out["summary"]
+    if not batch.supplied_kinds():
+        return summary.limit(0)
+    return summary

@@ -25,9 +25,9 @@ def norm(v):
     if isinstance(v, bool) or v is None or isinstance(v, (int, str)):
         return v
     if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
+        return tuple(sorted((str(k), norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v
