@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moraflow.operators import actions as ac
 from moraflow.operators import dossier as ds
 from moraflow.operators import ingest as ig
 from moraflow.operators import portfolio as pf
@@ -359,3 +360,65 @@ def import_and_reconcile(spark, tables_dir, actor: str = "Sistema") -> DataFrame
     if not batch.supplied_kinds():
         return summary.limit(0)
     return summary
+
+
+# Action log ------------------------------------------------------------------
+
+def _accepted(t):
+    return ac.accepted_actions(t.acciones, t.perfiles).filter(F.col("kind").isin(*ac.KNOWN_KINDS))
+
+
+def screen_actions(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ac.screen_actions(t.acciones, t.perfiles)
+
+
+def merge_case_changes(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ac.merge_case_changes(t.gestiones, _accepted(t), POLICY)
+
+
+def apply_action_log(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ac.apply_action_log(t.gestiones, t.compromisos, t.acciones, t.perfiles, POLICY)["gestiones"]
+
+
+def log_contacts(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ac.log_contacts(_accepted(t))
+
+
+def register_promises(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ac.register_promises(_accepted(t))
+
+
+def resolve_promises(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ac.resolve_promises(t.compromisos, _accepted(t))
+
+
+def change_statuses(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ac.change_statuses(_accepted(t))
+
+
+def schedule_actions(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    acc = _accepted(t)
+    return ac.schedule_actions(ac.merge_case_changes(t.gestiones, acc, POLICY), acc)
+
+
+def dismiss_actions(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ac.dismiss_actions(t.gestiones, _accepted(t), POLICY)
+
+
+def log_reminders(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    return ac.log_reminders(_accepted(t))
+
+
+def merge_staff_roster(spark, tables_dir) -> DataFrame:
+    t, clock = _ctx(spark, tables_dir)
+    return ac.merge_staff_roster(t.perfiles, t.usuarios, t.plantilla, clock.now)
