@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from moraflow.operators import actions as ac
 from moraflow.operators import dossier as ds
 from moraflow.operators import ingest as ig
+from moraflow.operators import notices as nt
 from moraflow.operators import portfolio as pf
 from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
@@ -422,3 +423,63 @@ def log_reminders(spark, tables_dir) -> DataFrame:
 def merge_staff_roster(spark, tables_dir) -> DataFrame:
     t, clock = _ctx(spark, tables_dir)
     return ac.merge_staff_roster(t.perfiles, t.usuarios, t.plantilla, clock.now)
+
+
+# Notices -----------------------------------------------------------------------
+
+def _warning_folios(t):
+    return wl.warning_folios(t.saldos_vencidos, t.gestiones, POLICY).select("folio")
+
+
+def _termination_folios(t, clock):
+    return wl.warned_due(t.gestiones, clock.business_date, POLICY).select("folio")
+
+
+def warning_notices(spark, tables_dir) -> DataFrame:
+    t, clock = _ctx(spark, tables_dir)
+    return nt.warning_notices(_warning_folios(t), t.expedientes, t.saldos_vencidos, clock.business_date, POLICY)
+
+
+def termination_notices(spark, tables_dir) -> DataFrame:
+    t, clock = _ctx(spark, tables_dir)
+    ok, _ = nt.termination_notices(_termination_folios(t, clock), t.expedientes, t.saldos_vencidos, t.gestiones,
+                                   clock.business_date)
+    return ok
+
+
+def notice_paths(spark, tables_dir) -> DataFrame:
+    t, clock = _ctx(spark, tables_dir)
+    return nt.notice_paths(_warning_folios(t), _termination_folios(t, clock), t.expedientes, t.saldos_vencidos)
+
+
+def issue_warnings(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
+    t, clock = _ctx(spark, tables_dir)
+    notices = nt.warning_notices(_warning_folios(t), t.expedientes, t.saldos_vencidos, clock.business_date, POLICY)
+    return nt.issue_warnings(notices, t.gestiones, actor, clock.now, clock.business_date)
+
+
+def issue_terminations(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
+    t, clock = _ctx(spark, tables_dir)
+    ok, _ = nt.termination_notices(_termination_folios(t, clock), t.expedientes, t.saldos_vencidos, t.gestiones,
+                                   clock.business_date)
+    return nt.issue_terminations(ok, t.gestiones, actor, clock.now, clock.business_date, POLICY)
+
+
+def issue_warning_notices(spark, tables_dir) -> DataFrame:
+    return warning_notices(spark, tables_dir).select(
+        "folio", "cliente", "unidad", "parcialidades_vencidas", "monto_vencido", "fecha_ultimo_pago",
+        "fecha_emision", "fecha_limite")
+
+
+def issue_termination_notices(spark, tables_dir) -> DataFrame:
+    return termination_notices(spark, tables_dir).drop("cuerpo")
+
+
+def archive_notices(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
+    """Register rows of every notice due today, warnings and terminations, with their body paths."""
+    t, clock = _ctx(spark, tables_dir)
+    warn = nt.warning_notices(_warning_folios(t), t.expedientes, t.saldos_vencidos, clock.business_date, POLICY)
+    term, _ = nt.termination_notices(_termination_folios(t, clock), t.expedientes, t.saldos_vencidos, t.gestiones,
+                                     clock.business_date)
+    return nt.archive_register(warn, "precancelacion", "Pre-carta", actor, clock.now).unionByName(
+        nt.archive_register(term, "rescision", "Rescision", actor, clock.now))
