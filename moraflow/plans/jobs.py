@@ -8,6 +8,8 @@ sets ``moraflow.run.instant`` for the night it runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,10 @@ from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
 from moraflow.policy import Policy, RunClock
+from moraflow.session import checkpoint_dir
 from moraflow.sources.tables import Tables
+from moraflow.streaming.case_stream import run_case_stream
+from moraflow.streaming.daily_goal import latest_counts, run_daily_goal_stream
 
 POLICY = Policy()
 
@@ -483,3 +488,53 @@ def archive_notices(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
                                      clock.business_date)
     return nt.archive_register(warn, "precancelacion", "Pre-carta", actor, clock.now).unionByName(
         nt.archive_register(term, "rescision", "Rescision", actor, clock.now))
+
+
+# Streams -----------------------------------------------------------------------
+
+def _stream_dirs(spark, name: str) -> tuple[str, str]:
+    root = f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    return f"{root}/estado", f"{root}/checkpoint"
+
+
+def _drain_actions(spark, tables_dir, name: str, with_queue: bool = False):
+    _, clock = _ctx(spark, tables_dir)
+    state, ckpt = _stream_dirs(spark, name)
+    return run_case_stream(spark, tables_dir, tables_dir, state, ckpt, clock, POLICY, with_queue,
+                           file_glob="acciones.parquet")
+
+
+def stream_case_state(spark, tables_dir) -> DataFrame:
+    return _drain_actions(spark, tables_dir, "casos").current_cases()
+
+
+def stream_portfolio(spark, tables_dir) -> DataFrame:
+    t, _ = _ctx(spark, tables_dir)
+    cases = _drain_actions(spark, tables_dir, "cartera").current_cases()
+    return pf.overdue_portfolio(t.saldos_vencidos, t.expedientes, cases)
+
+
+def stream_upcoming(spark, tables_dir) -> DataFrame:
+    _, clock = _ctx(spark, tables_dir)
+    handler = _drain_actions(spark, tables_dir, "proximas")
+    acts = wl.upcoming_actions(handler.current_cases(), clock.business_date).select(
+        F.lit("accion").alias("tipo_item"), F.col("folio").alias("ref"), "folio", F.col("prox_fecha").alias("fecha"),
+        F.col("prox_accion").alias("texto"), F.col("cobrador").alias("agente"),
+        F.lit(None).cast("decimal(18,2)").alias("monto"))
+    proms = wl.upcoming_promises(handler.current_promises(), clock.business_date).select(
+        F.lit("compromiso").alias("tipo_item"), F.col("id").alias("ref"), "folio",
+        F.col("fecha_compromiso").alias("fecha"), F.col("notas").alias("texto"), "agente", "monto")
+    return acts.unionByName(proms)
+
+
+def stream_work_queue(spark, tables_dir) -> DataFrame:
+    """The queue after the action stream, promises verified before every rebuild."""
+    _, clock = _ctx(spark, tables_dir)
+    handler = _drain_actions(spark, tables_dir, "cola", with_queue=True)
+    return handler.current_queue(wl.work_queue(handler.t, clock, POLICY))
+
+
+def stream_daily_goal(spark, tables_dir) -> DataFrame:
+    state, ckpt = _stream_dirs(spark, "meta")
+    out = run_daily_goal_stream(spark, tables_dir, state, ckpt, POLICY.business_zone, file_glob="contactos.parquet")
+    return latest_counts(spark, out)
