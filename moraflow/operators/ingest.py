@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moraflow.functions.cleaning import CLEANERS, as_date, as_folio, as_text
+from moraflow.functions.cleaning import CLEANERS, as_date, as_folio, as_text, clean_columns
 from moraflow.functions.dates import lit_instant
 from moraflow.policy import Policy
 
@@ -204,16 +204,17 @@ def conform(kept: DataFrame, current: DataFrame, kind: str, now: dt.datetime, fu
     # One row per kind: a one-row table, safe to broadcast.
     source = kept.filter(F.col("tipo") == F.lit(kind)).join(
         F.broadcast(current.filter(F.col("tipo") == F.lit(kind)).select("file")), "file", "left_semi")
+    specs = [(name, cell(header), rule) for name, header, rule in MIRRORS[kind] if header != FOLIO_HEADER[kind]]
+    typed = clean_columns(source, specs, keep=["row_no", "cells", "_folio"])
     cols = []
     if kind in KEEPS_ID:
         cols.append(F.col("row_no").cast("bigint").alias("id"))
-    for name, header, rule in MIRRORS[kind]:
-        expr = F.col("_folio") if header == FOLIO_HEADER[kind] else CLEANERS[rule](cell(header))
-        cols.append(expr.alias(name))
+    for name, header, _ in MIRRORS[kind]:
+        cols.append((F.col("_folio") if header == FOLIO_HEADER[kind] else F.col(name)).alias(name))
     if kind in KEEPS_RAW:
         cols.append(F.col("cells").alias("raw"))
     cols.append(lit_instant(now).alias("importado_en"))
-    out = source.select(*cols)
+    out = typed.select(*cols)
     return out if full else out.select(*CONFORM_COLUMNS[kind])
 
 
