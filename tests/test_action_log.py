@@ -23,7 +23,7 @@ def world(request, spark):
 
 
 def as_set(records, fields):
-    return sorted(tuple(norm(r[f]) for f in fields) for r in records)
+    return sorted((tuple(norm(r[f]) for f in fields) for r in records), key=repr)
 
 
 def test_case_merge_matches_replay(world):
@@ -45,8 +45,8 @@ def test_dismissals_match_replay(world):
     t, _, _, dismissed = world
     accepted = ac.accepted_actions(t.acciones, t.perfiles).filter(F.col("kind").isin(*ac.KNOWN_KINDS))
     out = ac.dismiss_actions(t.gestiones, accepted)
-    got = sorted(tuple(norm(v) for v in r) for r in out.collect())
-    assert got == sorted(tuple(norm(v) for v in d) for d in dismissed)
+    got = sorted((tuple(norm(v) for v in r) for r in out.collect()), key=repr)
+    assert got == sorted((tuple(norm(v) for v in d) for d in dismissed), key=repr)
 
 
 def test_log_in_pieces_equals_whole(spark, world):

@@ -17,7 +17,7 @@ from tests.conftest import data_dir
 
 
 def as_set(df):
-    return sorted(tuple(norm(v) for v in r) for r in df.collect())
+    return sorted((tuple(norm(v) for v in r) for r in df.collect()), key=repr)
 
 
 def split_into_files(df, folder: str, pieces: int, seed: int) -> list[str]:
