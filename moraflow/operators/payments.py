@@ -22,18 +22,23 @@ from moraflow.functions.dates import month_index
 
 
 class PaymentLedger:
-    def __init__(self, pag: DataFrame):
+    def __init__(self, pag: DataFrame, folios: DataFrame | None = None):
+        """Ledger of ``pag``; with ``folios`` only those accounts are kept, after the day aggregate."""
         positive = pag.filter((F.col("monto_pagado") > 0) & F.col("fecha_comprobante").isNotNull())
         days = positive.groupBy("folio", F.col("fecha_comprobante").alias("dia")).agg(
             F.sum("monto_pagado").alias("importe"))
+        if folios is not None:
+            days = days.join(folios.select("folio"), "folio", "left_semi")
         w = Window.partitionBy("folio").orderBy("dia")
         ledger = days.select(
             "folio", "dia",
             F.sum("importe").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("acumulado"),
             F.lead("dia").over(w).alias("siguiente"),
+            F.min("dia").over(Window.partitionBy("folio")).alias("_primero"),
         )
-        self.summary = days.groupBy("folio").agg(
-            F.min("dia").alias("_primero"), F.max("dia").alias("_ultimo"), F.sum("importe").alias("_total"))
+        # The last ledger row of a folio carries its first and last receipt days and its total.
+        self.summary = ledger.filter(F.col("siguiente").isNull()).select(
+            "folio", "_primero", F.col("dia").alias("_ultimo"), F.col("acumulado").alias("_total"))
         inner = ledger.filter(F.col("siguiente").isNotNull())
         self.by_month = inner.select(
             F.col("folio").alias("_lf"), F.col("dia").alias("_ld"), F.col("acumulado").alias("_la"),

@@ -78,7 +78,7 @@ def verify_promises(com: DataFrame, pag: DataFrame, clock, policy: Policy = Poli
     open_ = F.col("estatus").isin("pendiente", "incumplido") & ~F.col("verificado")
     candidates = com.filter(open_)
     others = com.filter(~open_ | open_.isNull())
-    ledger = PaymentLedger(pag)
+    ledger = PaymentLedger(pag, candidates)
     checked = received_between(ledger, candidates, utc_date("creado_en"),
                                verification_window_end(clock.business_date, policy))
     kept = (F.col("_pagado") > 0) & (F.col("_pagado") >= F.coalesce(F.col("monto"), F.lit(0)))

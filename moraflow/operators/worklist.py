@@ -81,7 +81,7 @@ def _promises_due_rows(com: DataFrame, pag: DataFrame | None, business_date: dt.
     due = com.filter((F.col("estatus") == F.lit("pendiente")) & (F.col("fecha_compromiso") <= t))
     due = due.select("id", "folio", "fecha_compromiso", "monto", "agente", "notas", "creado_en")
     if detailed:
-        ledger = PaymentLedger(pag)
+        ledger = PaymentLedger(pag, due)
         due = received_since(ledger, due, utc_date("creado_en"))
         pago = evidence_text(F.col("_desde_total"), F.col("_desde"))
         late = F.datediff(t, F.col("fecha_compromiso")).cast("string")
