@@ -39,9 +39,10 @@ def report_amount(x) -> Column:
     return F.coalesce(F.concat(F.lit("$"), plain_amount(x)), F.lit("—"))
 
 
-def notice_amount(x) -> Column:
-    """'$1,234.50 MXN', as printed in running text of a notice."""
-    return F.concat(F.lit("$"), F.coalesce(plain_amount(x), F.lit("0.00")), F.lit(" MXN"))
+def notice_amount(x, spaced: bool = False) -> Column:
+    """'$1,234.50 MXN' in running text of a notice; '$ 1,234.50 MXN' in a field of its own."""
+    sign = "$ " if spaced else "$"
+    return F.concat(F.lit(sign), F.coalesce(plain_amount(x), F.lit("0.00")), F.lit(" MXN"))
 
 
 def status_label(code) -> Column:

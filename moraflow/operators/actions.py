@@ -46,6 +46,12 @@ def screen_actions(actions: DataFrame, perfiles: DataFrame) -> DataFrame:
     return flagged.select("action_id", "folio", "actor", "kind", F.col("_staff").isNotNull().alias("aceptada"))
 
 
+def screen_import(perfiles: DataFrame, actor: str) -> DataFrame:
+    """One row: whether ``actor`` may run an import, that is, is an active staff member with role admin."""
+    admins = perfiles.filter(F.col("activo") & (F.col("rol") == F.lit("admin")) & (F.col("nombre") == F.lit(actor)))
+    return admins.agg((F.count(F.lit(1)) > 0).alias("permitida")).select(F.lit(actor).alias("actor"), "permitida")
+
+
 def accepted_actions(actions: DataFrame, perfiles: DataFrame) -> DataFrame:
     acts = distinct_actions(actions)
     return acts.join(active_staff(perfiles), F.col("actor") == F.col("_staff"), "left_semi")

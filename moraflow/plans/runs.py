@@ -59,10 +59,15 @@ def run_post_import(spark: SparkSession, tables: Tables, out_dir: str, clock: Ru
 
 
 def run_nightly(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunClock | None = None,
-                actor: str = "Sistema") -> DataFrame | None:
-    """Import the raw report batch, replace supplied mirrors, then reconcile if any file loaded."""
+                actor: str = "Sistema", importer: str | None = None) -> DataFrame | None:
+    """Import the raw report batch, replace supplied mirrors, then reconcile if any file loaded.
+
+    With ``importer`` the batch is loaded only when that name is an active admin.
+    """
     clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
     stored = Tables(spark, tables_dir)
+    if importer is not None and not ac.screen_import(stored.perfiles, importer).first()["permitida"]:
+        raise PermissionError(f"{importer!r} is not an active admin; the import was not run")
     batch = ig.ReportBatch(stored.reportes_crudos, POLICY)
     write_table(batch.log(), out_dir, "registro_importacion")
     supplied = batch.supplied_kinds()

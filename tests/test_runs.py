@@ -58,3 +58,13 @@ def test_warning_rerun_issues_nothing_new(spark, scratch_dir):
     assert wl.warning_folios(again.saldos_vencidos, again.gestiones).count() == 0
     runs.run_warning_notices(spark, data_dir("sf0.01"), second_dir, clock)
     assert spark.read.parquet(table_path(first_dir, "cartas")).count() == issued.count()
+
+
+def test_import_needs_an_active_admin(spark):
+    from moraflow.operators.actions import screen_import
+    staff = Tables(spark, data_dir("sf0.01")).perfiles
+    admin = staff.filter("activo and rol = 'admin'").first()["nombre"]
+    collector = staff.filter("activo and rol = 'cobrador'").first()["nombre"]
+    assert screen_import(staff, admin).first()["permitida"] is True
+    assert screen_import(staff, collector).first()["permitida"] is False
+    assert screen_import(staff, "nadie").first()["permitida"] is False
