@@ -24,8 +24,15 @@ from moraflow.sources.tables import Tables, table_path
 POLICY = Policy()
 
 
+# Large per-account tables are written clustered by folio inside each file, so Parquet
+# row-group statistics let folio lookups (dossiers, touched folios) skip most of the data.
+CLUSTER_BY_FOLIO = {"pagos", "contactos", "compromisos", "gestiones", "expedientes", "saldos_vencidos"}
+
+
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
     path = table_path(folder, name)
+    if name in CLUSTER_BY_FOLIO:
+        df = df.sortWithinPartitions("folio")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
