@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from moraflow.functions.dates import lit_instant, local_date
 from moraflow.functions.labels import blank_to_null, plain_amount, short_date, short_date_or_dash, status_label
-from moraflow.operators.reconcile import COMPROMISOS_COLUMNS, GESTIONES_COLUMNS, audit_id
+from moraflow.operators.reconcile import COMPROMISOS_COLUMNS, audit_id
 from moraflow.policy import CLOSED_STATUSES, Policy
 
 KNOWN_KINDS = ("contact", "promise", "resolve", "status", "schedule", "dismiss", "remind")

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moraflow.functions.dates import add_business_days, lit_date
 from moraflow.operators import actions as ac
 from moraflow.operators import dossier as ds
 from moraflow.operators import ingest as ig
@@ -234,7 +235,6 @@ def post_import(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
 
 
 def business_deadlines(spark, tables_dir, n: int | None = None) -> DataFrame:
-    from moraflow.functions.dates import add_business_days, lit_date
     t, clock = _ctx(spark, tables_dir)
     days = POLICY.warning_business_days if n is None else n
     sent = t.gestiones.filter(F.col("fecha_carta").isNotNull()).select("folio", "fecha_carta")
@@ -347,11 +347,17 @@ def import_reports(spark, tables_dir) -> DataFrame:
 
 
 def imported_tables(spark, tables_dir, batch: "ig.ReportBatch", clock) -> Tables:
-    """The stored tables with every supplied mirror replaced by the batch's rows."""
+    """The stored tables with every supplied mirror replaced by the batch's rows.
+
+    Each new mirror feeds several steps of the reconciliation, so it is
+    checkpointed once (in the shared checkpoint folder) instead of being
+    cleaned again in every branch.
+    """
     t = Tables(spark, tables_dir)
     supplied = batch.supplied_kinds()
     stored = {"expedientes", "saldos_vencidos", "pagos"}
-    swaps = {k: batch.mirror(k, clock.now, full=True) for k in supplied if k in stored}
+    checkpoint_dir(spark)
+    swaps = {k: batch.mirror(k, clock.now, full=True).checkpoint(eager=True) for k in supplied if k in stored}
     return t.replace(**swaps)
 
 

@@ -9,7 +9,7 @@ from moraflow.operators import actions as ac
 from moraflow.operators import productivity as pr
 from moraflow.policy import Policy, RunClock
 from moraflow.sources.tables import Tables
-from moraflow.streaming.case_stream import run_case_stream
+from moraflow.streaming.case_stream import CaseStateStream, run_case_stream
 from moraflow.streaming.daily_goal import latest_counts, run_daily_goal_stream
 from tests.compare import norm
 from tests.conftest import data_dir
@@ -73,3 +73,17 @@ def test_daily_goal_stream_counts_late_rows(spark, scratch_dir):
     run_daily_goal_stream(spark, watched, out, ckpt, Policy().business_zone, files_per_batch=1)
     expected = pr.accounts_worked(t.contactos, Policy().business_zone)
     assert as_set(latest_counts(spark, out)) == as_set(expected.select("agente", "dia", "expedientes_gestionados"))
+
+
+def test_replayed_micro_batch_writes_nothing_twice(spark, scratch_dir):
+    tables_dir = data_dir("sf0.001")
+    t = Tables(spark, tables_dir)
+    handler = CaseStateStream(t, os.path.join(scratch_dir, "estado"), RunClock.from_spark(spark))
+    batch = t.acciones
+    handler.process(batch, 0)
+    first = as_set(handler.current_cases())
+    handler.process(batch, 0)
+    assert handler.stored_actions().count() == batch.count()
+    assert as_set(handler.current_cases()) == first
+    expected = ac.apply_action_log(t.gestiones, t.compromisos, t.acciones, t.perfiles)["gestiones"]
+    assert first == as_set(expected)
