@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moraflow.functions.dates import lit_instant, local_date
 from moraflow.functions.labels import blank_to_null, plain_amount, short_date, short_date_or_dash, status_label
+from moraflow.operators.ranking import with_positions
 from moraflow.operators.reconcile import COMPROMISOS_COLUMNS, audit_id
 from moraflow.policy import CLOSED_STATUSES, Policy
 
@@ -204,19 +205,23 @@ def dismiss_actions(ges: DataFrame, accepted: DataFrame, policy: Policy = Policy
     """Audit notes of dismissals that took effect, naming the action they dismissed.
 
     The dismissed text is the next action as it stood just before: the value
-    set by the latest earlier action touching it, else the stored one.  It is
-    read with a running window over each folio's case events in order.
+    set by the previous event touching it, else the stored one.  Touch events
+    are placed by one global sort on (folio, order), so the previous event of
+    a dismissal is the row one position earlier; an equi-join on
+    (folio, position) finds it without holding a folio's events in one task.
     """
-    ev = case_events(accepted, ges, policy.business_zone).filter(F.col("_toca_prox"))
-    w = Window.partitionBy("folio").orderBy("_o").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.last(F.struct(F.col("_prox_accion").alias("v")), ignorenulls=True).over(w)
-    ev = ev.withColumn("_antes", before).filter(F.col("kind") == F.lit("dismiss"))
+    ev = case_events(accepted, ges, policy.business_zone).filter(F.col("_toca_prox")).select(
+        "action_id", "ts", "folio", "actor", "kind", "_o", "_prox_accion")
+    placed = with_positions(ev, [F.col("folio").asc(), F.col("_o").asc()], name="_pos", as_type="bigint")
+    before = placed.select("folio", (F.col("_pos") + F.lit(1)).alias("_pos"),
+                           F.struct(F.col("_prox_accion").alias("v")).alias("_antes"))
+    dismissals = placed.filter(F.col("kind") == F.lit("dismiss")).join(before, ["folio", "_pos"], "left")
     stored = ges.select("folio", F.col("prox_accion").alias("_stored"))
-    ev = ev.join(stored, "folio", "left")
+    dismissals = dismissals.join(stored, "folio", "left")
     previous = F.when(F.col("_antes").isNotNull(), F.col("_antes.v")).otherwise(F.col("_stored"))
-    return ev.select("action_id", "folio", F.col("ts").alias("fecha"), F.lit("Sistema").alias("tipo"),
-                     F.col("actor").alias("agente"),
-                     F.concat(F.lit("Acción descartada: "), previous).alias("descripcion"))
+    return dismissals.select("action_id", "folio", F.col("ts").alias("fecha"), F.lit("Sistema").alias("tipo"),
+                             F.col("actor").alias("agente"),
+                             F.concat(F.lit("Acción descartada: "), previous).alias("descripcion"))
 
 
 def log_reminders(accepted: DataFrame) -> DataFrame:
