@@ -1,4 +1,4 @@
-"""DuckDB SQL that states independently what some queries return.
+"""DuckDB SQL that states independently what many queries return (the expected results in tests).
 
 The files live in ``moraflow/operators/sql`` and are named after the query
 they describe; they read the stored tables registered as views under their

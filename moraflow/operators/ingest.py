@@ -2,7 +2,7 @@
 
 Raw rows are ``(file, file_seq, row_no, cells)`` where ``cells`` maps each
 header of the file to its cell text.  Everything here is per file or per
-(file, folio); the only table the driver sees is the list of report kinds
+(file, folio); the only data the Spark driver sees is the list of report kinds
 present, at most six strings.
 """
 
@@ -262,5 +262,5 @@ class ReportBatch:
         return conform(self.kept, self.current, kind, now, full)
 
     def supplied_kinds(self) -> list[str]:
-        """Kinds with a current file: at most six short strings reach the driver."""
+        """Kinds with a current file: at most six short strings reach the Spark driver."""
         return sorted(r["tipo"] for r in self.current.select("tipo").collect())

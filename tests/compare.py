@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query as multisets of normalised rows."""
+"""Compare a Spark result with an expected-result DuckDB query as multisets of normalised rows."""
 
 from __future__ import annotations
 

@@ -2,12 +2,12 @@
 
 import pytest
 
-from moraflow import reference_sql
+from moraflow import expected_sql
 from moraflow.plans import jobs
 from tests.compare import diff, duck
 from tests.conftest import data_dir
 
-ALL = reference_sql.names()
+ALL = expected_sql.names()
 # The queries collectors and the nightly run depend on most, also checked one scale up.
 LEADING = ["work_queue", "ranked_queue", "daily_work_queue", "verify_promises", "post_import",
            "overdue_portfolio", "account_dossier", "promise_payment_totals", "import_reports",
@@ -26,11 +26,11 @@ def duck_mid():
 
 @pytest.mark.parametrize("name", ALL)
 def test_small_scale(spark, duck_small, name):
-    problems = diff(getattr(jobs, name)(spark, data_dir("sf0.001")), duck_small, reference_sql.load(name))
+    problems = diff(getattr(jobs, name)(spark, data_dir("sf0.001")), duck_small, expected_sql.load(name))
     assert not problems, "\n".join(problems)
 
 
 @pytest.mark.parametrize("name", [n for n in LEADING if n in ALL])
 def test_mid_scale(spark, duck_mid, name):
-    problems = diff(getattr(jobs, name)(spark, data_dir("sf0.01")), duck_mid, reference_sql.load(name))
+    problems = diff(getattr(jobs, name)(spark, data_dir("sf0.01")), duck_mid, expected_sql.load(name))
     assert not problems, "\n".join(problems)
