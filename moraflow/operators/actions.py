@@ -290,17 +290,14 @@ def merge_staff_roster(perfiles: DataFrame, usuarios: DataFrame, roster: DataFra
     matched = roster.join(usuarios.select(F.col("email").alias("correo"), F.col("id")), "correo")
     per_id = matched.groupBy("id").agg(F.count(F.lit(1)).alias("_n"), F.first("nombre").alias("_nombre"),
                                        F.first("rol").alias("_rol"))
-    conflict = per_id.agg(F.coalesce(F.max(F.col("_n") > 1), F.lit(False)).alias("_conflicto"))
+    # The refusal is decided once for the whole roster: a single boolean reaches the Spark driver.
+    if per_id.filter(F.col("_n") > 1).limit(1).count() > 0:
+        return perfiles.select("id", "nombre", "rol", "activo", "creado_en")
     merged = perfiles.withColumn("_old", F.lit(True)).join(per_id, "id", "full")
-    nxt = merged.select(
+    return merged.select(
         "id",
         F.coalesce(F.col("_nombre"), F.col("nombre")).alias("nombre"),
         F.coalesce(F.col("_rol"), F.col("rol")).alias("rol"),
         F.when(F.col("_old").isNull(), F.lit(True)).otherwise(F.col("activo")).alias("activo"),
         F.when(F.col("_old").isNull(), lit_instant(now)).otherwise(F.col("creado_en")).alias("creado_en"),
     )
-    flag = F.broadcast(conflict.withColumn("_k", F.lit(1)))
-    keep_new = nxt.withColumn("_k", F.lit(1)).join(flag, "_k").filter(~F.col("_conflicto"))
-    keep_old = perfiles.withColumn("_k", F.lit(1)).join(flag, "_k").filter(F.col("_conflicto"))
-    cols = ["id", "nombre", "rol", "activo", "creado_en"]
-    return keep_new.select(*cols).unionByName(keep_old.select(*cols))

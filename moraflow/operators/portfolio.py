@@ -113,24 +113,37 @@ def promise_kpis(com: DataFrame, business_date) -> DataFrame:
 
 
 def dashboard_summary(exp: DataFrame, sv: DataFrame, ges: DataFrame, com: DataFrame, business_date) -> DataFrame:
-    """One row of management figures: each part is a one-row global aggregate.
+    """One row of management figures from a single aggregate.
 
-    The four parts come from four different tables, so they are stitched
-    side by side by a join on a constant key of their single rows.
+    Contracts, portfolio rows and promises are stacked into one tagged
+    union, so one pass with conditional sums gives every figure and empty
+    inputs give zeros.
     """
-    portfolio = overdue_portfolio(sv, exp, ges)
-    tiers = portfolio.agg(
-        F.count(F.lit(1)).alias("folios_vencidos"),
-        F.coalesce(F.sum("monto_vencido"), F.lit(0)).cast("decimal(28,2)").alias("total_vencido"),
-        *[F.count_if(F.col("nivel_riesgo") == F.lit(t)).cast("bigint").alias(t) for t in RISK_TIER_NAMES],
+    dec = "decimal(18,2)"
+
+    def part(df, **cols):
+        names = ("cob", "mens", "port", "venc", "tier", "pend", "pend_venc", "pend_monto")
+        return df.select(*[(cols[n] if n in cols else F.lit(None)).alias(n) for n in names])
+
+    t = F.lit(business_date)
+    pending = F.col("estatus") == F.lit("pendiente")
+    stacked = part(exp.filter(F.col("status") == F.lit("Cobranza")), cob=F.lit(1),
+                   mens=F.col("mensualidad").cast(dec)).unionByName(
+        part(overdue_portfolio(sv, exp, ges), port=F.lit(1), venc=F.col("monto_vencido").cast(dec),
+             tier=F.col("nivel_riesgo"))).unionByName(
+        part(com.filter(pending), pend=F.lit(1), pend_venc=(F.col("fecha_compromiso") < t).cast("int"),
+             pend_monto=F.col("monto").cast(dec)))
+
+    def total(c, typ="bigint"):
+        return F.coalesce(F.sum(c), F.lit(0)).cast(typ)
+
+    return stacked.agg(
+        total("cob").alias("expedientes_cobranza"),
+        total("mens", "decimal(28,2)").alias("total_esperado"),
+        total("port").alias("folios_vencidos"),
+        total("venc", "decimal(28,2)").alias("total_vencido"),
+        total("pend").alias("compromisos_pendientes"),
+        total("pend_venc").alias("compromisos_vencidos"),
+        total("pend_monto", "decimal(28,2)").alias("monto_pendiente"),
+        *[F.count_if(F.col("tier") == F.lit(name)).cast("bigint").alias(name) for name in RISK_TIER_NAMES],
     )
-    kpis = promise_kpis(com, business_date).select(
-        F.col("pendientes").alias("compromisos_pendientes"), F.col("vencidos").alias("compromisos_vencidos"),
-        "monto_pendiente")
-    parts = [expected_instalments(exp), tiers, kpis]
-    out = parts[0].withColumn("_k", F.lit(1))
-    for part in parts[1:]:
-        out = out.join(part.withColumn("_k", F.lit(1)), "_k")
-    return out.select("expedientes_cobranza", "total_esperado", "folios_vencidos", "total_vencido",
-                      "compromisos_pendientes", "compromisos_vencidos", "monto_pendiente",
-                      *RISK_TIER_NAMES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moraflow.functions.dates import lit_date, local_date, utc_date
@@ -52,18 +52,23 @@ def goal_progress(perfiles: DataFrame, worked: DataFrame, goal: int = Policy().d
 
 def agent_daily_board(perfiles: DataFrame, queue: DataFrame, worked: DataFrame,
                       goal: int = Policy().daily_goal) -> DataFrame:
-    """Per active staff member: own queue items, the shared unassigned items, accounts worked, goal %."""
-    per_agent = queue.groupBy("agente").agg(F.count(F.lit(1)).alias("_n"))
-    unassigned = per_agent.filter(F.coalesce(F.col("agente"), F.lit("")) == F.lit("")).agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("items_sin_asignar"))
-    staff = perfiles.filter(F.col("activo")).select("id", "nombre")
-    own = per_agent.filter(F.col("agente") != F.lit("")).select(F.col("agente").alias("nombre"), "_n")
+    """Per active staff member: own queue items, the shared unassigned items, accounts worked, goal %.
+
+    Queue items are first counted per agent (one row per agent name), so the
+    shared unassigned count is summed by a window over that staff-sized table.
+    """
+    per_agent = queue.groupBy(F.coalesce(F.col("agente"), F.lit("")).alias("nombre")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    staff = perfiles.filter(F.col("activo")).select("id", "nombre", F.lit(True).alias("_staff"))
+    board = staff.join(per_agent, "nombre", "full")
+    shared = F.sum(F.when(F.col("nombre") == F.lit(""), F.col("_n"))).over(Window.partitionBy())
+    board = board.withColumn("_por_agente_sin_asignar", F.coalesce(shared, F.lit(0))).filter(F.col("_staff"))
     w = worked.select(F.col("agente").alias("nombre"), "expedientes_gestionados")
-    board = staff.join(own, "nombre", "left").join(w, "nombre", "left").withColumn("_k", F.lit(1)).join(
-        F.broadcast(unassigned.withColumn("_k", F.lit(1))), "_k")
+    board = board.join(w, "nombre", "left")
     got = F.coalesce(F.col("expedientes_gestionados"), F.lit(0)).cast("bigint")
     items = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
+    unassigned = F.col("_por_agente_sin_asignar").cast("bigint")
     return board.select(
-        "id", "nombre", items.alias("items_propios"), "items_sin_asignar",
-        (items + F.col("items_sin_asignar")).cast("bigint").alias("pendientes"),
+        "id", "nombre", items.alias("items_propios"), unassigned.alias("items_sin_asignar"),
+        (items + unassigned).cast("bigint").alias("pendientes"),
         got.alias("gestionados"), goal_percent(got, goal).alias("pct_meta"))

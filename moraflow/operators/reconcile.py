@@ -181,20 +181,27 @@ def portfolio_snapshot(sv: DataFrame, exp: DataFrame, business_date: dt.date) ->
 
 
 def upsert_snapshot(history: DataFrame, snapshot: DataFrame, now: dt.datetime) -> DataFrame:
-    """One row per day: the day's measures replace an existing row's, keeping its datos and creado_en."""
-    new = snapshot.select(F.col("fecha"), F.col("total_vencido").alias("_tv"),
-                          F.col("expedientes_vencidos").alias("_ev"), F.col("total_cartera").alias("_tc"))
-    merged = history.join(new, "fecha", "full")
-    hit = F.col("_ev").isNotNull()
+    """One row per day: the day's measures replace an existing row's, keeping its datos and creado_en.
+
+    Old and new rows are stacked and grouped by day, so the merge is one
+    aggregate over a table with one row per calendar day.
+    """
     dec = "decimal(18,2)"
+    old = history.select("fecha", F.lit(0).alias("_nuevo"), F.struct(
+        F.col("total_vencido").cast(dec).alias("tv"), F.col("expedientes_vencidos").alias("ev"),
+        F.col("total_cartera").cast(dec).alias("tc")).alias("_m"), "datos", "creado_en")
+    new = snapshot.select("fecha", F.lit(1).alias("_nuevo"), F.struct(
+        F.col("total_vencido").cast(dec).alias("tv"), F.col("expedientes_vencidos").cast("int").alias("ev"),
+        F.col("total_cartera").cast(dec).alias("tc")).alias("_m"), F.lit(None).cast("string").alias("datos"),
+        F.lit(None).cast("timestamp").alias("creado_en"))
+    merged = old.unionByName(new).groupBy("fecha").agg(
+        F.max_by("_m", "_nuevo").alias("_m"),
+        F.max_by("datos", F.when(F.col("_nuevo") == 0, F.lit(1))).alias("datos"),
+        F.max_by("creado_en", F.when(F.col("_nuevo") == 0, F.lit(1))).alias("creado_en"))
     return merged.select(
-        "fecha",
-        F.when(hit, F.col("_tv").cast(dec)).otherwise(F.col("total_vencido")).alias("total_vencido"),
-        F.when(hit, F.col("_ev")).otherwise(F.col("expedientes_vencidos")).alias("expedientes_vencidos"),
-        F.when(hit, F.col("_tc").cast(dec)).otherwise(F.col("total_cartera")).alias("total_cartera"),
-        "datos",
-        F.coalesce(F.col("creado_en"), lit_instant(now)).alias("creado_en"),
-    )
+        "fecha", F.col("_m.tv").alias("total_vencido"), F.col("_m.ev").alias("expedientes_vencidos"),
+        F.col("_m.tc").alias("total_cartera"), "datos",
+        F.coalesce(F.col("creado_en"), lit_instant(now)).alias("creado_en"))
 
 
 def portfolio_history(snapshots: DataFrame) -> DataFrame:
@@ -232,14 +239,6 @@ def last_contact(sv: DataFrame, con: DataFrame) -> DataFrame:
     return sv.select("folio").join(latest, "folio", "left").select("folio", utc_date("_max").alias("ultimo"))
 
 
-def one_row_join(*frames: DataFrame) -> DataFrame:
-    """Put single-row aggregates side by side through a constant key."""
-    out = frames[0].withColumn("_k", F.lit(1))
-    for frame in frames[1:]:
-        out = out.join(frame.withColumn("_k", F.lit(1)), "_k")
-    return out.drop("_k")
-
-
 def post_import(ges: DataFrame, sv: DataFrame, com: DataFrame, pag: DataFrame, exp: DataFrame,
                 history: DataFrame, clock, actor: str = "Sistema", policy: Policy = Policy()) -> dict:
     """Cure, clean, verify and snapshot.  Returns the next tables, audit rows and the summary row."""
@@ -249,14 +248,21 @@ def post_import(ges: DataFrame, sv: DataFrame, com: DataFrame, pag: DataFrame, e
     next_com, verify_audit = verify_promises(com, pag, clock, policy)
     snap = portfolio_snapshot(sv, exp, clock.business_date)
     next_hist = upsert_snapshot(history, snap, clock.now)
-    counts_ges = cleaned.agg(F.count_if("_curado").alias("regularizados"),
-                             F.count_if(F.col("_limpiada") & ~F.col("_curado")).alias("acciones_limpiadas"))
-    counts_com = verify_audit.agg(F.count(F.lit(1)).alias("compromisos_verificados"))
-    summary = one_row_join(counts_ges, counts_com, snap).select(
-        F.col("regularizados").cast("int"), F.col("acciones_limpiadas").cast("int"),
-        F.col("compromisos_verificados").cast("int"),
-        F.col("total_vencido").cast("decimal(18,2)").alias("cartera_vencida"),
-        F.col("expedientes_vencidos").cast("int").alias("folios_vencidos"),
+    # One aggregate over a tagged union: case flags, verification notes and overdue rows.
+    dec = "decimal(18,2)"
+    flags = cleaned.select(F.col("_curado").cast("int").alias("_r"),
+                           (F.col("_limpiada") & ~F.col("_curado")).cast("int").alias("_l"),
+                           F.lit(0).alias("_v"), F.lit(None).cast(dec).alias("_mv"), F.lit(0).alias("_n"))
+    notes = verify_audit.select(F.lit(0).alias("_r"), F.lit(0).alias("_l"), F.lit(1).alias("_v"),
+                                F.lit(None).cast(dec).alias("_mv"), F.lit(0).alias("_n"))
+    overdue = sv.select(F.lit(0).alias("_r"), F.lit(0).alias("_l"), F.lit(0).alias("_v"),
+                        F.col("monto_vencido").cast(dec).alias("_mv"), F.lit(1).alias("_n"))
+    summary = flags.unionByName(notes).unionByName(overdue).agg(
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("int").alias("regularizados"),
+        F.coalesce(F.sum("_l"), F.lit(0)).cast("int").alias("acciones_limpiadas"),
+        F.coalesce(F.sum("_v"), F.lit(0)).cast("int").alias("compromisos_verificados"),
+        F.coalesce(F.sum("_mv"), F.lit(0)).cast(dec).alias("cartera_vencida"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("int").alias("folios_vencidos"),
     )
     return {
         "gestiones": next_ges,
