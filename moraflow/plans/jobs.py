@@ -38,42 +38,51 @@ def _ctx(spark: SparkSession, tables_dir: str):
 # Portfolio -----------------------------------------------------------------
 
 def risk_tiers(spark, tables_dir) -> DataFrame:
+    """Risk tier of every overdue account from its count of overdue instalments."""
     t, _ = _ctx(spark, tables_dir)
     return pf.risk_tiers(t.saldos_vencidos)
 
 
 def overdue_portfolio(spark, tables_dir) -> DataFrame:
+    """Overdue accounts whose case is open, with contract, case and risk tier."""
     t, _ = _ctx(spark, tables_dir)
     return pf.overdue_portfolio(t.saldos_vencidos, t.expedientes, t.gestiones)
 
 
 def ranked_portfolio(spark, tables_dir) -> DataFrame:
+    """The portfolio in working order (most overdue instalments, then largest amount) with positions."""
     return pf.ranked_portfolio(overdue_portfolio(spark, tables_dir))
 
 
 def search_portfolio(spark, tables_dir, text: str = "Lt 1", tier: str = "critico") -> DataFrame:
+    """Portfolio rows of one risk tier whose folio, client or unit contains a text."""
     return pf.search_portfolio(overdue_portfolio(spark, tables_dir), text, tier)
 
 
 def portfolio_totals(spark, tables_dir) -> DataFrame:
+    """Number and overdue value of the open overdue accounts."""
     return pf.portfolio_totals(overdue_portfolio(spark, tables_dir))
 
 
 def risk_distribution(spark, tables_dir) -> DataFrame:
+    """Count and whole-percent share of the open portfolio in each of the four tiers."""
     return pf.risk_distribution(overdue_portfolio(spark, tables_dir))
 
 
 def expected_instalments(spark, tables_dir) -> DataFrame:
+    """Contracts in collection and the monthly amount they are expected to pay."""
     t, _ = _ctx(spark, tables_dir)
     return pf.expected_instalments(t.expedientes)
 
 
 def promise_kpis(spark, tables_dir) -> DataFrame:
+    """Pending promises, how many are already late, and the amount promised."""
     t, clock = _ctx(spark, tables_dir)
     return pf.promise_kpis(t.compromisos, clock.business_date)
 
 
 def dashboard_summary(spark, tables_dir) -> DataFrame:
+    """The management dashboard as one row."""
     t, clock = _ctx(spark, tables_dir)
     return pf.dashboard_summary(t.expedientes, t.saldos_vencidos, t.gestiones, t.compromisos, clock.business_date)
 
@@ -86,40 +95,49 @@ def _single_rule(spark, tables_dir, rule: int) -> DataFrame:
 
 
 def terminations_due(spark, tables_dir) -> DataFrame:
+    """Queue rule 1: warned cases whose warning period has run out."""
     return _single_rule(spark, tables_dir, 1)
 
 
 def promises_due(spark, tables_dir) -> DataFrame:
+    """Queue rule 2: pending promises due today or earlier, with payments seen since each was made."""
     return _single_rule(spark, tables_dir, 2)
 
 
 def promise_reminders(spark, tables_dir) -> DataFrame:
+    """Queue rule 3: pending promises due tomorrow."""
     return _single_rule(spark, tables_dir, 3)
 
 
 def actions_due(spark, tables_dir) -> DataFrame:
+    """Queue rule 4: scheduled next actions due today or earlier, except cases due for termination."""
     return _single_rule(spark, tables_dir, 4)
 
 
 def warning_candidates(spark, tables_dir) -> DataFrame:
+    """Queue rule 5: accounts with three or more overdue instalments and no warning yet."""
     return _single_rule(spark, tables_dir, 5)
 
 
 def followups_due(spark, tables_dir) -> DataFrame:
+    """Queue rule 6: overdue accounts without contact for a week and without a pending promise."""
     return _single_rule(spark, tables_dir, 6)
 
 
 def work_queue(spark, tables_dir) -> DataFrame:
+    """The daily work queue: all six rules as one list."""
     t, clock = _ctx(spark, tables_dir)
     return wl.work_queue(t, clock, POLICY)
 
 
 def work_queue_basic(spark, tables_dir) -> DataFrame:
+    """The earlier five-rule queue, kept to compare against the current one."""
     t, clock = _ctx(spark, tables_dir)
     return wl.work_queue_basic(t, clock, POLICY)
 
 
 def ranked_queue(spark, tables_dir) -> DataFrame:
+    """The work queue in the order collectors work it, with positions."""
     return wl.ranked_queue(work_queue(spark, tables_dir))
 
 
@@ -139,30 +157,36 @@ def agent_queue(spark, tables_dir, agent: str | None = None) -> DataFrame:
 
 
 def queue_counts(spark, tables_dir) -> DataFrame:
+    """Items per queue rule, for the section headers of the daily page."""
     return wl.queue_counts(work_queue(spark, tables_dir))
 
 
 def due_today(spark, tables_dir) -> DataFrame:
+    """Older list of due actions and pending promises against the UTC date."""
     t, clock = _ctx(spark, tables_dir)
     return wl.due_today(t.gestiones, t.compromisos, clock.utc_date)
 
 
 def upcoming_actions(spark, tables_dir) -> DataFrame:
+    """Next actions scheduled after the business day."""
     t, clock = _ctx(spark, tables_dir)
     return wl.upcoming_actions(t.gestiones, clock.business_date)
 
 
 def upcoming_promises(spark, tables_dir) -> DataFrame:
+    """Pending promises due after the business day."""
     t, clock = _ctx(spark, tables_dir)
     return wl.upcoming_promises(t.compromisos, clock.business_date)
 
 
 def upcoming_counts(spark, tables_dir) -> DataFrame:
+    """How many upcoming actions and promises there are."""
     t, clock = _ctx(spark, tables_dir)
     return wl.upcoming_counts(t.gestiones, t.compromisos, clock.business_date)
 
 
 def early_reminders(spark, tables_dir) -> DataFrame:
+    """Pending promises due in two or three days, for early reminders."""
     t, clock = _ctx(spark, tables_dir)
     return wl.early_reminders(t.compromisos, t.expedientes, t.saldos_vencidos, clock.business_date)
 
@@ -170,64 +194,76 @@ def early_reminders(spark, tables_dir) -> DataFrame:
 # Reconciliation ------------------------------------------------------------
 
 def promise_payment_totals(spark, tables_dir) -> DataFrame:
+    """Per promise, the positive payments inside its verification window."""
     t, clock = _ctx(spark, tables_dir)
     return rc.promise_payment_totals(t.compromisos, t.pagos, clock.business_date, POLICY)
 
 
 def payment_evidence(spark, tables_dir) -> DataFrame:
+    """Per promise, every positive payment since it was made, as evidence for collectors."""
     t, _ = _ctx(spark, tables_dir)
     return rc.payment_evidence(t.compromisos, t.pagos)
 
 
 def verify_promises(spark, tables_dir) -> DataFrame:
+    """The promise table after marking as kept those whose window payments cover them."""
     t, clock = _ctx(spark, tables_dir)
     next_com, _ = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY)
     return next_com
 
 
 def cured_accounts(spark, tables_dir) -> DataFrame:
+    """In-progress cases whose account left the overdue report."""
     t, _ = _ctx(spark, tables_dir)
     return rc.cured_accounts(t.gestiones, t.saldos_vencidos)
 
 
 def auto_cure(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
+    """The case table after curing the accounts that left the overdue report."""
     t, clock = _ctx(spark, tables_dir)
     next_ges, _ = rc.auto_cure(t.gestiones, t.saldos_vencidos, clock.now, actor, POLICY)
     return next_ges.drop("_curado")
 
 
 def clear_stale_actions(spark, tables_dir) -> DataFrame:
+    """The case table after clearing leftover next actions on closed cases."""
     t, clock = _ctx(spark, tables_dir)
     return rc.clear_stale_actions(t.gestiones, clock.now).drop("_limpiada")
 
 
 def portfolio_snapshot(spark, tables_dir) -> DataFrame:
+    """Today's portfolio snapshot row."""
     t, clock = _ctx(spark, tables_dir)
     return rc.portfolio_snapshot(t.saldos_vencidos, t.expedientes, clock.business_date)
 
 
 def upsert_snapshot(spark, tables_dir) -> DataFrame:
+    """The snapshot history with today's row inserted or refreshed."""
     t, clock = _ctx(spark, tables_dir)
     snap = rc.portfolio_snapshot(t.saldos_vencidos, t.expedientes, clock.business_date)
     return rc.upsert_snapshot(t.snapshots_cartera, snap, clock.now)
 
 
 def portfolio_history(spark, tables_dir) -> DataFrame:
+    """Day-over-day change between stored snapshots."""
     t, _ = _ctx(spark, tables_dir)
     return rc.portfolio_history(t.snapshots_cartera)
 
 
 def relapse_alerts(spark, tables_dir) -> DataFrame:
+    """Cured cases whose account is overdue again."""
     t, _ = _ctx(spark, tables_dir)
     return rc.relapse_alerts(t.gestiones, t.saldos_vencidos)
 
 
 def last_contact(spark, tables_dir) -> DataFrame:
+    """UTC date of the latest contact of every overdue account."""
     t, _ = _ctx(spark, tables_dir)
     return rc.last_contact(t.saldos_vencidos, t.contactos)
 
 
 def post_import(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
+    """Counts of the reconciliation after an import (cures, cleanups, verifications, portfolio)."""
     t, clock = _ctx(spark, tables_dir)
     out = rc.post_import(t.gestiones, t.saldos_vencidos, t.compromisos, t.pagos, t.expedientes,
                          t.snapshots_cartera, clock, actor, POLICY)
@@ -235,6 +271,7 @@ def post_import(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
 
 
 def business_deadlines(spark, tables_dir, n: int | None = None) -> DataFrame:
+    """Deadline of every sent warning and whether it has passed."""
     t, clock = _ctx(spark, tables_dir)
     days = POLICY.warning_business_days if n is None else n
     sent = t.gestiones.filter(F.col("fecha_carta").isNotNull()).select("folio", "fecha_carta")
@@ -253,43 +290,51 @@ def daily_work_queue(spark, tables_dir) -> DataFrame:
 # Histories and productivity -----------------------------------------------
 
 def recent_contacts(spark, tables_dir) -> DataFrame:
+    """The latest contacts of every account, for its history panel."""
     t, _ = _ctx(spark, tables_dir)
     return ds.recent_contacts(t.contactos, POLICY.contact_history)
 
 
 def recent_payments(spark, tables_dir) -> DataFrame:
+    """The latest positive payments of every account, undated ones first."""
     t, _ = _ctx(spark, tables_dir)
     return ds.recent_payments(t.pagos, POLICY.payment_history)
 
 
 def promise_history(spark, tables_dir) -> DataFrame:
+    """Every promise of every account with its rank, latest due date first."""
     t, _ = _ctx(spark, tables_dir)
     return ds.promise_history(t.compromisos)
 
 
 def account_dossier(spark, tables_dir) -> DataFrame:
+    """One dossier row per account with its contact, promise and payment histories."""
     t, _ = _ctx(spark, tables_dir)
     return ds.account_dossier(t.expedientes, t.saldos_vencidos, t.gestiones, t.contactos, t.compromisos, t.pagos,
                               POLICY)
 
 
 def agent_productivity(spark, tables_dir) -> DataFrame:
+    """Accounts and formal collection messages per agent and UTC day."""
     t, _ = _ctx(spark, tables_dir)
     return pr.agent_productivity(t.contactos)
 
 
 def accounts_worked_today(spark, tables_dir) -> DataFrame:
+    """Distinct accounts each agent touched on the business day."""
     t, clock = _ctx(spark, tables_dir)
     return pr.accounts_worked_today(t.contactos, clock.business_date, POLICY.business_zone)
 
 
 def goal_progress(spark, tables_dir) -> DataFrame:
+    """Each staff member's progress toward the daily goal."""
     t, clock = _ctx(spark, tables_dir)
     worked = pr.accounts_worked_today(t.contactos, clock.business_date, POLICY.business_zone)
     return pr.goal_progress(t.perfiles, worked, POLICY.daily_goal)
 
 
 def agent_daily_board(spark, tables_dir) -> DataFrame:
+    """Per active collector: queue items, shared unassigned items, accounts worked, goal percent."""
     t, clock = _ctx(spark, tables_dir)
     worked = pr.accounts_worked_today(t.contactos, clock.business_date, POLICY.business_zone)
     return pr.agent_daily_board(t.perfiles, wl.work_queue(t, clock, POLICY), worked, POLICY.daily_goal)
@@ -298,16 +343,19 @@ def agent_daily_board(spark, tables_dir) -> DataFrame:
 # Report ingest -------------------------------------------------------------
 
 def classify_reports(spark, tables_dir) -> DataFrame:
+    """The report kind of every raw file."""
     t, _ = _ctx(spark, tables_dir)
     return ig.classify_reports(t.reportes_crudos, POLICY)
 
 
 def clean_report_cells(spark, tables_dir) -> DataFrame:
+    """Every raw cell read under each of the five cleaning rules."""
     t, _ = _ctx(spark, tables_dir)
     return ig.clean_report_cells(t.reportes_crudos)
 
 
 def dedupe_last(spark, tables_dir) -> DataFrame:
+    """The row kept for every folio of each folio-keyed report file."""
     t, _ = _ctx(spark, tables_dir)
     return ig.dedupe_last(t.reportes_crudos, POLICY)
 
@@ -318,30 +366,37 @@ def _conform(spark, tables_dir, kind: str) -> DataFrame:
 
 
 def conform_contracts(spark, tables_dir) -> DataFrame:
+    """The next contract mirror from the newest contract report."""
     return _conform(spark, tables_dir, "expedientes")
 
 
 def conform_overdue(spark, tables_dir) -> DataFrame:
+    """The next overdue-accounts mirror from the newest overdue report."""
     return _conform(spark, tables_dir, "saldos_vencidos")
 
 
 def conform_balances(spark, tables_dir) -> DataFrame:
+    """The next account-balance mirror from the newest balance report."""
     return _conform(spark, tables_dir, "saldos_expediente")
 
 
 def conform_payments(spark, tables_dir) -> DataFrame:
+    """The next payments mirror from the newest payments report, repeats kept."""
     return _conform(spark, tables_dir, "pagos")
 
 
 def conform_inventory(spark, tables_dir) -> DataFrame:
+    """The next lot-inventory mirror from the newest inventory report."""
     return _conform(spark, tables_dir, "inventario")
 
 
 def conform_cancellations(spark, tables_dir) -> DataFrame:
+    """The next cancelled-contracts mirror from the newest cancellation report."""
     return _conform(spark, tables_dir, "cancelados")
 
 
 def import_reports(spark, tables_dir) -> DataFrame:
+    """Outcome of every raw file of the batch: kind, rows kept, unreadable dates, current or not."""
     t, _ = _ctx(spark, tables_dir)
     return ig.ReportBatch(t.reportes_crudos, POLICY).log()
 
@@ -381,57 +436,68 @@ def _accepted(t):
 
 
 def screen_actions(spark, tables_dir) -> DataFrame:
+    """Every distinct action with whether its actor is active staff."""
     t, _ = _ctx(spark, tables_dir)
     return ac.screen_actions(t.acciones, t.perfiles)
 
 
 def merge_case_changes(spark, tables_dir) -> DataFrame:
+    """The case table after the accepted case actions of the log."""
     t, _ = _ctx(spark, tables_dir)
     return ac.merge_case_changes(t.gestiones, _accepted(t), POLICY)
 
 
 def apply_action_log(spark, tables_dir) -> DataFrame:
+    """The case table after the whole action log (promises and audit notes in the run)."""
     t, _ = _ctx(spark, tables_dir)
     return ac.apply_action_log(t.gestiones, t.compromisos, t.acciones, t.perfiles, POLICY)["gestiones"]
 
 
 def log_contacts(spark, tables_dir) -> DataFrame:
+    """Contact events recorded from contact actions."""
     t, _ = _ctx(spark, tables_dir)
     return ac.log_contacts(_accepted(t))
 
 
 def register_promises(spark, tables_dir) -> DataFrame:
+    """Promises created from promise actions that carry a due date."""
     t, _ = _ctx(spark, tables_dir)
     return ac.register_promises(_accepted(t))
 
 
 def resolve_promises(spark, tables_dir) -> DataFrame:
+    """Every promise after collectors' kept and broken marks."""
     t, _ = _ctx(spark, tables_dir)
     return ac.resolve_promises(t.compromisos, _accepted(t))
 
 
 def change_statuses(spark, tables_dir) -> DataFrame:
+    """Audit notes of status changes, with readable labels."""
     t, _ = _ctx(spark, tables_dir)
     return ac.change_statuses(_accepted(t))
 
 
 def schedule_actions(spark, tables_dir) -> DataFrame:
+    """Next action and date of every case collectors scheduled."""
     t, _ = _ctx(spark, tables_dir)
     acc = _accepted(t)
     return ac.schedule_actions(ac.merge_case_changes(t.gestiones, acc, POLICY), acc)
 
 
 def dismiss_actions(spark, tables_dir) -> DataFrame:
+    """Audit notes of dismissed next actions, naming what was dismissed."""
     t, _ = _ctx(spark, tables_dir)
     return ac.dismiss_actions(t.gestiones, _accepted(t), POLICY)
 
 
 def log_reminders(spark, tables_dir) -> DataFrame:
+    """Audit notes of reminders sent for promises due tomorrow."""
     t, _ = _ctx(spark, tables_dir)
     return ac.log_reminders(_accepted(t))
 
 
 def merge_staff_roster(spark, tables_dir) -> DataFrame:
+    """The staff table after loading the roster matched to login accounts."""
     t, clock = _ctx(spark, tables_dir)
     return ac.merge_staff_roster(t.perfiles, t.usuarios, t.plantilla, clock.now)
 
@@ -447,11 +513,13 @@ def _termination_folios(t, clock):
 
 
 def warning_notices(spark, tables_dir) -> DataFrame:
+    """Merged fields and text of the final warning for every current candidate."""
     t, clock = _ctx(spark, tables_dir)
     return nt.warning_notices(_warning_folios(t), t.expedientes, t.saldos_vencidos, clock.business_date, POLICY)
 
 
 def termination_notices(spark, tables_dir) -> DataFrame:
+    """Merged fields and text of the termination notice for every case due for one."""
     t, clock = _ctx(spark, tables_dir)
     ok, _ = nt.termination_notices(_termination_folios(t, clock), t.expedientes, t.saldos_vencidos, t.gestiones,
                                    clock.business_date)
@@ -459,17 +527,20 @@ def termination_notices(spark, tables_dir) -> DataFrame:
 
 
 def notice_paths(spark, tables_dir) -> DataFrame:
+    """Storage path of every notice due today."""
     t, clock = _ctx(spark, tables_dir)
     return nt.notice_paths(_warning_folios(t), _termination_folios(t, clock), t.expedientes, t.saldos_vencidos)
 
 
 def issue_warnings(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
+    """Case values set by each issued warning."""
     t, clock = _ctx(spark, tables_dir)
     notices = nt.warning_notices(_warning_folios(t), t.expedientes, t.saldos_vencidos, clock.business_date, POLICY)
     return nt.issue_warnings(notices, t.gestiones, actor, clock.now, clock.business_date)
 
 
 def issue_terminations(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
+    """Case values set by each issued termination."""
     t, clock = _ctx(spark, tables_dir)
     ok, _ = nt.termination_notices(_termination_folios(t, clock), t.expedientes, t.saldos_vencidos, t.gestiones,
                                    clock.business_date)
@@ -477,12 +548,14 @@ def issue_terminations(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
 
 
 def issue_warning_notices(spark, tables_dir) -> DataFrame:
+    """Fields of the warnings issued today."""
     return warning_notices(spark, tables_dir).select(
         "folio", "cliente", "unidad", "parcialidades_vencidas", "monto_vencido", "fecha_ultimo_pago",
         "fecha_emision", "fecha_limite")
 
 
 def issue_termination_notices(spark, tables_dir) -> DataFrame:
+    """Fields of the terminations issued today, cases lacking a date left out."""
     return termination_notices(spark, tables_dir).drop("cuerpo")
 
 
@@ -511,16 +584,19 @@ def _drain_actions(spark, tables_dir, name: str, with_queue: bool = False):
 
 
 def stream_case_state(spark, tables_dir) -> DataFrame:
+    """Cases after streaming the whole action log through micro-batches."""
     return _drain_actions(spark, tables_dir, "casos").current_cases()
 
 
 def stream_portfolio(spark, tables_dir) -> DataFrame:
+    """The overdue portfolio over the streamed case state."""
     t, _ = _ctx(spark, tables_dir)
     cases = _drain_actions(spark, tables_dir, "cartera").current_cases()
     return pf.overdue_portfolio(t.saldos_vencidos, t.expedientes, cases)
 
 
 def stream_upcoming(spark, tables_dir) -> DataFrame:
+    """Upcoming actions and promises over the streamed case and promise state."""
     _, clock = _ctx(spark, tables_dir)
     handler = _drain_actions(spark, tables_dir, "proximas")
     acts = wl.upcoming_actions(handler.current_cases(), clock.business_date).select(
@@ -541,6 +617,7 @@ def stream_work_queue(spark, tables_dir) -> DataFrame:
 
 
 def stream_daily_goal(spark, tables_dir) -> DataFrame:
+    """Distinct accounts per agent and local day after streaming every contact, late ones included."""
     state, ckpt = _stream_dirs(spark, "meta")
     out = run_daily_goal_stream(spark, tables_dir, state, ckpt, POLICY.business_zone, file_glob="contactos.parquet")
     return latest_counts(spark, out)
