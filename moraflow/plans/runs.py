@@ -24,15 +24,17 @@ from moraflow.sources.tables import Tables, table_path
 POLICY = Policy()
 
 
-# Large per-account tables are written clustered by folio inside each file, so Parquet
-# row-group statistics let folio lookups (dossiers, touched folios) skip most of the data.
-CLUSTER_BY_FOLIO = {"pagos", "contactos", "compromisos", "gestiones", "expedientes", "saldos_vencidos"}
+# Large tables are written sorted inside each file so Parquet row-group statistics let readers
+# skip data: per-account tables by folio (dossiers, touched folios), the contact log by event
+# time (the daily goal reads two days of it).
+CLUSTER_BY = {"pagos": "folio", "compromisos": "folio", "gestiones": "folio", "expedientes": "folio",
+              "saldos_vencidos": "folio", "contactos": "fecha"}
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
     path = table_path(folder, name)
-    if name in CLUSTER_BY_FOLIO:
-        df = df.sortWithinPartitions("folio")
+    if name in CLUSTER_BY:
+        df = df.sortWithinPartitions(CLUSTER_BY[name])
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -12,6 +12,9 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Coalesce small shuffle partitions toward the advisory size rather than toward core count.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -21,6 +24,19 @@ TUNING = {
 }
 
 
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200, maximum: int = 200_000) -> int:
+    """Initial shuffle partitions so each holds about 128 MB of the largest input.
+
+    Adaptive execution later merges the small ones, so erring high is cheap;
+    erring low makes tasks spill.  For 100 TB of payments this gives the cap.
+    """
+    wanted = -(-int(input_bytes) // PARTITION_BYTES)
+    return max(minimum, min(maximum, wanted))
+
+
 def build_session(master: str | None = None, app: str = "moraflow", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app)
