@@ -7,12 +7,14 @@ import pytest
 
 from moraflow import schemas
 from moraflow.operators import actions as ac
+from moraflow.operators import dossier as ds
 from moraflow.operators import portfolio as pf
 from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
 from moraflow.policy import RunClock
 from moraflow.sources.tables import Tables
+from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
 NOW = dt.datetime(2025, 7, 1, 3, 0, tzinfo=UTC)
@@ -155,3 +157,13 @@ def test_risk_distribution(spark, tiers, expected):
     port = spark.createDataFrame([(r["folio"], r["nivel_riesgo"]) for r in rows], "folio string, nivel_riesgo string")
     got = {r["nivel_riesgo"]: (r["n"], r["pct"]) for r in pf.risk_distribution(port).collect()}
     assert got == expected
+
+
+def test_dossier_for_requested_folios(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    whole = ds.account_dossier(t.expedientes, t.saldos_vencidos, t.gestiones, t.contactos, t.compromisos, t.pagos)
+    some = whole.select("folio").orderBy("folio").limit(7)
+    picked = ds.account_dossier(t.expedientes, t.saldos_vencidos, t.gestiones, t.contactos, t.compromisos, t.pagos,
+                                folios=some)
+    expected = whole.join(some, "folio", "left_semi")
+    assert sorted(map(repr, picked.collect())) == sorted(map(repr, expected.collect()))
