@@ -59,3 +59,14 @@ def test_log_in_pieces_equals_whole(spark, world):
     second = ac.apply_action_log(ges1, t.compromisos, acts.filter(F.col("ts") > F.lit(cut)), t.perfiles)
     fields = second["gestiones"].columns
     assert as_set(rows(second["gestiones"]), fields) == as_set(cases.values(), fields)
+
+
+def test_scheduled_actions_match_replay(world):
+    t, cases, _, _ = world
+    accepted = ac.accepted_actions(t.acciones, t.perfiles).filter(F.col("kind").isin(*ac.KNOWN_KINDS))
+    out = ac.schedule_actions(ac.merge_case_changes(t.gestiones, accepted), accepted)
+    scheduled = {r["folio"] for r in accepted.filter(F.col("kind") == "schedule").collect()}
+    want = [{"folio": f, "prox_accion": cases[f]["prox_accion"], "prox_fecha": cases[f]["prox_fecha"]}
+            for f in scheduled]
+    assert as_set(rows(out), ["folio", "prox_accion", "prox_fecha"]) == as_set(want, ["folio", "prox_accion",
+                                                                                      "prox_fecha"])
