@@ -21,19 +21,40 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).pagos``."""
+    """Lazy access to stored tables: ``Tables(spark, folder).pagos``.
+
+    ``folder`` may list several folders separated by commas; each table is
+    read from the first one that holds it.  A run writes only the tables it
+    changes, so ``"<run output>,<stored tables>"`` reads its results over the
+    unchanged rest.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, overrides: dict | None = None):
         self.spark = spark
         self.folder = folder
+        self._folders = [f.strip() for f in folder.split(",") if f.strip()]
         self._frames = dict(overrides or {})
 
+    def _home(self, name: str) -> str:
+        if len(self._folders) == 1:
+            return self._folders[0]
+        for folder in self._folders:
+            if path_exists(self.spark, table_path(folder, name)):
+                return folder
+        return self._folders[-1]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
         if name not in self._frames:
-            self._frames[name] = read_table(self.spark, self.folder, name)
+            self._frames[name] = read_table(self.spark, self._home(name), name)
         return self._frames[name]
 
     def replace(self, **frames: DataFrame) -> "Tables":

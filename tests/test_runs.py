@@ -68,3 +68,16 @@ def test_import_needs_an_active_admin(spark):
     assert screen_import(staff, admin).first()["permitida"] is True
     assert screen_import(staff, collector).first()["permitida"] is False
     assert screen_import(staff, "nadie").first()["permitida"] is False
+
+
+def test_runs_chain_over_layered_folders(spark, scratch_dir):
+    clock = RunClock.from_spark(spark)
+    night, morning = os.path.join(scratch_dir, "noche"), os.path.join(scratch_dir, "manana")
+    runs.run_nightly(spark, data_dir("sf0.01"), night, clock)
+    layered = f"{night},{data_dir('sf0.01')}"
+    runs.run_morning_queue(spark, layered, morning, clock)
+    queue = spark.read.parquet(table_path(morning, "cola_trabajo"))
+    assert queue.count() > 0
+    t = Tables(spark, layered)
+    assert t.gestiones.count() == spark.read.parquet(table_path(night, "gestiones")).count()
+    assert t.perfiles.count() == Tables(spark, data_dir("sf0.01")).perfiles.count()
