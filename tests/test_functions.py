@@ -76,6 +76,7 @@ def test_utc_and_local_days(spark):
 
 
 def test_labels(spark):
+    # The client name is made up for the test.
     df = spark.createDataFrame([("Ana  Müller-Peña S.A.", dt.date(2025, 7, 7), "plan_pagos")], "c string, d date, s string")
     r = df.select(file_name_part("c"), long_date("d"), status_label("s"), status_label(df["c"])).first()
     assert tuple(r) == ("Ana_MllerPeña_SA", "7 de julio de 2025", "Plan de pagos", "Ana  Müller-Peña S.A.")
