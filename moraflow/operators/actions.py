@@ -36,7 +36,11 @@ def distinct_actions(actions: DataFrame) -> DataFrame:
 
 
 def active_staff(perfiles: DataFrame) -> DataFrame:
-    """Names of active staff.  The staff list is a small dimension, so it is broadcast."""
+    """Names of active staff.
+
+    The staff list is bounded by headcount and does not grow with accounts,
+    payments or actions, so it is broadcast to every task.
+    """
     return F.broadcast(perfiles.filter(F.col("activo")).select(F.col("nombre").alias("_staff")).distinct())
 
 

@@ -69,11 +69,13 @@ class CaseStateStream:
         t, policy = self.t, self.policy
         touched = batch.select("folio").distinct()
         # Folios whose promises a mark in this batch names, so marks by id stay exact across folios.
+        # Looking them up scans the promises, so it runs only for batches that carry such marks.
         named = batch.filter(F.col("promise_id").isNotNull()).select(F.col("promise_id").alias("id"))
-        all_promises = t.compromisos.select("id", "folio").unionByName(
-            self.stored_actions(batch_id).filter(F.col("kind") == F.lit("promise")).select(
-                F.col("action_id").alias("id"), "folio"))
-        touched = touched.unionByName(all_promises.join(named, "id", "left_semi").select("folio")).distinct()
+        if named.limit(1).count() > 0:
+            all_promises = t.compromisos.select("id", "folio").unionByName(
+                self.stored_actions(batch_id).filter(F.col("kind") == F.lit("promise")).select(
+                    F.col("action_id").alias("id"), "folio"))
+            touched = touched.unionByName(all_promises.join(named, "id", "left_semi").select("folio")).distinct()
         touched = touched.withColumn("bucket", F.pmod(F.xxhash64("folio"), F.lit(BUCKETS)).cast("int"))
         touched = touched.cache()
         acts = self.stored_actions(batch_id).join(touched, ["bucket", "folio"], "left_semi").drop("batch", "bucket")
