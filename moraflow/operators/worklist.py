@@ -50,22 +50,33 @@ def _due_state(day: Column, business_date: dt.date) -> Column:
     return F.when(day < lit_date(business_date), F.lit("vencida")).otherwise(F.lit("hoy"))
 
 
+def _termination_flag(ges: DataFrame, business_date: dt.date, policy: Policy) -> DataFrame:
+    """Cases with ``vence`` (warning deadline) and ``_termina``: warned and past the deadline."""
+    vence = add_business_days("fecha_carta", policy.warning_business_days)
+    due = ((F.col("estatus") == F.lit("carta_precancelacion")) & F.col("fecha_carta").isNotNull()
+           & (vence <= lit_date(business_date)))
+    return ges.withColumn("vence", vence).withColumn("_termina", F.coalesce(due, F.lit(False)))
+
+
 def warned_due(ges: DataFrame, business_date: dt.date, policy: Policy = Policy()) -> DataFrame:
     """Cases in 'carta_precancelacion' whose warning period has ended: folio, fecha_carta, vence, cobrador."""
-    return (ges.filter((F.col("estatus") == F.lit("carta_precancelacion")) & F.col("fecha_carta").isNotNull())
-            .withColumn("vence", add_business_days("fecha_carta", policy.warning_business_days))
-            .filter(F.col("vence") <= lit_date(business_date))
+    return (_termination_flag(ges, business_date, policy).filter(F.col("_termina"))
             .select("folio", "fecha_carta", "vence", "cobrador"))
 
 
-def warning_folios(sv: DataFrame, ges: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Overdue accounts eligible for a final warning, with the case columns the rule needs."""
+def _overdue_cases(sv: DataFrame, ges: DataFrame, policy: Policy) -> DataFrame:
+    """Overdue accounts with their case (one row per folio) and ``_avisar``: eligible for a warning."""
     case = ges.select("folio", "estatus", "fecha_carta", "cobrador")
     joined = sv.select("folio", "parcialidades_vencidas").join(case, "folio", "left")
-    return joined.filter(
-        (F.col("parcialidades_vencidas") >= F.lit(policy.warning_threshold))
-        & F.coalesce(F.col("estatus"), F.lit("sin_gestion")).isin(*WARNING_STATUSES)
-        & F.col("fecha_carta").isNull())
+    warn = ((F.col("parcialidades_vencidas") >= F.lit(policy.warning_threshold))
+            & F.coalesce(F.col("estatus"), F.lit("sin_gestion")).isin(*WARNING_STATUSES)
+            & F.col("fecha_carta").isNull())
+    return joined.withColumn("_avisar", F.coalesce(warn, F.lit(False)))
+
+
+def warning_folios(sv: DataFrame, ges: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Overdue accounts eligible for a final warning, with the case columns the rule needs."""
+    return _overdue_cases(sv, ges, policy).filter(F.col("_avisar")).drop("_avisar")
 
 
 def rule_terminations(ges: DataFrame, business_date: dt.date, policy: Policy = Policy()) -> DataFrame:
@@ -109,10 +120,12 @@ def rule_reminders(com: DataFrame, business_date: dt.date, policy: Policy = Poli
 
 
 def rule_actions(ges: DataFrame, business_date: dt.date, policy: Policy = Policy(), prioridad: int = 4) -> DataFrame:
-    due = ges.filter(F.col("prox_accion").isNotNull() & (F.col("prox_fecha") <= lit_date(business_date)))
-    due = due.join(warned_due(ges, business_date, policy).select("folio"), "folio", "left_anti")
-    return _rule(due, "accion", prioridad, F.col("prox_accion"), F.col("prox_fecha"), _null("decimal(18,2)"), F.col("cobrador"),
-                 _due_state(F.col("prox_fecha"), business_date))
+    """Due next actions; a case due for termination (rule 1, same row) shows only there."""
+    cases = _termination_flag(ges, business_date, policy)
+    due = cases.filter(F.col("prox_accion").isNotNull() & (F.col("prox_fecha") <= lit_date(business_date))
+                       & ~F.col("_termina"))
+    return _rule(due, "accion", prioridad, F.col("prox_accion"), F.col("prox_fecha"), _null("decimal(18,2)"),
+                 F.col("cobrador"), _due_state(F.col("prox_fecha"), business_date))
 
 
 def rule_warnings(sv: DataFrame, ges: DataFrame, policy: Policy = Policy(), prioridad: int = 5) -> DataFrame:
@@ -125,21 +138,20 @@ def rule_warnings(sv: DataFrame, ges: DataFrame, policy: Policy = Policy(), prio
 
 def rule_followups(sv: DataFrame, ges: DataFrame, con: DataFrame, com: DataFrame, business_date: dt.date,
                    policy: Policy = Policy(), prioridad: int = 6) -> DataFrame:
+    """Silent overdue accounts; an account suggested for a warning (rule 5, same row) shows only there."""
     latest = con.groupBy("folio").agg(F.max("fecha").alias("_max"))
-    case = ges.select("folio", "estatus", "cobrador")
-    base = sv.select("folio").join(case, "folio", "left").join(latest, "folio", "left")
+    base = _overdue_cases(sv, ges, policy).join(latest, "folio", "left")
     base = base.withColumn("ultimo", utc_date("_max"))
     limit = F.date_sub(lit_date(business_date), policy.followup_silence_days)
     base = base.filter(~F.coalesce(F.col("estatus"), F.lit("sin_gestion")).isin(*NO_FOLLOWUP_STATUSES)
-                       & (F.col("ultimo").isNull() | (F.col("ultimo") <= limit)))
-    base = base.join(warning_folios(sv, ges, policy).select("folio"), "folio", "left_anti")
+                       & (F.col("ultimo").isNull() | (F.col("ultimo") <= limit)) & ~F.col("_avisar"))
     pending = com.filter(F.col("estatus") == F.lit("pendiente")).select("folio")
     base = base.join(pending, "folio", "left_anti")
     text = F.when(F.col("ultimo").isNull(), F.lit("Sin ningún contacto registrado — dar primer seguimiento")
                   ).otherwise(F.concat(F.lit("Sin contacto desde el "), short_date("ultimo"),
                                        F.lit(" — dar seguimiento")))
-    return _rule(base, "seguimiento", prioridad, text, _null("date"), _null("decimal(18,2)"), F.col("cobrador"), F.lit("sugerida"),
-                 monto_sv=True)
+    return _rule(base, "seguimiento", prioridad, text, _null("date"), _null("decimal(18,2)"), F.col("cobrador"),
+                 F.lit("sugerida"), monto_sv=True)
 
 
 def _with_clients(rules: DataFrame, exp: DataFrame, sv: DataFrame) -> DataFrame:
