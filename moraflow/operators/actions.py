@@ -20,6 +20,7 @@ from moraflow.functions.labels import blank_to_null, plain_amount, short_date, s
 from moraflow.operators.ranking import with_positions
 from moraflow.operators.reconcile import COMPROMISOS_COLUMNS, audit_id
 from moraflow.policy import CLOSED_STATUSES, Policy
+from moraflow.session import checkpoint_dir
 
 KNOWN_KINDS = ("contact", "promise", "resolve", "status", "schedule", "dismiss", "remind")
 CASE_KINDS = ("contact", "status", "schedule", "dismiss")
@@ -275,8 +276,13 @@ def action_audit(ges: DataFrame, accepted: DataFrame, policy: Policy = Policy())
 
 def apply_action_log(ges: DataFrame, com: DataFrame, actions: DataFrame, perfiles: DataFrame,
                      policy: Policy = Policy()) -> dict:
-    """Next cases, next promises, audit contacts and rejects of one action log."""
-    accepted = accepted_actions(actions, perfiles).filter(F.col("kind").isin(*KNOWN_KINDS))
+    """Next cases, next promises, audit contacts and rejects of one action log.
+
+    The accepted actions feed every output, so they are deduplicated and
+    screened once and checkpointed in the shared checkpoint folder.
+    """
+    checkpoint_dir(actions.sparkSession)
+    accepted = accepted_actions(actions, perfiles).filter(F.col("kind").isin(*KNOWN_KINDS)).checkpoint(eager=True)
     return {
         "gestiones": merge_case_changes(ges, accepted, policy),
         "compromisos": resolve_promises(com, accepted),

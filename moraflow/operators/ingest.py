@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moraflow.functions.cleaning import CLEANERS, as_date, as_folio, as_text, clean_columns
 from moraflow.functions.dates import lit_instant
 from moraflow.policy import Policy
+from moraflow.session import checkpoint_dir
 
 KINDS = ("expedientes", "saldos_vencidos", "saldos_expediente", "pagos", "inventario", "cancelados")
 # Kinds keyed by folio keep one row per folio within a file; the others keep every row.
@@ -187,8 +188,8 @@ def kept_rows(raw: DataFrame, kinds: DataFrame) -> DataFrame:
 
 
 def dedupe_last(raw: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    kinds = classify_reports(raw, policy)
-    kept = kept_rows(raw, kinds.filter(F.col("tipo").isin(*DEDUPED_KINDS)))
+    """The kept row of every (file, folio) of folio-keyed report files, with how many rows it stood for."""
+    kept = ReportBatch(raw, policy).kept
     return kept.filter(F.col("tipo").isin(*DEDUPED_KINDS)).select(
         "file", "row_no", F.col("_folio").alias("folio"), F.col("repeticiones").cast("bigint"))
 
@@ -248,11 +249,19 @@ def import_log(raw: DataFrame, kinds: DataFrame, kept: DataFrame, current: DataF
 class ReportBatch:
     """One batch of raw report rows, classified and reduced to the rows each mirror keeps."""
 
-    def __init__(self, raw: DataFrame, policy: Policy = Policy()):
+    def __init__(self, raw: DataFrame, policy: Policy = Policy(), materialize: bool = True):
+        """With ``materialize`` (the default) the per-file kinds and the kept rows are checkpointed
+        once in the shared checkpoint folder, so the raw rows are read a single time however many
+        mirrors, logs and lists the run derives from them."""
         self.raw = raw
         self.kinds = classify_reports(raw, policy)
+        if materialize:
+            checkpoint_dir(raw.sparkSession)
+            self.kinds = self.kinds.checkpoint(eager=True)
         recognised = self.kinds.filter(F.col("tipo").isNotNull())
         self.kept = kept_rows(raw, recognised)
+        if materialize:
+            self.kept = self.kept.checkpoint(eager=True)
         self.current = current_files(self.kept)
 
     def log(self) -> DataFrame:

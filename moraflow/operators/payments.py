@@ -11,6 +11,10 @@ point lookups instead of a join of promises with payments.  A lookup is an
 equi-join on (folio, month of the day) against ledger rows spread over the
 months they stay valid, so every lookup meets at most one month of ledger
 rows - a bound set by the calendar, not by the data.
+
+The ledger is checkpointed once when built (in the shared checkpoint
+folder): every lookup of a run then reads the ledger, and the payment lines
+are scanned a single time per run instead of once per lookup.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moraflow.functions.dates import month_index
+from moraflow.session import checkpoint_dir
 
 
 class PaymentLedger:
@@ -36,6 +41,8 @@ class PaymentLedger:
             F.lead("dia").over(w).alias("siguiente"),
             F.min("dia").over(Window.partitionBy("folio")).alias("_primero"),
         )
+        checkpoint_dir(pag.sparkSession)
+        ledger = ledger.checkpoint(eager=True)
         # The last ledger row of a folio carries its first and last receipt days and its total.
         self.summary = ledger.filter(F.col("siguiente").isNull()).select(
             "folio", "_primero", F.col("dia").alias("_ultimo"), F.col("acumulado").alias("_total"))

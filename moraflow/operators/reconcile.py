@@ -68,17 +68,19 @@ def evidence_text(total, since) -> F.Column:
     return F.concat(F.lit("Pago(s) por $"), plain_amount(total), F.lit(" registrados desde el "), short_date(since))
 
 
-def verify_promises(com: DataFrame, pag: DataFrame, clock, policy: Policy = Policy()):
+def verify_promises(com: DataFrame, pag: DataFrame, clock, policy: Policy = Policy(),
+                    ledger: PaymentLedger | None = None):
     """Mark open promises as kept when payments in their window cover the amount.
 
     Returns ``(next_compromisos, audit_contacts)``.  Only pending or broken,
     unverified promises are looked at; they keep their whole row through the
-    ledger lookups, and every other row passes through untouched.
+    ledger lookups, and every other row passes through untouched.  A ledger
+    shared with other steps of the same run may be passed in.
     """
     open_ = F.col("estatus").isin("pendiente", "incumplido") & ~F.col("verificado")
     candidates = com.filter(open_)
     others = com.filter(~open_ | open_.isNull())
-    ledger = PaymentLedger(pag, candidates)
+    ledger = ledger or PaymentLedger(pag, candidates)
     checked = received_between(ledger, candidates, utc_date("creado_en"),
                                verification_window_end(clock.business_date, policy))
     kept = (F.col("_pagado") > 0) & (F.col("_pagado") >= F.coalesce(F.col("monto"), F.lit(0)))

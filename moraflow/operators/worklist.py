@@ -87,12 +87,13 @@ def rule_terminations(ges: DataFrame, business_date: dt.date, policy: Policy = P
                  F.lit("vencida"), monto_sv=True)
 
 
-def _promises_due_rows(com: DataFrame, pag: DataFrame | None, business_date: dt.date, detailed: bool) -> DataFrame:
+def _promises_due_rows(com: DataFrame, pag: DataFrame | None, business_date: dt.date, detailed: bool,
+                       ledger: PaymentLedger | None = None) -> DataFrame:
     t = lit_date(business_date)
     due = com.filter((F.col("estatus") == F.lit("pendiente")) & (F.col("fecha_compromiso") <= t))
     due = due.select("id", "folio", "fecha_compromiso", "monto", "agente", "notas", "creado_en")
     if detailed:
-        ledger = PaymentLedger(pag, due)
+        ledger = ledger or PaymentLedger(pag, due)
         due = received_since(ledger, due, utc_date("creado_en"))
         pago = evidence_text(F.col("_desde_total"), F.col("_desde"))
         late = F.datediff(t, F.col("fecha_compromiso")).cast("string")
@@ -107,8 +108,9 @@ def _promises_due_rows(com: DataFrame, pag: DataFrame | None, business_date: dt.
                  _due_state(F.col("fecha_compromiso"), business_date), pago)
 
 
-def rule_promises_due(com: DataFrame, pag: DataFrame, business_date: dt.date) -> DataFrame:
-    return _promises_due_rows(com, pag, business_date, detailed=True)
+def rule_promises_due(com: DataFrame, pag: DataFrame, business_date: dt.date,
+                      ledger: PaymentLedger | None = None) -> DataFrame:
+    return _promises_due_rows(com, pag, business_date, detailed=True, ledger=ledger)
 
 
 def rule_reminders(com: DataFrame, business_date: dt.date, policy: Policy = Policy()) -> DataFrame:
@@ -163,12 +165,13 @@ def _with_clients(rules: DataFrame, exp: DataFrame, sv: DataFrame) -> DataFrame:
         "monto", F.when(F.col("_monto_sv"), F.col("_mv")).otherwise(F.col("monto")))
 
 
-def queue_rules(tables, clock, policy: Policy = Policy(), rules=(1, 2, 3, 4, 5, 6)) -> DataFrame:
+def queue_rules(tables, clock, policy: Policy = Policy(), rules=(1, 2, 3, 4, 5, 6),
+                ledger: PaymentLedger | None = None) -> DataFrame:
     """Rows of the selected rules, with client names; ``tables`` exposes the stored tables."""
     t = clock.business_date
     builders = {
         1: lambda: rule_terminations(tables.gestiones, t, policy),
-        2: lambda: rule_promises_due(tables.compromisos, tables.pagos, t),
+        2: lambda: rule_promises_due(tables.compromisos, tables.pagos, t, ledger),
         3: lambda: rule_reminders(tables.compromisos, t, policy),
         4: lambda: rule_actions(tables.gestiones, t, policy),
         5: lambda: rule_warnings(tables.saldos_vencidos, tables.gestiones, policy),
@@ -182,9 +185,9 @@ def queue_rules(tables, clock, policy: Policy = Policy(), rules=(1, 2, 3, 4, 5,
     return _with_clients(union, tables.expedientes, tables.saldos_vencidos).select(*QUEUE_COLUMNS)
 
 
-def work_queue(tables, clock, policy: Policy = Policy()) -> DataFrame:
+def work_queue(tables, clock, policy: Policy = Policy(), ledger: PaymentLedger | None = None) -> DataFrame:
     """All six rules as one bag of actionable items."""
-    return queue_rules(tables, clock, policy)
+    return queue_rules(tables, clock, policy, ledger=ledger)
 
 
 def work_queue_basic(tables, clock, policy: Policy = Policy()) -> DataFrame:

@@ -22,6 +22,7 @@ from moraflow.operators import portfolio as pf
 from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
+from moraflow.operators.payments import PaymentLedger
 from moraflow.policy import Policy, RunClock
 from moraflow.session import checkpoint_dir
 from moraflow.sources.tables import Tables
@@ -280,11 +281,16 @@ def business_deadlines(spark, tables_dir, n: int | None = None) -> DataFrame:
 
 
 def daily_work_queue(spark, tables_dir) -> DataFrame:
-    """Verify promises first (with their audit notes), then rank the queue over the result."""
+    """Verify promises first (with their audit notes), then rank the queue over the result.
+
+    Verification and the queue's payment evidence share one payment ledger,
+    so the payments table is scanned and shuffled once.
+    """
     t, clock = _ctx(spark, tables_dir)
-    next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY)
+    ledger = PaymentLedger(t.pagos, t.compromisos)
+    next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY, ledger)
     after = t.replace(compromisos=next_com, contactos=t.contactos.unionByName(audit))
-    return wl.ranked_queue(wl.work_queue(after, clock, POLICY))
+    return wl.ranked_queue(wl.work_queue(after, clock, POLICY, ledger))
 
 
 # Histories and productivity -----------------------------------------------
@@ -432,7 +438,10 @@ def import_and_reconcile(spark, tables_dir, actor: str = "Sistema") -> DataFrame
 # Action log ------------------------------------------------------------------
 
 def _accepted(t):
-    return ac.accepted_actions(t.acciones, t.perfiles).filter(F.col("kind").isin(*ac.KNOWN_KINDS))
+    """Accepted actions of known kinds, screened once and checkpointed for the steps that reuse them."""
+    checkpoint_dir(t.spark)
+    return ac.accepted_actions(t.acciones, t.perfiles).filter(F.col("kind").isin(*ac.KNOWN_KINDS)).checkpoint(
+        eager=True)
 
 
 def screen_actions(spark, tables_dir) -> DataFrame:

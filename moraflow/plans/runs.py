@@ -18,6 +18,7 @@ from moraflow.operators import ingest as ig
 from moraflow.operators import notices as nt
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
+from moraflow.operators.payments import PaymentLedger
 from moraflow.policy import Policy, RunClock
 from moraflow.sources.tables import Tables, table_path
 
@@ -94,12 +95,13 @@ def run_morning_queue(spark: SparkSession, tables_dir: str, out_dir: str, clock:
     """Verify promises, append their audit notes, then write the ranked queue for the business day."""
     clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
     t = Tables(spark, tables_dir)
-    next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY)
+    ledger = PaymentLedger(t.pagos, t.compromisos)
+    next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY, ledger)
     write_table(next_com, out_dir, "compromisos")
     write_table(with_new_contacts(t.contactos, audit), out_dir, "contactos")
     after = t.replace(compromisos=_read_back(spark, out_dir, "compromisos"),
                       contactos=_read_back(spark, out_dir, "contactos"))
-    queue = wl.ranked_queue(wl.work_queue(after, clock, POLICY)).withColumn(
+    queue = wl.ranked_queue(wl.work_queue(after, clock, POLICY, ledger)).withColumn(
         "dia", F.lit(clock.business_date.isoformat()))
     return write_table(queue, out_dir, "cola_trabajo", partition_by=["dia"])
 
