@@ -38,3 +38,14 @@ def test_plan_properties(spark, name):
     for line in text.splitlines():
         if "Window [" in line and "], [], [" in line:
             assert BOUNDED_WINDOW.search(line), f"{name} has an unpartitioned window: {line.strip()[:200]}"
+
+
+# The largest inputs are read once per job: lookups read checkpointed ledgers and row sets instead.
+READ_ONCE = ("pagos", "reportes_crudos", "acciones")
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_large_inputs_read_once(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    for table in READ_ONCE:
+        assert len(re.findall(rf"{table}\.parquet", text)) <= 1, f"{name} reads {table} more than once"
