@@ -236,19 +236,31 @@ def log_reminders(accepted: DataFrame) -> DataFrame:
         F.concat(F.lit("Recordatorio enviado del compromiso del "), short_date_or_dash("fecha")).alias("descripcion"))
 
 
-def promise_audit(accepted: DataFrame) -> DataFrame:
-    """'Compromiso' notes for registered promises and for every kept/broken mark."""
-    made = register_promises(accepted).select(
+def promise_audit(accepted: DataFrame, com: DataFrame | None = None) -> DataFrame:
+    """'Compromiso' notes for registered promises and for every kept/broken mark.
+
+    A mark names the due date of the promise it reaches: the promise's own
+    date for a mark by id (looked up in ``com`` and the newly registered
+    promises), the action's date for a mark by folio and date.
+    """
+    made = register_promises(accepted)
+    known = made.select("id", "fecha_compromiso")
+    if com is not None:
+        known = com.select("id", "fecha_compromiso").unionByName(known)
+    made = made.select(
         F.col("id").alias("action_id"), "folio", F.col("creado_en").alias("fecha"), F.lit("Compromiso").alias("tipo"),
         F.col("agente"),
         F.concat(F.lit("Compromiso de pago registrado para el "), short_date("fecha_compromiso"), F.lit(" por "),
                  F.coalesce(F.concat(F.lit("$"), plain_amount("monto")), F.lit("monto no indicado")))
         .alias("descripcion"))
     marks = accepted.filter((F.col("kind") == F.lit("resolve")) & F.col("estatus").isin("cumplido", "incumplido"))
+    marks = marks.join(known.select(F.col("id").alias("promise_id"), F.col("fecha_compromiso").alias("_vence")),
+                       "promise_id", "left")
+    due = F.coalesce(F.col("_vence"), F.col("fecha"))
     marked = marks.select(
         "action_id", "folio", F.col("ts").alias("fecha"), F.lit("Compromiso").alias("tipo"),
         F.col("actor").alias("agente"),
-        F.concat(F.lit("Compromiso del "), short_date_or_dash("fecha"), F.lit(" marcado como "), F.col("estatus"))
+        F.concat(F.lit("Compromiso del "), short_date_or_dash(due), F.lit(" marcado como "), F.col("estatus"))
         .alias("descripcion"))
     return made.unionByName(marked)
 
@@ -259,14 +271,15 @@ def as_contacts(notes: DataFrame, source: str) -> DataFrame:
                         "descripcion", "agente", F.col("fecha").alias("creado_en"))
 
 
-def action_audit(ges: DataFrame, accepted: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def action_audit(ges: DataFrame, accepted: DataFrame, policy: Policy = Policy(),
+                 com: DataFrame | None = None) -> DataFrame:
     """Every contact row the action log appends: contacts, statuses, dismissals, reminders, promises."""
     parts = [
         as_contacts(log_contacts(accepted), "contacto"),
         as_contacts(change_statuses(accepted).drop("limpia"), "estatus"),
         as_contacts(dismiss_actions(ges, accepted, policy), "descarte"),
         as_contacts(log_reminders(accepted), "recordatorio"),
-        as_contacts(promise_audit(accepted), "compromiso"),
+        as_contacts(promise_audit(accepted, com), "compromiso"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -286,7 +299,7 @@ def apply_action_log(ges: DataFrame, com: DataFrame, actions: DataFrame, perfile
     return {
         "gestiones": merge_case_changes(ges, accepted, policy),
         "compromisos": resolve_promises(com, accepted),
-        "audit": action_audit(ges, accepted, policy),
+        "audit": action_audit(ges, accepted, policy, com),
         "rechazadas": rejected_actions(actions, perfiles),
     }
 

@@ -84,7 +84,7 @@ class CaseStateStream:
         base_promises = t.compromisos.join(touched, "folio", "left_semi")
         next_cases = ac.merge_case_changes(base_cases, accepted, policy)
         next_promises = ac.resolve_promises(base_promises, accepted)
-        audit = ac.action_audit(base_cases, accepted, policy)
+        audit = ac.action_audit(base_cases, accepted, policy, base_promises)
         if self.with_queue:
             next_promises, verify_audit = rc.verify_promises(
                 next_promises, t.pagos.join(touched, "folio", "left_semi"), self.clock, policy)

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from moraflow import schemas
 from moraflow.operators import actions as ac
@@ -167,3 +168,13 @@ def test_dossier_for_requested_folios(spark):
                                 folios=some)
     expected = whole.join(some, "folio", "left_semi")
     assert sorted(map(repr, picked.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_mark_by_id_names_the_promise_due_date(spark):
+    staff = [dict(id="1", nombre="agent_0", rol="cobrador", activo=True, creado_en=NOW)]
+    acts = [dict(action_id="m1", ts=dt.datetime(2025, 7, 2, tzinfo=UTC), folio="5", actor="agent_0", kind="resolve",
+                 estatus="cumplido", promise_id="p1")]
+    t = world(spark, perfiles=staff, acciones=acts, compromisos=[promise("p1", "5", dt.date(2025, 6, 20))])
+    audit = ac.apply_action_log(t.gestiones, t.compromisos, t.acciones, t.perfiles)["audit"]
+    notes = [r["descripcion"] for r in audit.filter(F.col("tipo") == "Compromiso").collect()]
+    assert notes == ["Compromiso del 20/06/2025 marcado como cumplido"]
