@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moraflow.llm import near_documents as near
-from moraflow.llm import near_lines
+from moraflow.llm import near_lines, packing, passages, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +23,31 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
     return near_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document after removing passages of 13 words or more that an earlier one has."""
+    found = passages.drop_repeated_passages(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def top_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors, by exact inner product, of every hundredth vector."""
+    return vectors.top_k(_table(spark, folder, "embeddings"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its links to near-duplicates, its group, and whether it is the one kept."""
+    return vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def tokenizer_definition(path: str | None = None) -> str:
+    """The tokenizer's JSON text; the file lies in the folder that TOKENIZER_DIR names unless given."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        return file.read()
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token pieces with their places in sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(_table(spark, folder, "documents"), tokenizer_definition()))
