@@ -1,6 +1,6 @@
 """Find which places of a corpus share a key, when there are many keys per document.
 
-A place is a document and a number within it, such as a line or a word.  One
+A place is a pair of numbers, such as a document and a word number in it.  One
 row per key would be too many rows to shuffle, so each task packs its entries
 into one binary row per partition.  It first links places with an equal key to
 the smallest of them and passes on only that one, so a key that is very common
@@ -46,9 +46,14 @@ def _linked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, across: bool
     """Links to the first place with the same key, and the entries that are left without one."""
     order, head = _heads(keys, docs, places)
     keys, docs, places = keys[order], docs[order], places[order]
-    follows = docs != docs[head] if across else np.arange(len(keys)) != head
+    follows = docs != docs[head]
+    if across:
+        left = ~follows
+    else:
+        follows |= places != places[head]
+        left = head == np.arange(len(keys))
     links = [docs[follows], places[follows], docs[head[follows]], places[head[follows]]]
-    return links, (keys[~follows], docs[~follows], places[~follows])
+    return links, (keys[left], docs[left], places[left])
 
 
 def _packed(held: list[Entries], parts: int, across: bool) -> pa.RecordBatch:

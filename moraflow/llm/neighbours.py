@@ -1,16 +1,15 @@
 """Texts that resemble each other: candidates by MinHash bands, then exact Jaccard similarity.
 
-The text compared may be a whole document or one line of it.  Either is named
-by its place, the pair (document, line number), where a whole document is line 0.
-
-1. Every task computes band keys for its texts.  Within a task, texts with an
-   equal key are linked to the smallest of them at once, so that only one
-   entry a key and task is shuffled, however many copies there are.
-2. Linked texts form candidate groups.  Equal texts of a group are reduced to
-   one, and only these are fetched again.
-3. The texts of a candidate group are compared with each other on their full
-   shingle sets, in blocks of bounded size, which return counts and a spanning
-   set of links rather than all pairs.
+The text compared may be a whole document or one line of it.  Its place is the
+pair (document, line number), where a whole document is line 0, and its name
+is a 96-bit hash of its bytes, so that equal texts are one text from the start.
+
+1. Texts that agree in a whole band of their signatures are linked, which
+   gives candidate groups.
+2. The first copy of every text in a candidate group is fetched again.
+3. The texts of a group are compared with each other on their full shingle
+   sets, in blocks of bounded size, which return counts and a spanning set of
+   links rather than all pairs.
 """
 
 from __future__ import annotations
@@ -19,93 +18,35 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moraflow.llm import minhash, textarrays
+from moraflow.llm.blocks import deal
 from moraflow.llm.components import connected
+from moraflow.llm.meeting import Entries, shared_keys
 
-#: Bytes of text that one comparison block holds.
-BLOCK_BYTES = 2 << 20
-#: Texts that one comparison block holds at most, on average.
-BLOCK_TEXTS = 1000
-#: Band entries a task holds before it passes them on.
-HELD_ENTRIES = 2_000_000
+#: Bytes of text that one comparison block holds, and the least that a text counts for.
+BLOCK_BYTES, TEXT_BYTES = 2 << 20, 2 << 10
 #: Larger groups are compared by matrix products, smaller ones pair by pair.
 SMALL_GROUP = 12
+#: Documents to fetch that are few enough to send to all tasks, in place of a shuffle of all texts.
+FEW_DOCUMENTS = 250_000
 
 Shingler = Callable[[textarrays.Texts], tuple[np.ndarray, np.ndarray]]
-_ENTRIES = "part int, keys binary, docs binary, lines binary, head_docs binary, head_lines binary"
-_LINKS = "doc_id long, line_no int, head_doc long, head_line int"
-
-
-def _stars(keys: np.ndarray, docs: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by key and place, and for every entry the position of the first with its key."""
-    order = np.lexsort((lines, docs, keys))
-    keys = keys[order]
-    new = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool)
-    return order, np.flatnonzero(new)[np.cumsum(new) - 1] if len(keys) else order
-
-
-def _distinct(*columns: np.ndarray) -> list[np.ndarray]:
-    order = np.lexsort(columns)
-    columns = [c[order] for c in columns]
-    if not len(order):
-        return columns
-    new = np.concatenate([[True], np.any([c[1:] != c[:-1] for c in columns], axis=0)])
-    return [c[new] for c in columns]
-
-
-def _packed(keys: np.ndarray, docs: np.ndarray, lines: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Links among these entries, and the first entry of every key dealt out by key."""
-    order, head = _stars(keys, docs, lines)
-    keys, docs, lines = keys[order], docs[order], lines[order]
-    own = np.arange(len(keys))
-    follows = own != head
-    links = _distinct(docs[follows], lines[follows], docs[head[follows]], lines[head[follows]])
-    keys, docs, lines = keys[~follows], docs[~follows], lines[~follows]
-    part = (keys.view(np.uint64) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
-    spread = np.linspace(0, len(links[0]), parts + 1).astype(np.int64)
-    columns: list[list] = [[], [], [], [], [], []]
-    for p in range(parts):
-        at = order[cuts[p] : cuts[p + 1]]
-        entry = (keys[at], docs[at], lines[at])
-        link = [c[spread[p] : spread[p + 1]] for c in links]
-        if len(at):
-            for column, value in zip(columns, (p, *(x.tobytes() for x in entry), None, None), strict=True):
-                column.append(value)
-        if len(link[0]):
-            for column, value in zip(columns, (p, None, *(x.tobytes() for x in link)), strict=True):
-                column.append(value)
-    kinds = [pa.int32(), *[pa.binary()] * 5]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-        ["part", "keys", "docs", "lines", "head_docs", "head_lines"],
-    )
-
-
-def _read(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    blobs = [x.as_buffer() for x in column if x.is_valid]
-    return np.concatenate([np.frombuffer(b, kind) for b in blobs]) if blobs else np.zeros(0, kind)
+_PLACES = "doc_id long, line_no int, name long, more int, bytes int"
+_NAME = ["name", "more"]
 
 
-def _meet(table: pa.Table) -> pa.Table:
-    """Links between the entries that share a key, and those found earlier."""
-    is_entry = table["keys"].is_valid()
-    entries, known = table.filter(is_entry), table.filter(table["keys"].is_null())
-    keys, docs, lines = _read(entries["keys"], np.int64), _read(entries["docs"], np.int64), _read(entries["lines"], np.int32)
-    order, head = _stars(keys, docs, lines)
-    docs, lines = docs[order], lines[order]
-    follows = np.arange(len(docs)) != head
-    found = [docs[follows], lines[follows], docs[head[follows]], lines[head[follows]]]
-    earlier = [_read(known[name], kind) for name, kind in (("docs", np.int64), ("lines", np.int32), ("head_docs", np.int64), ("head_lines", np.int32))]
-    links = _distinct(*(np.concatenate(x) for x in zip(found, earlier, strict=True)))
-    return pa.table(dict(zip(("doc_id", "line_no", "head_doc", "head_line"), links, strict=True)))
+def _names(texts: textarrays.Texts) -> tuple[np.ndarray, np.ndarray]:
+    content, bounds = texts.data.tobytes(), texts.offsets.tolist()
+    digests = b"".join([xxhash.xxh3_128_digest(content[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
+    halves = np.frombuffer(digests, dtype="<i8").reshape(-1, 2)
+    return halves[:, 0], halves[:, 1].astype(np.int32)
 
 
-def pieces(batch: pa.RecordBatch, by_line: bool) -> Iterator[tuple[np.ndarray, np.ndarray, textarrays.Texts]]:
+def _pieces(batch: pa.RecordBatch, by_line: bool) -> Iterator[tuple[np.ndarray, np.ndarray, textarrays.Texts]]:
     """Documents, line numbers and texts of a batch with columns ``doc_id`` and ``text``."""
     ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
     for texts in textarrays.slices(batch.column("text")):
@@ -117,34 +58,90 @@ def pieces(batch: pa.RecordBatch, by_line: bool) -> Iterator[tuple[np.ndarray, n
             yield own, np.zeros(len(own), np.int32), texts
 
 
-def candidates(docs: DataFrame, shingler: Shingler, by_line: bool, bands: int, rows: int) -> DataFrame:
-    """Links between texts that agree in a whole band: enough to connect all that do, not every pair."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
+def _places(docs: DataFrame, by_line: bool) -> DataFrame:
+    """Every text that is not empty, with its name and length."""
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        count = 0
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, numbers, texts in pieces(batch, by_line):
-                hashes, firsts = shingler(texts)
-                live = np.diff(firsts) > 0
-                keys = minhash.band_keys(minhash.signatures(hashes, firsts, bands * rows), bands, rows)[live]
-                held.append((keys.ravel(), np.repeat(ids[live], bands), np.repeat(numbers[live], bands)))
-                count += keys.size
-                if count >= HELD_ENTRIES:
-                    yield _packed(*map(np.concatenate, zip(*held, strict=True)), parts)
-                    held, count = [], 0
-        if count:
-            yield _packed(*map(np.concatenate, zip(*held, strict=True)), parts)
+            for ids, numbers, texts in _pieces(batch, by_line):
+                names, more = _names(texts)
+                sizes = np.diff(texts.offsets).astype(np.int32)
+                live = sizes > 0
+                columns = [pa.array(c[live]) for c in (ids, numbers, names, more, sizes)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line_no", "name", "more", "bytes"])
+
+    return docs.mapInArrow(name, _PLACES)
+
+
+def _candidates(docs: DataFrame, shingler: Shingler, by_line: bool, bands: int, rows: int) -> DataFrame:
+    """Groups of different texts that are connected by equal bands: ``name``, ``more`` and ``group``."""
+
+    def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
+        for _, _, texts in _pieces(batch, by_line):
+            hashes, firsts = shingler(texts)
+            live = np.diff(firsts) > 0
+            keys = minhash.band_keys(minhash.signatures(hashes, firsts, bands * rows), bands, rows)[live]
+            names, more = _names(texts)
+            yield keys.ravel(), np.repeat(names[live], bands), np.repeat(more[live], bands)
+
+    links = shared_keys(docs, entries)
+    near = connected(links.select(
+        F.struct(F.col("doc_id").alias("name"), F.col("place").alias("more")).alias("node"),
+        F.struct(F.col("head_doc").alias("name"), F.col("head_place").alias("more")).alias("head"),
+    ))
+    near = near.unionByName(near.select(F.col("root").alias("node"), "root").distinct())
+    return near.select("node.*", F.col("root").alias("group"))
+
 
-    return docs.select("doc_id", "text").mapInArrow(entries, _ENTRIES).groupBy("part").applyInArrow(_meet, _LINKS)
+def _with_text(docs: DataFrame, wanted: DataFrame, by_line: bool) -> DataFrame:
+    """Add the text at ``doc_id`` and ``line_no`` to each row."""
+    columns = [c for c in wanted.columns if c != "doc_id"]
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("wanted"))
+    if wanted.count() <= FEW_DOCUMENTS:
+        wanted = F.broadcast(wanted)
+    found = docs.join(wanted, "doc_id").select("text", "doc_id", F.explode("wanted").alias("at")).select("text", "doc_id", "at.*")
+    return found.withColumn("text", F.get(F.split("text", "\n"), F.col("line_no"))) if by_line else found
+
+
+def groups(docs: DataFrame, shingler: Shingler, by_line: bool, threshold: float, recall: float, most_hashes: int = 192) -> DataFrame:
+    """Every text that equals or resembles another one.
+
+    Columns: ``doc_id``, ``line_no``, ``n_links`` (how many others it equals or
+    resembles) and the first place of its connected group, ``group_doc`` and ``group_line``.
+    """
+    docs = docs.select("doc_id", "text")
+    bands, rows = minhash.banding(threshold, recall, most_hashes)
+    near = _candidates(docs, shingler, by_line, bands, rows)
+    places = _places(docs, by_line)
+    at = F.struct("doc_id", "line_no")
+    same = places.distinct().groupBy(*_NAME).agg(F.min(at).alias("at"), F.count("*").alias("copies"), F.first("bytes").alias("bytes"))
+    same = same.join(near, _NAME, "left").where("copies > 1 or group is not null").checkpoint()
+
+    wanted = same.where("group is not null").select("at.*", *_NAME, "copies", "bytes", "group")
+    dealt = deal(wanted, ["group"], _NAME, F.greatest("bytes", F.lit(TEXT_BYTES)), BLOCK_BYTES)
+    similar = _with_text(docs, dealt.withColumns({"group_name": F.col("group.name"), "group_more": F.col("group.more")}).drop("group", "bytes"), by_line)
+    similar = similar.groupBy("bundle", "low", "high").applyInArrow(
+        lambda table: compare(table, shingler, threshold), "name long, more int, links long, head_name long, head_more int"
+    ).checkpoint()
+    roots = connected(similar.select(
+        F.struct(*_NAME).alias("node"), F.struct(F.col("head_name").alias("name"), F.col("head_more").alias("more")).alias("head")
+    ))
+    counts = similar.groupBy(*_NAME).agg(F.sum("links").alias("links"))
+    told = same.join(counts, _NAME, "left").where("copies > 1 or links is not null")
+    told = told.join(roots.select("node.*", "root"), _NAME, "left").withColumn("root", F.coalesce("root", F.struct(*_NAME)))
+    firsts = told.groupBy("root").agg(F.min("at").alias("first"))
+    told = told.join(firsts, "root").select(
+        *_NAME, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.col("first.doc_id").alias("group_doc"), F.col("first.line_no").alias("group_line"),
+    )
+    return places.join(told, _NAME).select("doc_id", "line_no", "n_links", "group_doc", "group_line")
 
 
 def _pairs_in_small(group: np.ndarray, sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Similar pairs within groups of a few texts each; rows are ordered by group."""
     first: list[int] = []
     second: list[int] = []
-    bounds = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
+    bounds = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])) if len(group) else group
     for low, high in zip(bounds[:-1], bounds[1:], strict=True):
         for i in range(low, high):
             for j in range(i + 1, high):
@@ -154,7 +151,7 @@ def _pairs_in_small(group: np.ndarray, sets: list[np.ndarray], threshold: float)
                 both = np.concatenate([sets[i], sets[j]])
                 both.sort()
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
-                if common >= threshold * (less + more - common) - 1e-6:
+                if common and common >= threshold * (less + more - common) - 1e-6:
                     first.append(i)
                     second.append(j)
     return np.array(first, np.int64), np.array(second, np.int64)
@@ -176,17 +173,17 @@ def _roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
 def compare(table: pa.Table, shingler: Shingler, threshold: float) -> pa.Table:
     """Compare the texts of each group in one block, or those of two blocks with each other.
 
-    Returns for every text that resembles another: how many documents or lines
-    it does (``copies`` of each counted), and the smallest text it is connected to here.
+    Returns for every text that resembles another: how many texts it does
+    (``copies`` of each counted), and the first text it is connected to here.
     """
-    table = table.sort_by([("group_doc", "ascending"), ("group_line", "ascending"), ("doc_id", "ascending"), ("line_no", "ascending")])
+    table = table.sort_by([(name, "ascending") for name in ("group_name", "group_more", "name", "more")])
     sets: list[np.ndarray] = []
     for texts in textarrays.slices(table["text"]):
         hashes, firsts = shingler(texts)
         sets += [np.unique(hashes[a:b]) for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-    column = {name: table[name].to_numpy() for name in ("group_doc", "group_line", "doc_id", "line_no", "copies", "block", "low", "high")}
-    new = np.concatenate([[True], (column["group_doc"][1:] != column["group_doc"][:-1]) | (column["group_line"][1:] != column["group_line"][:-1])])
-    group = np.cumsum(new)
+    column = {name: table[name].to_numpy() for name in ("group_name", "group_more", "name", "more", "copies", "block", "low", "high")}
+    new = (column["group_name"][1:] != column["group_name"][:-1]) | (column["group_more"][1:] != column["group_more"][:-1])
+    group = np.cumsum(np.concatenate([[True], new]))
     size = np.bincount(group)[group]
     small = np.flatnonzero(size <= SMALL_GROUP)
     one, two = _pairs_in_small(group[small], [sets[i] for i in small], threshold)
@@ -197,96 +194,12 @@ def compare(table: pa.Table, shingler: Shingler, threshold: float) -> pa.Table:
         first.append(rows[one])
         second.append(rows[two])
     first, second = np.concatenate(first), np.concatenate(second)
-    across = (column["low"][first] == column["high"][first]) | (column["block"][first] != column["block"][second])
-    first, second = first[across], second[across]
+    due = (column["low"][first] == column["high"][first]) | (column["block"][first] != column["block"][second])
+    first, second = first[due], second[due]
     links = np.bincount(first, column["copies"][second], len(sets)) + np.bincount(second, column["copies"][first], len(sets))
     root = _roots(len(sets), first, second)
     found = np.flatnonzero(links > 0)
     return pa.table({
-        "doc_id": column["doc_id"][found], "line_no": column["line_no"][found], "links": links[found].astype(np.int64),
-        "head_doc": column["doc_id"][root[found]], "head_line": column["line_no"][root[found]],
+        "name": column["name"][found], "more": column["more"][found], "links": links[found].astype(np.int64),
+        "head_name": column["name"][root[found]], "head_more": column["more"][root[found]],
     })
-
-
-def _place(doc: str = "doc_id", line: str = "line_no") -> F.Column:
-    return F.struct(F.col(doc).alias("doc_id"), F.col(line).alias("line_no"))
-
-
-def groups(docs: DataFrame, shingler: Shingler, by_line: bool, threshold: float, recall: float, most_hashes: int = 192) -> DataFrame:
-    """Every text that equals or resembles another one.
-
-    Columns: ``doc_id``, ``line_no``, ``n_links`` (how many others it equals or
-    resembles) and the first place of its connected group, ``group_doc`` and ``group_line``.
-    """
-    docs = docs.select("doc_id", "text")
-    bands, rows = minhash.banding(threshold, recall, most_hashes)
-    links = candidates(docs, shingler, by_line, bands, rows)
-    near = connected(links.select(_place().alias("node"), _place("head_doc", "head_line").alias("head")))
-    near = near.unionByName(near.select(F.col("root").alias("node"), "root").distinct())
-    near = near.select("node.*", F.col("root.doc_id").alias("group_doc"), F.col("root.line_no").alias("group_line"))
-    near = near.select("doc_id", "line_no", "group_doc", "group_line")
-
-    if by_line:
-        every = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    else:
-        every = docs.withColumn("line_no", F.lit(0))
-    every = every.select("doc_id", "line_no", F.md5("text").alias("digest"), F.octet_length("text").alias("bytes"))
-    known = near.join(every, ["doc_id", "line_no"]).distinct().checkpoint()
-    group = ["group_doc", "group_line"]
-    same = known.groupBy(*group, "digest").agg(F.min(_place()).alias("at"), F.count("*").alias("copies"), F.first("bytes").alias("bytes"))
-    same = same.select(*group, "digest", "at.*", "copies", "bytes")
-
-    similar = _compared(_with_text(docs, _dealt(same), by_line), shingler, threshold).checkpoint()
-    roots = connected(similar.select(_place().alias("node"), _place("head_doc", "head_line").alias("head")))
-    roots = roots.select("node.*", F.col("root.doc_id").alias("root_doc"), F.col("root.line_no").alias("root_line"))
-    counts = similar.groupBy("doc_id", "line_no").agg(F.sum("links").alias("links"))
-    told = (
-        same.join(counts, ["doc_id", "line_no"], "left")
-        .join(roots, ["doc_id", "line_no"], "left")
-        .where((F.col("copies") > 1) | F.col("links").isNotNull())
-        .select(
-            *group, "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("root_doc", "doc_id").alias("to_doc"), F.coalesce("root_line", "line_no").alias("to_line"),
-        )
-    )
-    return known.join(told, [*group, "digest"]).select(
-        "doc_id", "line_no", "n_links", F.col("to_doc").alias("group_doc"), F.col("to_line").alias("group_line")
-    )
-
-
-def _dealt(same: DataFrame) -> DataFrame:
-    """Which comparison blocks each text of a candidate group takes part in.
-
-    Groups that fit one block are bundled, so that a task compares many of
-    them in one call.  A larger group is dealt into blocks, and every two of
-    its blocks meet once.
-    """
-    group = ["group_doc", "group_line"]
-    sizes = same.groupBy(*group).agg(F.count("*").alias("texts"), F.sum("bytes").alias("group_bytes")).where("texts > 1")
-    total = sizes.agg(F.sum("group_bytes")).first()[0] or 0
-    bundles = total // BLOCK_BYTES + 1
-    blocks = F.ceil(F.greatest(F.col("group_bytes") / BLOCK_BYTES, F.col("texts") / BLOCK_TEXTS)).cast("int")
-    own = F.xxhash64(*group)
-    sizes = sizes.select(*group, F.greatest(blocks, F.lit(1)).alias("blocks"))
-    sizes = sizes.withColumn("bundle", F.when(F.col("blocks") == 1, F.pmod(own, F.lit(bundles))).otherwise(own))
-    dealt = same.join(sizes, group).withColumn("block", F.pmod(F.xxhash64("doc_id", "line_no"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return dealt.select(
-        *group, "doc_id", "line_no", "copies", "bundle", "block",
-        F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
-    )
-
-
-def _with_text(docs: DataFrame, dealt: DataFrame, by_line: bool) -> DataFrame:
-    if not by_line:
-        return docs.join(dealt, "doc_id")
-    columns = [c for c in dealt.columns if c != "doc_id"]
-    wanted = dealt.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("wanted"))
-    lines = docs.join(wanted, "doc_id").select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("at"))
-    return lines.select("doc_id", "at.*", F.get("lines", F.col("at.line_no")).alias("text"))
-
-
-def _compared(texts: DataFrame, shingler: Shingler, threshold: float) -> DataFrame:
-    return texts.groupBy("bundle", "low", "high").applyInArrow(
-        lambda table: compare(table, shingler, threshold), "doc_id long, line_no int, links long, head_doc long, head_line int"
-    )

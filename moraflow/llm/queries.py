@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moraflow.llm import languages, near_lines, packing, passages, vectors
 from moraflow.llm import near_documents as near
-from moraflow.llm import near_lines, packing, passages, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def tokenizer_definition(path: str | None = None) -> str:
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 2048 tokens."""
     return packing.pack(packing.token_pieces(_table(spark, folder, "documents"), tokenizer_definition()))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document, by a model learned from the labelled documents not held out."""
+    return languages.identify_all(_table(spark, folder, "documents"))
