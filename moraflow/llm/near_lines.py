@@ -26,19 +26,18 @@ def repeated_lines(docs: DataFrame, chars: int = 5, threshold: float = 0.8, reca
 def drop_repeated_lines(docs: DataFrame, **options) -> DataFrame:
     """Documents with one line kept of every component of similar lines, the first by (doc_id, line).
 
-    Returns ``doc_id``, ``text``, ``n_lines`` and ``n_removed``.  Empty lines
-    always stay.  A document that loses every line has an empty text; a null
-    text stays null, with no lines.  Rows that repeat a doc_id are the same
-    document, so their lines are no repeats of each other.  Rows without a
-    doc_id are left out.
+    Returns the rows and columns of ``docs`` with the lines cut out of
+    ``text``, and ``line_counts``, the number of ``lines`` and of those
+    ``removed``.  Empty lines always stay.  A document that loses every line has
+    an empty text; a null text stays null, with no lines.  Rows that repeat a
+    doc_id are the same document, so their lines are no repeats of each other.
+    Rows without a doc_id lose nothing.
     """
     repeats = repeated_lines(docs, **options).where("doc_id != first_doc or line_no != first_line")
-    gone = repeats.groupBy("doc_id").agg(F.collect_list("line_no").alias("gone"))
+    gone = repeats.groupBy(F.col("doc_id").alias("_cut_doc")).agg(F.collect_set("line_no").alias("_cut_lines"))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, at: ~F.array_contains("gone", at))
-    return docs.select("doc_id", "text").where("doc_id is not null").join(gone, "doc_id", "left").select(
-        "doc_id",
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
-    )
+    kept = F.filter(lines, lambda line, at: ~F.array_contains("_cut_lines", at))
+    counts = F.struct(F.coalesce(F.size(lines), F.lit(0)).alias("lines"), F.coalesce(F.size("_cut_lines"), F.lit(0)).alias("removed"))
+    cut = F.when(F.col("_cut_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    joined = docs.join(gone, F.col("doc_id") == F.col("_cut_doc"), "left")
+    return joined.withColumns({"line_counts": counts, "text": cut}).drop("_cut_doc", "_cut_lines")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -15,11 +16,16 @@ from moraflow.llm import textarrays
 from moraflow.session import checkpoint_dir
 
 #: Words whose tokens a worker remembers; bounds the worker's memory.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_500_000
 #: Pieces packed together by one task, on average.
 GROUP_PIECES = 40_000
 #: Stands between words that are tokenized in one call; words that hold it are tokenized alone.
 MARK = b"|"
+#: Normalization that equals lower-casing for text in Latin letters between white space.
+FOLDING = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
 
 
 class WordTokens:
@@ -33,33 +39,47 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        parts = json.loads(definition)
+        self.folds = parts.get("normalizer") == FOLDING
+        self.folded = Tokenizer.from_str(json.dumps(parts | {"normalizer": None})) if self.folds else self.tokenizer
         self.known: dict[bytes, bytes] = {}
-        self.mark = self._ids(MARK)
+        self.mark = self._ids([MARK])[0]
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype="<u4")
+    def _ids(self, words: list[bytes]) -> np.ndarray:
+        """Ids of some words, one after the other; folding them here is faster where it is simple."""
+        text = b" ".join(words).decode()
+        simple = self.folds and max(text, default=" ") < "\u0250"
+        tokenizer = self.folded if simple else self.tokenizer
+        found = tokenizer.encode_batch_fast([text.lower() if simple else text], add_special_tokens=False)
+        return np.array(found[0].ids, dtype="<u4")
 
     def learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, list(words)
         plain = [w for w in new if MARK not in w and len(w) < textarrays.LONG_WORD]
-        for start in range(0, len(plain), 5000):
-            part = plain[start : start + 5000]
-            ids = self._ids(b" | ".join([*part, b""]))
-            stops = np.flatnonzero(ids == self.mark[0]).tolist()
+        for start in range(0, len(plain), 2000):
+            part = plain[start : start + 2000]
+            ids = self._ids([x for word in part for x in (word, MARK)])
+            stops = np.flatnonzero(ids == self.mark).tolist()
             content, begin = ids.tobytes(), 0
             for word, stop in zip(part, stops, strict=True):
                 self.known[word] = content[begin : 4 * stop]
                 begin = 4 * stop + 4
         for word in new:
             if word not in self.known:
-                self.known[word] = self._ids(word).tobytes()
-
-    def encode(self, texts: list[list[bytes]]) -> Iterator[bytes]:
-        """Little-endian 32-bit ids of each text, given as its words."""
-        self.learn(set().union(*texts))
-        for words in texts:
+                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+                self.known[word] = np.array(ids, dtype="<u4").tobytes()
+
+    def words(self, text: bytes) -> list[bytes]:
+        """The words of a text, in lower case if the tokenizer does not tell the cases apart."""
+        return (text.lower() if self.folds and MARK not in text else text).split()
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """Little-endian 32-bit ids of each UTF-8 text."""
+        split = [self.words(text) for text in texts]
+        self.learn(set().union(*split))
+        for words in split:
             yield b"".join(map(self.known.__getitem__, words))
 
 
@@ -91,9 +111,9 @@ def token_pieces(docs: DataFrame, definition: str, length: int = 2048, end: int
             ids = batch.column("doc_id").to_pylist()
             for texts in textarrays.slices(batch.column("text")):
                 content, bounds = texts.data.tobytes(), texts.offsets.tolist()
-                words = [content[a:b].split() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+                own = [content[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 rows = []
-                for doc_id, found in zip(ids[texts.first : texts.first + len(texts)], tokens.encode(words), strict=True):
+                for doc_id, found in zip(ids[texts.first : texts.first + len(texts)], tokens.encode(own), strict=True):
                     found += last
                     for piece, at in enumerate(range(0, len(found), 4 * length)):
                         part = found[at : at + 4 * length]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moraflow.llm import languages, near_lines, packing, passages, vectors
+from moraflow.llm import languages, mixing, near_lines, packing, page_text, passages, vectors
 from moraflow.llm import near_documents as near
 
 
@@ -22,7 +22,8 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
-    return near_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+    found = near_lines.drop_repeated_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "text", F.col("line_counts.lines").alias("n_lines"), F.col("line_counts.removed").alias("n_removed"))
 
 
 def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +57,24 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The main language of every document, by a model learned from the labelled documents not held out."""
     return languages.identify_all(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return page_text.extract(_table(spark, folder, "pages"))
+
+
+#: Wanted shares of the corpus; toxic documents are not wanted.
+DOMAIN_WEIGHTS = {"good": 0.75, "poor": 0.25}
+
+
+def domains(labels: DataFrame) -> DataFrame:
+    """The domain of every labelled document: toxic, or else good or poor by its quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return labels.select("doc_id", domain.alias("domain")).where("domain is not null")
+
+
+def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document for a corpus of good and poor documents in fixed shares, without toxic ones."""
+    labels = _table(spark, folder, "labels")
+    return mixing.mix(_table(spark, folder, "documents"), domains(labels), DOMAIN_WEIGHTS, full="good")
