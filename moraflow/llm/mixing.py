@@ -107,13 +107,13 @@ def fit_rates(members: DataFrame, wanted: list[float], tolerance: float = 0.01,
     return rate
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], full: str) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:
     """How often to use each document for a corpus with the given weights of its domains.
 
     ``labelled`` (``doc_id``, ``domain``) names the domain of some documents; a
     classifier learned from these gives every document a probability for each
     domain.  The rates then make the expected number of tokens of every domain
-    proportional to ``weights``, with as many of the domain ``full`` as there are.  A domain without a weight is not wanted.
+    proportional to ``weights``, with as many as there are of the scarcest domain.  A domain without a weight is not wanted.
 
     Returns one row per document: ``doc_id``, ``tokens``, ``shares`` (domain to
     probability) and ``rate``.  A null or empty text has no tokens and keeps the
@@ -130,8 +130,8 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], full: s
     members = memberships(docs, model).checkpoint()
     totals = members.agg(*[F.sum(F.col("tokens") * F.col("shares")[d]) for d in range(len(model.domains))]).first()
     have = {domain: float(total or 0) for domain, total in zip(model.domains, totals, strict=True)}
-    words = have.get(full, sum(have.values())) / weights[full]
-    rate = fit_rates(members, [weights.get(domain, 0.0) * words for domain in model.domains])
+    tokens = min((have[domain] / weight for domain, weight in weights.items() if weight > 0 and have.get(domain)), default=0.0)
+    rate = fit_rates(members, [weights.get(domain, 0.0) * tokens for domain in model.domains])
     names = F.array(*map(F.lit, model.domains))
     return members.select("doc_id", "tokens", F.map_from_arrays(names, "shares").alias("shares"), rate.alias("rate"))
 

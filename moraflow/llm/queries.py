@@ -77,4 +77,4 @@ def domains(labels: DataFrame) -> DataFrame:
 def mix_domains(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document for a corpus of good and poor documents in fixed shares, without toxic ones."""
     labels = _table(spark, folder, "labels")
-    return mixing.mix(_table(spark, folder, "documents"), domains(labels), DOMAIN_WEIGHTS, full="good")
+    return mixing.mix(_table(spark, folder, "documents"), domains(labels), DOMAIN_WEIGHTS)
