@@ -36,7 +36,7 @@ def keep_first_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Use each document as often as the wanted shares of good and poor text ask for."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    rates = mixing.mix(docs, queries.domains(labels), queries.DOMAIN_WEIGHTS, full="good")
+    rates = mixing.mix(docs, queries.domains(labels), queries.DOMAIN_WEIGHTS)
     uses = rates.select("doc_id", mixing.uses(F.col("rate"), F.col("doc_id")).alias("uses")).where("uses > 0")
     return docs.join(uses, "doc_id").withColumn("use", F.explode(F.sequence(F.lit(1), F.col("uses")))).select(docs.columns)
 
