@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,3 +49,16 @@ def connected(links: DataFrame, node: str = "node", head: str = "head") -> DataF
             .distinct()
             .checkpoint()
         )
+
+
+def reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The smallest position that each can reach over the given pairs, for links that fit one task."""
+    root = np.arange(count)
+    while True:
+        least = root.copy()
+        np.minimum.at(least, first, root[second])
+        np.minimum.at(least, second, root[first])
+        least = least[least]
+        if np.array_equal(least, root):
+            return root
+        root = least

@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 
 from moraflow.llm import minhash, textarrays
 from moraflow.llm.blocks import deal
-from moraflow.llm.components import connected
+from moraflow.llm.components import connected, reachable
 from moraflow.llm.meeting import Entries, shared_keys
 
 #: Bytes of text that one comparison block holds, and the least that a text counts for.
 BLOCK_BYTES, TEXT_BYTES = 2 << 20, 2 << 10
 #: Larger groups are compared by matrix products, smaller ones pair by pair.
 SMALL_GROUP = 12
-#: Documents to fetch that are few enough to send to all tasks, in place of a shuffle of all texts.
-FEW_DOCUMENTS = 250_000
+#: Rows of about 100 bytes that are few enough to send to all tasks, in place of a shuffle of all texts.
+FEW_ROWS = 250_000
 
 Shingler = Callable[[textarrays.Texts], tuple[np.ndarray, np.ndarray]]
 _PLACES = "doc_id long, line_no int, name long, more int, bytes int"
@@ -96,10 +96,9 @@ def _candidates(docs: DataFrame, shingler: Shingler, by_line: bool, bands: int,
 def _with_text(docs: DataFrame, wanted: DataFrame, by_line: bool) -> DataFrame:
     """Add the text at ``doc_id`` and ``line_no`` to each row."""
     columns = [c for c in wanted.columns if c != "doc_id"]
+    few = wanted.count() <= FEW_ROWS
     wanted = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("wanted"))
-    if wanted.count() <= FEW_DOCUMENTS:
-        wanted = F.broadcast(wanted)
-    found = docs.join(wanted, "doc_id").select("text", "doc_id", F.explode("wanted").alias("at")).select("text", "doc_id", "at.*")
+    found = docs.join(F.broadcast(wanted) if few else wanted, "doc_id").select("text", "doc_id", F.explode("wanted").alias("at")).select("text", "doc_id", "at.*")
     return found.withColumn("text", F.get(F.split("text", "\n"), F.col("line_no"))) if by_line else found
 
 
@@ -157,19 +156,6 @@ def _pairs_in_small(group: np.ndarray, sets: list[np.ndarray], threshold: float)
     return np.array(first, np.int64), np.array(second, np.int64)
 
 
-def _roots(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The smallest position that each can reach over the given pairs."""
-    root = np.arange(count)
-    while True:
-        least = root.copy()
-        np.minimum.at(least, first, root[second])
-        np.minimum.at(least, second, root[first])
-        least = least[least]
-        if np.array_equal(least, root):
-            return root
-        root = least
-
-
 def compare(table: pa.Table, shingler: Shingler, threshold: float) -> pa.Table:
     """Compare the texts of each group in one block, or those of two blocks with each other.
 
@@ -197,7 +183,7 @@ def compare(table: pa.Table, shingler: Shingler, threshold: float) -> pa.Table:
     due = (column["low"][first] == column["high"][first]) | (column["block"][first] != column["block"][second])
     first, second = first[due], second[due]
     links = np.bincount(first, column["copies"][second], len(sets)) + np.bincount(second, column["copies"][first], len(sets))
-    root = _roots(len(sets), first, second)
+    root = reachable(len(sets), first, second)
     found = np.flatnonzero(links > 0)
     return pa.table({
         "name": column["name"][found], "more": column["more"][found], "links": links[found].astype(np.int64),
