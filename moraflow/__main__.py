@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 
+from moraflow.operators.notices import FINAL_WARNING, TERMINATION
 from moraflow.plans import runs
 from moraflow.policy import CONF_RUN_INSTANT
 from moraflow.session import build_session
@@ -12,8 +13,9 @@ RUNS = {
     "nightly": lambda spark, a: runs.run_nightly(spark, a.tables_dir, a.out_dir, importer=a.importer),
     "morning-queue": lambda spark, a: runs.run_morning_queue(spark, a.tables_dir, a.out_dir),
     "action-log": lambda spark, a: runs.run_action_log(spark, a.tables_dir, a.out_dir),
-    "warnings": lambda spark, a: runs.run_warning_notices(spark, a.tables_dir, a.out_dir),
-    "terminations": lambda spark, a: runs.run_termination_notices(spark, a.tables_dir, a.out_dir),
+    "notices": lambda spark, a: runs.run_notices(spark, a.tables_dir, a.out_dir),
+    "warnings": lambda spark, a: runs.run_notices(spark, a.tables_dir, a.out_dir, kinds=(FINAL_WARNING,)),
+    "terminations": lambda spark, a: runs.run_notices(spark, a.tables_dir, a.out_dir, kinds=(TERMINATION,)),
 }
 
 

@@ -37,12 +37,8 @@ def distinct_actions(actions: DataFrame) -> DataFrame:
 
 
 def active_staff(perfiles: DataFrame) -> DataFrame:
-    """Names of active staff.
-
-    The staff list is bounded by headcount and does not grow with accounts,
-    payments or actions, so it is broadcast to every task.
-    """
-    return F.broadcast(perfiles.filter(F.col("activo")).select(F.col("nombre").alias("_staff")).distinct())
+    """Names of active staff."""
+    return perfiles.filter(F.col("activo")).select(F.col("nombre").alias("_staff")).distinct()
 
 
 def screen_actions(actions: DataFrame, perfiles: DataFrame) -> DataFrame:
@@ -52,6 +48,13 @@ def screen_actions(actions: DataFrame, perfiles: DataFrame) -> DataFrame:
     return flagged.select("action_id", "folio", "actor", "kind", F.col("_staff").isNotNull().alias("aceptada"))
 
 
+def judged_actions(actions: DataFrame, perfiles: DataFrame) -> DataFrame:
+    """Every distinct action with all its columns and ``aceptada``: an active actor and a known kind."""
+    flagged = distinct_actions(actions).join(active_staff(perfiles), F.col("actor") == F.col("_staff"), "left")
+    known = F.coalesce(F.col("kind").isin(*KNOWN_KINDS), F.lit(False))
+    return flagged.withColumn("aceptada", F.col("_staff").isNotNull() & known).drop("_staff")
+
+
 def screen_import(perfiles: DataFrame, actor: str) -> DataFrame:
     """One row: whether ``actor`` may run an import, that is, is an active staff member with role admin."""
     admins = perfiles.filter(F.col("activo") & (F.col("rol") == F.lit("admin")) & (F.col("nombre") == F.lit(actor)))
@@ -63,14 +66,6 @@ def accepted_actions(actions: DataFrame, perfiles: DataFrame) -> DataFrame:
     return acts.join(active_staff(perfiles), F.col("actor") == F.col("_staff"), "left_semi")
 
 
-def rejected_actions(actions: DataFrame, perfiles: DataFrame) -> DataFrame:
-    """Actions of inactive or unknown actors, and of kinds the log does not know."""
-    acts = distinct_actions(actions)
-    by_actor = acts.join(active_staff(perfiles), F.col("actor") == F.col("_staff"), "left_anti")
-    by_kind = accepted_actions(actions, perfiles).filter(~F.coalesce(F.col("kind").isin(*KNOWN_KINDS), F.lit(False)))
-    return by_actor.unionByName(by_kind)
-
-
 def case_events(accepted: DataFrame, ges: DataFrame, zone: str) -> DataFrame:
     """Case-affecting actions that take effect, with what each one touches.
 
@@ -162,9 +157,11 @@ def resolve_promises(com: DataFrame, accepted: DataFrame) -> DataFrame:
     folio and due date applies to promises still pending at that moment,
     which is only until the first mark that reaches them; so per promise the
     result is the later of its last mark by id and, when it came first, its
-    first mark by date.
+    first mark by date.  Promises that an earlier run registered stay as they
+    are stored, so a log may be applied again.
     """
-    promises = com.select(*COMPROMISOS_COLUMNS).unionByName(register_promises(accepted))
+    com = com.select(*COMPROMISOS_COLUMNS)
+    promises = com.unionByName(register_promises(accepted).join(com.select("id"), "id", "left_anti").select(com.columns))
     marks = accepted.filter((F.col("kind") == F.lit("resolve")) & F.col("estatus").isin("cumplido", "incumplido"))
     marks = marks.select("action_id", "ts", "folio", "fecha", "estatus", "promise_id", _order().alias("_o"))
     p = promises.select(F.col("id").alias("_id"), F.col("folio").alias("_folio"),
@@ -295,12 +292,14 @@ def apply_action_log(ges: DataFrame, com: DataFrame, actions: DataFrame, perfile
     screened once and checkpointed in the shared checkpoint folder.
     """
     checkpoint_dir(actions.sparkSession)
-    accepted = accepted_actions(actions, perfiles).filter(F.col("kind").isin(*KNOWN_KINDS)).checkpoint(eager=True)
+    judged = judged_actions(actions, perfiles).checkpoint(eager=True)
+    accepted = judged.filter("aceptada").drop("aceptada")
     return {
+        "aceptadas": accepted,
         "gestiones": merge_case_changes(ges, accepted, policy),
         "compromisos": resolve_promises(com, accepted),
         "audit": action_audit(ges, accepted, policy, com),
-        "rechazadas": rejected_actions(actions, perfiles),
+        "rechazadas": judged.filter("not aceptada").drop("aceptada"),
     }
 
 

@@ -89,6 +89,10 @@ def termination_notices(folios: DataFrame, exp: DataFrame, sv: DataFrame, ges: D
     return ok, rejects
 
 
+#: Kinds of notice in the register.
+FINAL_WARNING, TERMINATION = "precancelacion", "rescision"
+
+
 def notice_path(folio: Column, prefix: str, cliente: Column) -> Column:
     """folio/Prefix_folio_Client, the client reduced to safe characters."""
     return F.concat(folio, F.lit("/"), F.lit(prefix), F.lit("_"), folio, F.lit("_"), file_name_part(cliente))

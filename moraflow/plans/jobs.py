@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moraflow.functions.dates import add_business_days, lit_date
 from moraflow.operators import actions as ac
 from moraflow.operators import dossier as ds
+from moraflow.operators import followup as fu
 from moraflow.operators import ingest as ig
 from moraflow.operators import notices as nt
 from moraflow.operators import portfolio as pf
@@ -23,9 +24,11 @@ from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
 from moraflow.operators.payments import PaymentLedger
+from moraflow.plans.runs import with_new_notices
 from moraflow.policy import Policy, RunClock
 from moraflow.session import checkpoint_dir
 from moraflow.sources.tables import Tables
+from moraflow.sources.workbooks import decode_workbooks
 from moraflow.streaming.case_stream import run_case_stream
 from moraflow.streaming.daily_goal import latest_counts, run_daily_goal_stream
 
@@ -578,6 +581,46 @@ def archive_notices(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
         nt.archive_register(term, "rescision", "Rescision", actor, clock.now))
 
 
+def issue_daily_notices(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
+    """The next notice register: all earlier notices and those issued today."""
+    t, _ = _ctx(spark, tables_dir)
+    issued = archive_notices(spark, tables_dir, actor).select(t.cartas.columns)
+    return with_new_notices(t.cartas, issued)
+
+
+def ingest_reports(spark, tables_dir) -> DataFrame:
+    """Raw rows of the stored report workbooks."""
+    return decode_workbooks(Tables(spark, tables_dir).libros_crm)
+
+
+# Outcomes -------------------------------------------------------------------------
+
+def collector_workload(spark, tables_dir) -> DataFrame:
+    """Open overdue accounts and their value per case owner."""
+    return fu.collector_workload(overdue_portfolio(spark, tables_dir))
+
+
+def promise_outcomes_by_agent(spark, tables_dir) -> DataFrame:
+    """Promises registered, kept, broken and pending per collector and month."""
+    return fu.promise_outcomes(Tables(spark, tables_dir).compromisos, POLICY.business_zone)
+
+
+def monthly_collections(spark, tables_dir) -> DataFrame:
+    """Money due, received and reversed per month."""
+    return fu.monthly_collections(Tables(spark, tables_dir).pagos)
+
+
+def warning_outcomes(spark, tables_dir) -> DataFrame:
+    """Payments within each final warning's period, and the termination that followed."""
+    t, _ = _ctx(spark, tables_dir)
+    return fu.warning_outcomes(t.cartas, t.pagos, POLICY.business_zone, POLICY.warning_business_days)
+
+
+def dedupe_contacts(spark, tables_dir) -> DataFrame:
+    """The contact history with each contact once."""
+    return fu.dedupe_contacts(Tables(spark, tables_dir).contactos)
+
+
 # Streams -----------------------------------------------------------------------
 
 def _stream_dirs(spark, name: str) -> tuple[str, str]:
@@ -586,10 +629,10 @@ def _stream_dirs(spark, name: str) -> tuple[str, str]:
 
 
 def _drain_actions(spark, tables_dir, name: str, with_queue: bool = False):
-    _, clock = _ctx(spark, tables_dir)
+    t, clock = _ctx(spark, tables_dir)
     state, ckpt = _stream_dirs(spark, name)
-    return run_case_stream(spark, tables_dir, tables_dir, state, ckpt, clock, POLICY, with_queue,
-                           file_glob="acciones.parquet")
+    folder, files = t.stream_files("acciones")
+    return run_case_stream(spark, tables_dir, folder, state, ckpt, clock, POLICY, with_queue, file_glob=files)
 
 
 def stream_case_state(spark, tables_dir) -> DataFrame:
@@ -628,5 +671,6 @@ def stream_work_queue(spark, tables_dir) -> DataFrame:
 def stream_daily_goal(spark, tables_dir) -> DataFrame:
     """Distinct accounts per agent and local day after streaming every contact, late ones included."""
     state, ckpt = _stream_dirs(spark, "meta")
-    out = run_daily_goal_stream(spark, tables_dir, state, ckpt, POLICY.business_zone, file_glob="contactos.parquet")
+    folder, files = Tables(spark, tables_dir).stream_files("contactos")
+    out = run_daily_goal_stream(spark, folder, state, ckpt, POLICY.business_zone, file_glob=files)
     return latest_counts(spark, out)

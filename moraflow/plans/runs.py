@@ -110,57 +110,57 @@ def run_action_log(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Apply the action log: next cases and promises, appended audit contacts, accepted and rejected actions."""
     t = Tables(spark, tables_dir)
     out = ac.apply_action_log(t.gestiones, t.compromisos, t.acciones, t.perfiles, POLICY)
-    screened = ac.screen_actions(t.acciones, t.perfiles)
-    write_table(screened.filter(F.col("aceptada")), out_dir, "acciones_aceptadas")
+    write_table(out["aceptadas"], out_dir, "acciones_aceptadas")
     write_table(out["rechazadas"], out_dir, "acciones_rechazadas")
     write_table(out["gestiones"], out_dir, "gestiones")
     write_table(out["compromisos"], out_dir, "compromisos")
     write_table(with_new_contacts(t.contactos, out["audit"]), out_dir, "contactos")
 
 
-def _store_bodies(spark: SparkSession, out_dir: str, register: DataFrame, previous: str | None) -> None:
-    store = None
-    if previous:
-        store = spark.read.parquet(previous)
-    write_table(nt.archive_bodies(store, register), out_dir, "cartas_archivo")
+def with_new_notices(stored: DataFrame, issued: DataFrame) -> DataFrame:
+    """The notice register plus issued notices whose id it does not hold yet."""
+    columns = schemas.CARTAS.fieldNames()
+    fresh = issued.select(*columns).join(stored.select("id"), "id", "left_anti")
+    return stored.select(*columns).unionByName(fresh.select(*columns))
 
 
-def run_warning_notices(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunClock | None = None,
-                        actor: str = "Sistema", bodies: str | None = None) -> DataFrame:
-    """Issue final warnings to every current candidate: bodies, register, contacts and case changes."""
-    clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
-    t = Tables(spark, tables_dir)
-    folios = wl.warning_folios(t.saldos_vencidos, t.gestiones, POLICY).select("folio")
-    notices = nt.warning_notices(folios, t.expedientes, t.saldos_vencidos, clock.business_date, POLICY)
-    write_table(notices, out_dir, "avisos_precancelacion")
-    notices = spark.read.parquet(table_path(out_dir, "avisos_precancelacion"))
-    changes = nt.issue_warnings(notices, t.gestiones, actor, clock.now, clock.business_date)
-    text = F.concat(F.lit("Carta pre-cancelación generada. Fecha límite: "), long_date("fecha_limite"))
-    audit = nt.notice_audit(notices, "pre-cancelacion", text, actor, clock.now)
-    register = nt.archive_register(notices, "precancelacion", "Pre-carta", actor, clock.now)
-    write_table(register.drop("cuerpo"), out_dir, "cartas")
-    _store_bodies(spark, out_dir, register, bodies)
-    write_table(with_new_contacts(t.contactos, audit), out_dir, "contactos")
-    write_table(nt.merge_issued(t.gestiones, changes), out_dir, "gestiones")
-    return notices
+def run_notices(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunClock | None = None,
+                actor: str = "Sistema", kinds: tuple[str, ...] = (nt.FINAL_WARNING, nt.TERMINATION)) -> DataFrame:
+    """Issue the day's notices and return the next register.
 
-
-def run_termination_notices(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunClock | None = None,
-                            actor: str = "Sistema", bodies: str | None = None) -> DataFrame:
-    """Issue terminations for warned cases past their period; folios lacking a date go to rejects."""
+    Both lists come from the stored tables, so a warning issued today leads to
+    no termination today.  Writes the register, the notice bodies, the contacts
+    and the cases, each with everything it held before, and the accounts that
+    lack a date.  To go on from an earlier run, name its folder first in ``tables_dir``.
+    """
     clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
     t = Tables(spark, tables_dir)
-    folios = wl.warned_due(t.gestiones, clock.business_date, POLICY).select("folio")
-    ok, rejects = nt.termination_notices(folios, t.expedientes, t.saldos_vencidos, t.gestiones, clock.business_date)
-    write_table(rejects, out_dir, "rescisiones_rechazadas")
-    write_table(ok, out_dir, "avisos_rescision")
-    notices = spark.read.parquet(table_path(out_dir, "avisos_rescision"))
-    changes = nt.issue_terminations(notices, t.gestiones, actor, clock.now, clock.business_date, POLICY)
-    audit = nt.notice_audit(notices, "rescision", F.lit("Carta de rescisión definitiva generada y enviada"), actor,
-                            clock.now)
-    register = nt.archive_register(notices, "rescision", "Rescision", actor, clock.now)
-    write_table(register.drop("cuerpo"), out_dir, "cartas")
-    _store_bodies(spark, out_dir, register, bodies)
-    write_table(with_new_contacts(t.contactos, audit), out_dir, "contactos")
-    write_table(nt.merge_issued(t.gestiones, changes), out_dir, "gestiones")
-    return notices
+    cases, contacts, register = t.gestiones, t.contactos, t.cartas
+    bodies = t.stored_bodies()
+    if nt.FINAL_WARNING in kinds:
+        folios = wl.warning_folios(t.saldos_vencidos, t.gestiones, POLICY).select("folio")
+        notices = nt.warning_notices(folios, t.expedientes, t.saldos_vencidos, clock.business_date, POLICY)
+        write_table(notices, out_dir, "avisos_precancelacion")
+        notices = spark.read.parquet(table_path(out_dir, "avisos_precancelacion"))
+        text = F.concat(F.lit("Carta pre-cancelación generada. Fecha límite: "), long_date("fecha_limite"))
+        cases = nt.merge_issued(cases, nt.issue_warnings(notices, t.gestiones, actor, clock.now, clock.business_date))
+        contacts = with_new_contacts(contacts, nt.notice_audit(notices, "pre-cancelacion", text, actor, clock.now))
+        issued = nt.archive_register(notices, nt.FINAL_WARNING, "Pre-carta", actor, clock.now)
+        register, bodies = with_new_notices(register, issued), nt.archive_bodies(bodies, issued)
+    if nt.TERMINATION in kinds:
+        folios = wl.warned_due(t.gestiones, clock.business_date, POLICY).select("folio")
+        ready, rejects = nt.termination_notices(folios, t.expedientes, t.saldos_vencidos, t.gestiones, clock.business_date)
+        write_table(rejects, out_dir, "rescisiones_rechazadas")
+        write_table(ready, out_dir, "avisos_rescision")
+        notices = spark.read.parquet(table_path(out_dir, "avisos_rescision"))
+        text = F.lit("Carta de rescisión definitiva generada y enviada")
+        changes = nt.issue_terminations(notices, t.gestiones, actor, clock.now, clock.business_date, POLICY)
+        cases = nt.merge_issued(cases, changes)
+        contacts = with_new_contacts(contacts, nt.notice_audit(notices, "rescision", text, actor, clock.now))
+        issued = nt.archive_register(notices, nt.TERMINATION, "Rescision", actor, clock.now)
+        register, bodies = with_new_notices(register, issued), nt.archive_bodies(bodies, issued)
+    write_table(bodies, out_dir, "cartas_archivo")
+    write_table(register, out_dir, "cartas")
+    write_table(contacts, out_dir, "contactos")
+    write_table(cases, out_dir, "gestiones")
+    return _read_back(spark, out_dir, "cartas")

@@ -1,7 +1,7 @@
 """Explicit schemas of the stored tables and of the inputs the jobs accept."""
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, IntegerType, LongType, MapType, StringType,
+    BinaryType, BooleanType, DateType, DecimalType, IntegerType, LongType, MapType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -87,7 +87,12 @@ CARTAS = _struct(*_cols(
     "id! folio! tipo! generada_por generada_en! archivo_path", {"generada_en": TS},
 ))
 
+CARTAS = _struct(*_cols("id! folio! tipo! generada_por generada_en! archivo_path", {"generada_en": TS}))
+LIBROS_CRM = StructType([StructField("file", S, False), StructField("file_seq", L, False), StructField("content", BinaryType(), False)])
+
 TABLES = {
+    "cartas": CARTAS,
+    "libros_crm": LIBROS_CRM,
     "expedientes": EXPEDIENTES,
     "saldos_vencidos": SALDOS_VENCIDOS,
     "pagos": PAGOS,

@@ -27,6 +27,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory()
+
+
 class Tables:
     """Lazy access to stored tables: ``Tables(spark, folder).pagos``.
 
@@ -50,6 +55,19 @@ class Tables:
                 return folder
         return self._folders[-1]
 
+    def stream_files(self, name: str) -> tuple[str, str]:
+        """Folder and file name pattern under which a stream finds every file of a table.
+
+        A table may be one file or, as Spark writes it, a folder of part files.
+        A missing table is an error, since a stream over it would end without rows.
+        """
+        path = table_path(self._home(name), name)
+        if not path_exists(self.spark, path):
+            raise FileNotFoundError(f"no table {name!r} in {self.folder!r}")
+        if is_folder(self.spark, path):
+            return path, "*.parquet"
+        return path.rsplit("/", 1)[0], path.rsplit("/", 1)[1]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in schemas.TABLES:
             raise AttributeError(name)
@@ -57,6 +75,11 @@ class Tables:
             self._frames[name] = read_table(self.spark, self._home(name), name)
         return self._frames[name]
 
+    def stored_bodies(self) -> DataFrame | None:
+        """Notice bodies kept by earlier runs, if there are any."""
+        path = table_path(self._home("cartas_archivo"), "cartas_archivo")
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A view of the same folder with some tables swapped for new versions."""
         merged = dict(self._frames)

@@ -1,7 +1,7 @@
 """Read a folder of report workbooks (.xlsx) into raw report rows.
 
 Each workbook is one binary file; executors decode them in parallel with
-``mapInPandas`` (a workbook cannot be split, so parallelism comes from the
+``mapInArrow`` (a workbook cannot be split, so parallelism comes from the
 number of files).  Only the first sheet is read, its first row is the
 header, blank cells are null and date-formatted cells become ISO dates.
 The result has the raw report schema ``(file, file_seq, row_no, cells)``.
@@ -14,13 +14,13 @@ import io
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
+from decimal import Decimal
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moraflow import schemas
-
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -72,8 +72,9 @@ def _column(ref: str) -> str:
 
 
 def _number_text(raw: str) -> str:
-    value = float(raw)
-    return str(int(value)) if value.is_integer() and abs(value) < 1e15 else raw
+    """The shortest plain decimal for a stored number."""
+    text = format(Decimal(repr(float(raw))), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
 
 
 def _cell_text(c, strings: list[str], date_styles: set[int]) -> str | None:
@@ -112,22 +113,64 @@ def workbook_rows(content: bytes) -> list[tuple[int, dict]]:
     return rows
 
 
+def _decoded(content: bytes) -> tuple[list[tuple[int, dict]], str | None]:
+    """Data rows with a filled cell, or what is wrong with the file."""
+    try:
+        rows = [(number, cells) for number, cells in workbook_rows(content) if any(v not in (None, "") for v in cells.values())]
+    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, IndexError, AttributeError, EOFError, zlib.error) as err:
+        return [], f"unreadable: {type(err).__name__}"
+    return rows, None if rows else "no data rows"
+
+
 def _decode(batches):
-    for pdf in batches:
-        out = []
-        for path, seq, content in zip(pdf["path"], pdf["file_seq"], pdf["content"]):
-            for row_no, cells in workbook_rows(bytes(content)):
-                out.append((path, int(seq), row_no, cells))
-        yield pd.DataFrame(out, columns=["file", "file_seq", "row_no", "cells"])
+    for batch in batches:
+        for at in range(len(batch)):
+            file = batch.slice(at, 1).to_pylist()[0]
+            rows, _ = _decoded(file["content"])
+            for start in range(0, len(rows), 5000):
+                part = rows[start : start + 5000]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([file["file"]] * len(part)), pa.array([file["file_seq"]] * len(part), pa.int64()),
+                     pa.array([n for n, _ in part], pa.int64()),
+                     pa.array([list(cells.items()) for _, cells in part], pa.map_(pa.string(), pa.string()))],
+                    ["file", "file_seq", "row_no", "cells"])
+
+
+def _dealt(files: DataFrame) -> DataFrame:
+    """Files spread over a fixed number of tasks; sizes say little, as workbooks are compressed."""
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file")
+
+
+def decode_workbooks(files: DataFrame) -> DataFrame:
+    """Raw report rows of workbooks given as ``file``, ``file_seq`` and ``content``.
+
+    Files are dealt out first, since one task would otherwise decode all that a
+    read put together.  A file that is no workbook, or has no data rows, gives no rows.
+    """
+    dealt = _dealt(files.select("file", F.col("file_seq").cast("long").alias("file_seq"), "content"))
+    return dealt.mapInArrow(_decode, "file string, file_seq long, row_no long, cells map<string,string>")
+
+
+def workbook_faults(files: DataFrame) -> DataFrame:
+    """The files that give no rows, and why: ``file``, ``motivo``."""
+
+    def judge(batches):
+        for batch in batches:
+            for at in range(len(batch)):
+                file = batch.slice(at, 1).to_pylist()[0]
+                _, fault = _decoded(file["content"])
+                if fault:
+                    yield pa.RecordBatch.from_pydict({"file": [file["file"]], "motivo": [fault]})
+
+    return _dealt(files.select("file", "content")).mapInArrow(judge, "file string, motivo string")
 
 
 def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Raw report rows of every workbook under ``folder``; ``file_seq`` follows the path order.
 
-    The file list is one row per workbook, so numbering it in one ordered
-    window is cheap; the decoding itself runs one task per group of files.
+    Only the paths pass through the one ordered window, never the contents.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    numbered = files.withColumn("file_seq", F.row_number().over(Window.orderBy("path")).cast("int"))
-    return numbered.mapInPandas(_decode, schema=schemas.REPORTES_CRUDOS)
+             .option("recursiveFileLookup", "true").load(folder))
+    order = files.select("path", F.row_number().over(Window.orderBy("path")).alias("file_seq"))
+    return decode_workbooks(files.select("path", "content").join(order, "path").withColumnRenamed("path", "file"))

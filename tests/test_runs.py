@@ -5,8 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from moraflow import schemas
-from moraflow.operators import worklist as wl
 from moraflow.operators.actions import screen_import
+from moraflow.operators.notices import FINAL_WARNING, TERMINATION
 from moraflow.plans import runs
 from moraflow.policy import RunClock
 from moraflow.sources.tables import Tables, table_path
@@ -48,17 +48,38 @@ def test_nightly_run_replaces_supplied_mirrors(spark, scratch_dir):
     assert log.filter("vigente").groupBy("tipo").count().filter("count > 1").count() == 0
 
 
-def test_warning_rerun_issues_nothing_new(spark, scratch_dir):
-    clock = RunClock.from_spark(spark)
-    first_dir, second_dir = os.path.join(scratch_dir, "1"), os.path.join(scratch_dir, "2")
-    issued = runs.run_warning_notices(spark, data_dir("sf0.01"), first_dir, clock)
-    assert issued.count() > 0
-    overrides = reread(spark, first_dir, "gestiones", "contactos")
-    again = Tables(spark, data_dir("sf0.01"), overrides)
-    # Second day-run over the issued state: no candidate remains.
-    assert wl.warning_folios(again.saldos_vencidos, again.gestiones).count() == 0
-    runs.run_warning_notices(spark, data_dir("sf0.01"), second_dir, clock)
-    assert spark.read.parquet(table_path(first_dir, "cartas")).count() == issued.count()
+def test_notices_keep_what_earlier_runs_wrote(spark, scratch_dir):
+    clock, stored = RunClock.from_spark(spark), data_dir("sf0.01")
+    folders = [os.path.join(scratch_dir, name) for name in ("1", "2", "3", "4")]
+    before = Tables(spark, stored).cartas.count()
+    after_warnings = runs.run_notices(spark, stored, folders[0], clock, kinds=(FINAL_WARNING,)).count()
+    both = runs.run_notices(spark, f"{folders[0]},{stored}", folders[1], clock, kinds=(TERMINATION,))
+    warned = spark.read.parquet(table_path(folders[0], "avisos_precancelacion")).count()
+    ended = spark.read.parquet(table_path(folders[1], "avisos_rescision")).count()
+    assert warned and ended
+    assert (after_warnings, both.count()) == (before + warned, before + warned + ended)
+    assert spark.read.parquet(table_path(folders[1], "cartas_archivo")).count() >= max(warned, ended)
+    # One run over the stored tables issues the same notices, and another over its output none.
+    at_once = runs.run_notices(spark, stored, folders[2], clock)
+    assert as_set(at_once) == as_set(both)
+    again = runs.run_notices(spark, f"{folders[2]},{stored}", folders[3], clock)
+    assert as_set(again) == as_set(at_once)
+    for name in ("gestiones", "contactos"):
+        one, two, same = (reread(spark, folder, name)[name] for folder in (folders[2], folders[1], folders[3]))
+        assert as_set(one) == as_set(two) == as_set(same), name
+
+
+def test_action_log_can_be_applied_again(spark, scratch_dir):
+    stored, first, second = data_dir("sf0.001"), os.path.join(scratch_dir, "1"), os.path.join(scratch_dir, "2")
+    runs.run_action_log(spark, stored, first)
+    runs.run_action_log(spark, f"{first},{stored}", second)
+    for name in ("compromisos", "gestiones"):
+        assert as_set(reread(spark, first, name)[name]) == as_set(reread(spark, second, name)[name]), name
+    taken, refused = (spark.read.parquet(table_path(first, f"acciones_{name}")) for name in ("aceptadas", "rechazadas"))
+    actions = Tables(spark, stored).acciones
+    assert taken.columns == refused.columns == actions.columns
+    assert taken.count() + refused.count() == actions.select("action_id").distinct().count()
+    assert taken.join(refused, "action_id").count() == 0
 
 
 def test_import_needs_an_active_admin(spark):
