@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moraflow.functions.dates import lit_instant, local_date
@@ -150,6 +150,23 @@ def register_promises(accepted: DataFrame) -> DataFrame:
         F.lit(None).cast("decimal(18,2)").alias("monto_verificado"))
 
 
+def _first_marks_by_date(promises: DataFrame, marks: DataFrame, mark: Column) -> DataFrame:
+    """For every pending promise, the first mark of its folio and due date once it existed.
+
+    Promises and marks of a folio and date are read from the latest back, so
+    the mark last seen before a promise is the first one after it; they are
+    never paired with each other.
+    """
+    pending = promises.filter((F.col("_st0") == F.lit("pendiente")) & F.col("_ce").isNotNull()).select(
+        F.col("_folio").alias("folio"), F.col("_fc").alias("fecha"), F.col("_ce").alias("_at"), "_id")
+    seen = marks.select("folio", "fecha", F.col("ts").alias("_at"), mark.alias("_mark"))
+    latest_first = Window.partitionBy("folio", "fecha").orderBy(
+        F.desc("_at"), F.col("_id").asc_nulls_first(), F.desc("_mark")).rowsBetween(Window.unboundedPreceding, 0)
+    both = pending.unionByName(seen, allowMissingColumns=True)
+    found = both.withColumn("_first_date", F.last("_mark", ignorenulls=True).over(latest_first))
+    return found.filter(F.col("_id").isNotNull() & F.col("_first_date").isNotNull()).select("_id", "_first_date")
+
+
 def resolve_promises(com: DataFrame, accepted: DataFrame) -> DataFrame:
     """Every promise after the kept/broken marks, one row per id.
 
@@ -169,12 +186,9 @@ def resolve_promises(com: DataFrame, accepted: DataFrame) -> DataFrame:
                         F.col("estatus").alias("_st0"))
     by_id = marks.filter(F.col("promise_id").isNotNull()).join(
         p, (F.col("promise_id") == F.col("_id")) & (F.col("_ce") <= F.col("ts")))
-    by_date = marks.filter(F.col("promise_id").isNull() & F.col("fecha").isNotNull()).join(
-        p, (F.col("folio") == F.col("_folio")) & (F.col("fecha") == F.col("_fc")) & (F.col("_ce") <= F.col("ts"))
-        & (F.col("_st0") == F.lit("pendiente")))
     mark = F.struct(F.col("_o").alias("o"), F.col("estatus").alias("e"), F.col("ts").alias("t"))
     ids = by_id.groupBy("_id").agg(F.max(mark).alias("_last_id"), F.min("_o").alias("_first_id"))
-    dates = by_date.groupBy("_id").agg(F.min(mark).alias("_first_date"))
+    dates = _first_marks_by_date(p, marks.filter(F.col("promise_id").isNull() & F.col("fecha").isNotNull()), mark)
     per = ids.join(dates, "_id", "full")
     date_applies = F.col("_first_date").isNotNull() & (
         F.col("_first_id").isNull() | (F.col("_first_date.o") < F.col("_first_id")))

@@ -96,19 +96,17 @@ def risk_distribution(portfolio: DataFrame) -> DataFrame:
 
 def expected_instalments(exp: DataFrame) -> DataFrame:
     """Contracts in collection ('Cobranza' exactly) and the sum of their monthly amounts."""
-    cob = F.col("status") == F.lit("Cobranza")
-    return exp.agg(
-        F.count_if(cob).cast("bigint").alias("expedientes_cobranza"),
-        F.coalesce(F.sum(F.when(cob, F.col("mensualidad"))), F.lit(0)).cast("decimal(28,2)").alias("total_esperado"),
+    return exp.filter(F.col("status") == F.lit("Cobranza")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("expedientes_cobranza"),
+        F.coalesce(F.sum("mensualidad"), F.lit(0)).cast("decimal(28,2)").alias("total_esperado"),
     )
 
 
 def promise_kpis(com: DataFrame, business_date) -> DataFrame:
-    pend = F.col("estatus") == F.lit("pendiente")
-    return com.agg(
-        F.count_if(pend).cast("bigint").alias("pendientes"),
-        F.count_if(pend & (F.col("fecha_compromiso") < F.lit(business_date))).cast("bigint").alias("vencidos"),
-        F.coalesce(F.sum(F.when(pend, F.col("monto"))), F.lit(0)).cast("decimal(28,2)").alias("monto_pendiente"),
+    return com.filter(F.col("estatus") == F.lit("pendiente")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("pendientes"),
+        F.count_if(F.col("fecha_compromiso") < F.lit(business_date)).cast("bigint").alias("vencidos"),
+        F.coalesce(F.sum("monto"), F.lit(0)).cast("decimal(28,2)").alias("monto_pendiente"),
     )
 
 

@@ -165,13 +165,12 @@ def _with_clients(rules: DataFrame, exp: DataFrame, sv: DataFrame) -> DataFrame:
         "monto", F.when(F.col("_monto_sv"), F.col("_mv")).otherwise(F.col("monto")))
 
 
-def queue_rules(tables, clock, policy: Policy = Policy(), rules=(1, 2, 3, 4, 5, 6),
-                ledger: PaymentLedger | None = None) -> DataFrame:
-    """Rows of the selected rules, with client names; ``tables`` exposes the stored tables."""
+def _rule_rows(tables, clock, policy: Policy, rules, ledger: PaymentLedger | None, evidence: bool) -> DataFrame:
+    """Rows of the selected rules; without ``evidence`` payments are not read."""
     t = clock.business_date
     builders = {
         1: lambda: rule_terminations(tables.gestiones, t, policy),
-        2: lambda: rule_promises_due(tables.compromisos, tables.pagos, t, ledger),
+        2: lambda: _promises_due_rows(tables.compromisos, tables.pagos if evidence else None, t, evidence, ledger),
         3: lambda: rule_reminders(tables.compromisos, t, policy),
         4: lambda: rule_actions(tables.gestiones, t, policy),
         5: lambda: rule_warnings(tables.saldos_vencidos, tables.gestiones, policy),
@@ -182,7 +181,20 @@ def queue_rules(tables, clock, policy: Policy = Policy(), rules=(1, 2, 3, 4, 5,
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return _with_clients(union, tables.expedientes, tables.saldos_vencidos).select(*QUEUE_COLUMNS)
+    return union
+
+
+def queue_rules(tables, clock, policy: Policy = Policy(), rules=(1, 2, 3, 4, 5, 6),
+                ledger: PaymentLedger | None = None) -> DataFrame:
+    """Rows of the selected rules, with client names; ``tables`` exposes the stored tables."""
+    rows = _rule_rows(tables, clock, policy, rules, ledger, evidence=True)
+    return _with_clients(rows, tables.expedientes, tables.saldos_vencidos).select(*QUEUE_COLUMNS)
+
+
+def queue_items(tables, clock, policy: Policy = Policy()) -> DataFrame:
+    """Rule, account and agent of every queue item, for counts: reads neither payments nor client names."""
+    rows = _rule_rows(tables, clock, policy, (1, 2, 3, 4, 5, 6), None, evidence=False)
+    return rows.select("tipo_item", "prioridad", "folio", "agente")
 
 
 def work_queue(tables, clock, policy: Policy = Policy(), ledger: PaymentLedger | None = None) -> DataFrame:

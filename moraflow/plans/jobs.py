@@ -162,7 +162,8 @@ def agent_queue(spark, tables_dir, agent: str | None = None) -> DataFrame:
 
 def queue_counts(spark, tables_dir) -> DataFrame:
     """Items per queue rule, for the section headers of the daily page."""
-    return wl.queue_counts(work_queue(spark, tables_dir))
+    t, clock = _ctx(spark, tables_dir)
+    return wl.queue_counts(wl.queue_items(t, clock, POLICY))
 
 
 def due_today(spark, tables_dir) -> DataFrame:
@@ -287,12 +288,14 @@ def daily_work_queue(spark, tables_dir) -> DataFrame:
     """Verify promises first (with their audit notes), then rank the queue over the result.
 
     Verification and the queue's payment evidence share one payment ledger,
-    so the payments table is scanned and shuffled once.
+    so the payments table is scanned and shuffled once.  The verified promises are
+    stored once, as three rules read them.
     """
     t, clock = _ctx(spark, tables_dir)
     ledger = PaymentLedger(t.pagos, t.compromisos)
     next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY, ledger)
-    after = t.replace(compromisos=next_com, contactos=t.contactos.unionByName(audit))
+    checkpoint_dir(spark)
+    after = t.replace(compromisos=next_com.checkpoint(), contactos=t.contactos.unionByName(audit))
     return wl.ranked_queue(wl.work_queue(after, clock, POLICY, ledger))
 
 
@@ -346,7 +349,7 @@ def agent_daily_board(spark, tables_dir) -> DataFrame:
     """Per active collector: queue items, shared unassigned items, accounts worked, goal percent."""
     t, clock = _ctx(spark, tables_dir)
     worked = pr.accounts_worked_today(t.contactos, clock.business_date, POLICY.business_zone)
-    return pr.agent_daily_board(t.perfiles, wl.work_queue(t, clock, POLICY), worked, POLICY.daily_goal)
+    return pr.agent_daily_board(t.perfiles, wl.queue_items(t, clock, POLICY), worked, POLICY.daily_goal)
 
 
 # Report ingest -------------------------------------------------------------
@@ -462,7 +465,7 @@ def merge_case_changes(spark, tables_dir) -> DataFrame:
 def apply_action_log(spark, tables_dir) -> DataFrame:
     """The case table after the whole action log (promises and audit notes in the run)."""
     t, _ = _ctx(spark, tables_dir)
-    return ac.apply_action_log(t.gestiones, t.compromisos, t.acciones, t.perfiles, POLICY)["gestiones"]
+    return ac.merge_case_changes(t.gestiones, _accepted(t), POLICY)
 
 
 def log_contacts(spark, tables_dir) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from moraflow.plans import jobs
+from moraflow.sources.tables import Tables
 from tests.conftest import data_dir
 
 # Jobs that run streams or write files are checked by their own tests.
@@ -49,3 +50,16 @@ def test_large_inputs_read_once(spark, name):
     text = plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
     for table in READ_ONCE:
         assert len(re.findall(rf"{table}\.parquet", text)) <= 1, f"{name} reads {table} more than once"
+
+
+@pytest.mark.parametrize("name", ["queue_counts", "agent_daily_board"])
+def test_counts_read_no_payments(spark, monkeypatch, name):
+    read = []
+    table = Tables.__getattr__
+    monkeypatch.setattr(Tables, "__getattr__", lambda self, asked: read.append(asked) or table(self, asked))
+    getattr(jobs, name)(spark, data_dir("sf0.001"))
+    assert "compromisos" in read and not {"pagos", "expedientes"} & set(read)
+
+
+def test_case_table_of_the_log_needs_no_sort_by_range(spark):
+    assert "rangepartitioning" not in plan_text(jobs.apply_action_log(spark, data_dir("sf0.001")))
