@@ -7,12 +7,14 @@ import argparse
 from moraflow.operators.notices import FINAL_WARNING, TERMINATION
 from moraflow.plans import runs
 from moraflow.policy import CONF_RUN_INSTANT
-from moraflow.session import build_session
+from moraflow.session import build_session, shuffle_partitions_for
+from moraflow.sources.tables import Tables
 
 RUNS = {
     "nightly": lambda spark, a: runs.run_nightly(spark, a.tables_dir, a.out_dir, importer=a.importer),
     "morning-queue": lambda spark, a: runs.run_morning_queue(spark, a.tables_dir, a.out_dir),
     "action-log": lambda spark, a: runs.run_action_log(spark, a.tables_dir, a.out_dir),
+    "live": lambda spark, a: runs.run_live(spark, a.tables_dir, a.out_dir),
     "notices": lambda spark, a: runs.run_notices(spark, a.tables_dir, a.out_dir),
     "warnings": lambda spark, a: runs.run_notices(spark, a.tables_dir, a.out_dir, kinds=(FINAL_WARNING,)),
     "terminations": lambda spark, a: runs.run_notices(spark, a.tables_dir, a.out_dir, kinds=(TERMINATION,)),
@@ -31,6 +33,8 @@ def main(argv=None) -> None:
     spark = build_session(args.master)
     if args.now:
         spark.conf.set(CONF_RUN_INSTANT, args.now)
+    size = Tables(spark, args.tables_dir).bytes_of("pagos")
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(size)))
     RUNS[args.run](spark, args)
 
 

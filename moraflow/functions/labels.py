@@ -34,11 +34,6 @@ def plain_amount(x) -> Column:
     return F.format_number(_col(x), 2)
 
 
-def report_amount(x) -> Column:
-    """'$1,234.50', with '—' for null."""
-    return F.coalesce(F.concat(F.lit("$"), plain_amount(x)), F.lit("—"))
-
-
 def notice_amount(x, spaced: bool = False) -> Column:
     """'$1,234.50 MXN' in running text of a notice; '$ 1,234.50 MXN' in a field of its own."""
     sign = "$ " if spaced else "$"

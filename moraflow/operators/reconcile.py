@@ -105,14 +105,6 @@ def verify_promises(com: DataFrame, pag: DataFrame, clock, policy: Policy = Poli
     return next_com, audit
 
 
-def flag_verified(com: DataFrame, pag: DataFrame, clock, policy: Policy = Policy()) -> DataFrame:
-    """Next compromisos with a ``_verificado_ahora`` flag, for counting."""
-    next_com, _ = verify_promises(com, pag, clock, policy)
-    before = com.select("id", F.col("verificado").alias("_antes"))
-    return next_com.join(before, "id", "left").withColumn(
-        "_verificado_ahora", F.col("verificado") & ~F.coalesce(F.col("_antes"), F.lit(False))).drop("_antes")
-
-
 def _overdue_folios(sv: DataFrame) -> DataFrame:
     return sv.select("folio").distinct().withColumn("_en_reporte", F.lit(True))
 

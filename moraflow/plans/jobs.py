@@ -24,7 +24,7 @@ from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
 from moraflow.operators.payments import PaymentLedger
-from moraflow.plans.runs import with_new_notices
+from moraflow.plans.runs import run_live, with_new_notices
 from moraflow.policy import Policy, RunClock
 from moraflow.session import checkpoint_dir
 from moraflow.sources.tables import Tables
@@ -643,6 +643,12 @@ def stream_case_state(spark, tables_dir) -> DataFrame:
     return _drain_actions(spark, tables_dir, "casos").current_cases()
 
 
+def run_live_service(spark, tables_dir) -> DataFrame:
+    """Every account after streaming the action log: its case, pending promises and new contacts."""
+    state, _ = _stream_dirs(spark, "servicio")
+    return run_live(spark, tables_dir, state)
+
+
 def stream_portfolio(spark, tables_dir) -> DataFrame:
     """The overdue portfolio over the streamed case state."""
     t, _ = _ctx(spark, tables_dir)

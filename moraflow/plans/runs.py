@@ -21,6 +21,7 @@ from moraflow.operators import worklist as wl
 from moraflow.operators.payments import PaymentLedger
 from moraflow.policy import Policy, RunClock
 from moraflow.sources.tables import Tables, table_path
+from moraflow.streaming.case_stream import run_case_stream
 
 POLICY = Policy()
 
@@ -164,3 +165,22 @@ def run_notices(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunCl
     write_table(contacts, out_dir, "contactos")
     write_table(cases, out_dir, "gestiones")
     return _read_back(spark, out_dir, "cartas")
+
+
+def run_live(spark: SparkSession, tables_dir: str, state_dir: str, clock: RunClock | None = None,
+             files_per_batch: int | None = None) -> DataFrame:
+    """Take in the actions that arrived since the last run, and write current cases, promises and contacts.
+
+    ``state_dir`` holds the stream's progress and state.  A run that stopped
+    anywhere goes on from there when started again with the same folder; no
+    action is lost or applied twice.  Returns one row per account.
+    """
+    clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
+    folder, files = Tables(spark, tables_dir).stream_files("acciones")
+    root = state_dir.rstrip("/")
+    state = run_case_stream(spark, tables_dir, folder, f"{root}/estado", f"{root}/avance", clock, POLICY,
+                            files_per_batch=files_per_batch, file_glob=files)
+    write_table(state.current_cases(), f"{root}/actual", "gestiones")
+    write_table(state.current_promises(), f"{root}/actual", "compromisos")
+    write_table(state.new_contacts(), f"{root}/actual", "contactos_nuevos")
+    return state.accounts()

@@ -75,6 +75,14 @@ class Tables:
             self._frames[name] = read_table(self.spark, self._home(name), name)
         return self._frames[name]
 
+    def bytes_of(self, name: str) -> int:
+        """Stored size of a table, nought if there is none."""
+        path = table_path(self._home(name), name)
+        if not path_exists(self.spark, path):
+            return 0
+        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).getContentSummary(jpath).getLength()
+
     def stored_bodies(self) -> DataFrame | None:
         """Notice bodies kept by earlier runs, if there are any."""
         path = table_path(self._home("cartas_archivo"), "cartas_archivo")

@@ -120,6 +120,25 @@ class CaseStateStream:
         empty = self.t.contactos.select(*rc.CONTACTOS_COLUMNS).limit(0)
         return self.t.contactos.select(*rc.CONTACTOS_COLUMNS).unionByName(self.audit.current(empty, upto))
 
+    def new_contacts(self) -> DataFrame:
+        """Contact events logged by the streamed actions."""
+        return ac.log_contacts(ac.accepted_actions(self.stored_actions().drop("batch", "bucket"), self.t.perfiles))
+
+    def accounts(self) -> DataFrame:
+        """Every account's case, pending promises and new contacts as of the last batch."""
+        pending = F.col("estatus") == F.lit("pendiente")
+        promises = self.current_promises().groupBy("folio").agg(
+            F.count_if(pending).alias("promesas_pendientes"), F.sum(F.when(pending, F.col("monto"))).alias("monto_pendiente"),
+            F.min(F.when(pending, F.col("fecha_compromiso"))).alias("prox_compromiso"))
+        contacts = self.new_contacts().groupBy("folio").agg(F.count(F.lit(1)).alias("contactos_nuevos"))
+        cases = self.current_cases().select("folio", "estatus", "cobrador", "prox_accion", "prox_fecha", "updated_at")
+        both = cases.join(promises, "folio", "full").join(contacts, "folio", "left")
+        nought = F.lit(0)
+        return both.select(
+            *cases.columns, F.coalesce("promesas_pendientes", nought).alias("promesas_pendientes"),
+            F.coalesce("monto_pendiente", nought).cast("decimal(28,2)").alias("monto_pendiente"), "prox_compromiso",
+            F.coalesce("contactos_nuevos", nought).alias("contactos_nuevos"))
+
     def current_queue(self, base_queue: DataFrame) -> DataFrame:
         return self.queue.current(base_queue)
 

@@ -53,12 +53,3 @@ class VersionedTable:
         fresh = rows.join(latest, [self.key, "batch"], "left_semi").drop("batch")
         untouched = base.join(latest, self.key, "left_anti")
         return untouched.unionByName(fresh).select(*base.columns)
-
-    def compact(self, base: DataFrame, target: str) -> str:
-        """Write the current table to ``target`` as a new base; later batches start from it.
-
-        Long-running streams call this now and then so that reading the
-        current state does not have to merge an ever longer list of deltas.
-        """
-        self.current(base).write.mode("overwrite").parquet(target)
-        return target

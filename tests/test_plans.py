@@ -10,7 +10,7 @@ from moraflow.sources.tables import Tables
 from tests.conftest import data_dir
 
 # Jobs that run streams or write files are checked by their own tests.
-SKIP = {"stream_case_state", "stream_portfolio", "stream_upcoming", "stream_work_queue", "stream_daily_goal"}
+SKIP = {"stream_case_state", "stream_portfolio", "stream_upcoming", "stream_work_queue", "stream_daily_goal", "run_live_service"}
 
 
 def _is_job(name, fn) -> bool:
