@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 #: Entries a task holds before it passes them on.
-HELD_ENTRIES = 2_000_000
+HELD_ENTRIES = 500_000
 _ENTRIES = "part int, keys binary, docs binary, places binary, head_docs binary, head_places binary"
 _LINKS = "doc_id long, place int, head_doc long, head_place int"
 

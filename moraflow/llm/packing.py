@@ -16,7 +16,7 @@ from moraflow.llm import textarrays
 from moraflow.session import checkpoint_dir
 
 #: Words whose tokens a worker remembers; bounds the worker's memory.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 700_000
 #: Pieces packed together by one task, on average.
 GROUP_PIECES = 40_000
 #: Stands between words that are tokenized in one call; words that hold it are tokenized alone.
