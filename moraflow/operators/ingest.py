@@ -156,9 +156,14 @@ def clean_report_cells(raw: DataFrame) -> DataFrame:
                                                          for name, fn in CLEANERS.items()])
 
 
+def _sent(files: DataFrame, most: int = 500_000) -> DataFrame:
+    """A table of one row per report file, sent to all tasks if it is small, so that raw rows stay where they are."""
+    return F.broadcast(files) if files.count() <= most else files
+
+
 def _typed_rows(raw: DataFrame, kinds: DataFrame) -> DataFrame:
     """Raw rows with their file's kind and the folio cleaned under the kind's folio header."""
-    tagged = raw.join(kinds.select("file", "tipo"), "file")
+    tagged = raw.join(_sent(kinds.select("file", "tipo")), "file")
     folio = F.lit(None).cast("string")
     for kind, header in FOLIO_HEADER.items():
         folio = F.when(F.col("tipo") == F.lit(kind), as_folio(cell(header))).otherwise(folio)
@@ -173,18 +178,23 @@ def kept_rows(raw: DataFrame, kinds: DataFrame) -> DataFrame:
     up in one task.  Adds ``repeticiones`` for deduplicated kinds.
     """
     rows = _typed_rows(raw, kinds)
-    dedupe = F.col("tipo").isin(*DEDUPED_KINDS)
-    by_folio = rows.filter(dedupe & F.col("_folio").isNotNull()).groupBy("file", "_folio").agg(
+    return _last_per_folio(rows).unionByName(_every_line(rows))
+
+
+def _last_per_folio(rows: DataFrame) -> DataFrame:
+    by_folio = rows.filter(F.col("tipo").isin(*DEDUPED_KINDS) & F.col("_folio").isNotNull()).groupBy("file", "_folio").agg(
         F.max_by(F.struct("file_seq", "row_no", "cells", "tipo"), F.col("row_no")).alias("_r"),
         F.count(F.lit(1)).alias("repeticiones"))
-    last = by_folio.select("file", F.col("_r.file_seq").alias("file_seq"), F.col("_r.row_no").alias("row_no"),
+    return by_folio.select("file", F.col("_r.file_seq").alias("file_seq"), F.col("_r.row_no").alias("row_no"),
                            F.col("_r.cells").alias("cells"), F.col("_r.tipo").alias("tipo"), "_folio",
                            "repeticiones")
+
+
+def _every_line(rows: DataFrame) -> DataFrame:
     every = rows.filter(((F.col("tipo") == F.lit("pagos")) & F.col("_folio").isNotNull())
                         | (F.col("tipo") == F.lit("inventario")))
-    every = every.select("file", "file_seq", "row_no", "cells", "tipo", "_folio",
-                         F.lit(None).cast("bigint").alias("repeticiones"))
-    return last.unionByName(every)
+    return every.select("file", "file_seq", "row_no", "cells", "tipo", "_folio",
+                        F.lit(None).cast("bigint").alias("repeticiones"))
 
 
 def dedupe_last(raw: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -219,6 +229,22 @@ def conform(kept: DataFrame, current: DataFrame, kind: str, now: dt.datetime, fu
     return out if full else out.select(*CONFORM_COLUMNS[kind])
 
 
+def newest_mirror(raw: DataFrame, kind: str, now: dt.datetime, policy: Policy = Policy(), full: bool = False) -> DataFrame:
+    """Typed mirror rows of one kind, read from its current file alone.
+
+    The current file is found first, by an aggregate over all files, so the
+    cells of other files are never shuffled or stored.
+    """
+    kinds = classify_reports(raw, policy).filter(F.col("tipo") == F.lit(kind))
+    usable = F.lit(True) if kind == "inventario" else as_folio(cell(FOLIO_HEADER[kind])).isNotNull()
+    filled = raw.filter(usable).groupBy("file").agg(F.max("file_seq").alias("file_seq")).join(kinds.select("file"), "file")
+    newest = filled.agg(F.max_by("file", "file_seq").alias("file")).first()["file"]
+    own = raw.filter(F.col("file") == F.lit(newest))
+    current = raw.sparkSession.createDataFrame([(newest, kind)], "file string, tipo string")
+    rows = _typed_rows(own, current)
+    return conform(_last_per_folio(rows) if kind in DEDUPED_KINDS else _every_line(rows), current, kind, now, full)
+
+
 def _date_headers(kind: str) -> list[str]:
     return [h for _, h, rule in MIRRORS[kind] if rule == "date"]
 

@@ -60,12 +60,15 @@ class PaymentLedger:
     def position(self, df: DataFrame, at: Column, prefix: str) -> DataFrame:
         """Add ``{prefix}_acum`` (received up to day ``at``) and ``{prefix}_sig`` (next receipt day after it).
 
-        ``df`` must already carry the columns of :meth:`attach_totals`.
+        ``df`` must have an ``id`` and already carry the columns of :meth:`attach_totals`.
         """
         x = f"_{prefix}_x"
-        staged = df.withColumn(x, at).withColumn("_mes", month_index(F.col(x)))
-        inside = (F.col(x) >= F.col("_primero")) & (F.col(x) < F.col("_ultimo"))
-        probe = staged.withColumn("_probe", inside)
+        staged = df.withColumn(x, at)
+        inside = F.coalesce((F.col(x) >= F.col("_primero")) & (F.col(x) < F.col("_ultimo")), F.lit(False))
+        # Rows that need no lookup get a month of their own that no ledger row has, so that those of a
+        # busy account are spread over many tasks instead of meeting in the month of the run.
+        spread = -1 - F.pmod(F.xxhash64("id"), F.lit(4096)).cast("int")
+        probe = staged.withColumn("_probe", inside).withColumn("_mes", F.when(inside, month_index(F.col(x))).otherwise(spread))
         cond = ((F.col("folio") == F.col("_lf")) & (F.col("_mes") == F.col("_lm")) & F.col("_probe")
                 & (F.col("_ld") <= F.col(x)) & (F.col(x) < F.col("_ls")))
         joined = probe.join(self.by_month, cond, "left")

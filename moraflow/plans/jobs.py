@@ -374,7 +374,7 @@ def dedupe_last(spark, tables_dir) -> DataFrame:
 
 def _conform(spark, tables_dir, kind: str) -> DataFrame:
     t, clock = _ctx(spark, tables_dir)
-    return ig.ReportBatch(t.reportes_crudos, POLICY).mirror(kind, clock.now)
+    return ig.newest_mirror(t.reportes_crudos, kind, clock.now, POLICY)
 
 
 def conform_contracts(spark, tables_dir) -> DataFrame:
