@@ -16,7 +16,7 @@ from moraflow.llm import textarrays
 from moraflow.session import checkpoint_dir
 
 #: Words whose tokens a worker remembers; bounds the worker's memory.
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 1_000_000
 #: Pieces packed together by one task, on average.
 GROUP_PIECES = 40_000
 #: Stands between words that are tokenized in one call; words that hold it are tokenized alone.
@@ -43,6 +43,7 @@ class WordTokens:
         self.folds = parts.get("normalizer") == FOLDING
         self.folded = Tokenizer.from_str(json.dumps(parts | {"normalizer": None})) if self.folds else self.tokenizer
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}  # words known before; those met again move over
         self.mark = self._ids([MARK])[0]
 
     def _ids(self, words: list[bytes]) -> np.ndarray:
@@ -54,9 +55,15 @@ class WordTokens:
         return np.array(found[0].ids, dtype="<u4")
 
     def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(words)
+        if len(self.known) + len(words) > KNOWN_WORDS // 2:
+            self.known, self.older = {}, self.known
+        new = []
+        for word in words:
+            if word not in self.known:
+                if word in self.older:
+                    self.known[word] = self.older[word]
+                else:
+                    new.append(word)
         plain = [w for w in new if MARK not in w and len(w) < textarrays.LONG_WORD]
         for start in range(0, len(plain), 2000):
             part = plain[start : start + 2000]
