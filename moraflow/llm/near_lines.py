@@ -11,13 +11,15 @@ from moraflow.llm import neighbours
 from moraflow.llm.textarrays import char_shingles
 
 
-def repeated_lines(docs: DataFrame, chars: int = 8, threshold: float = 0.8, recall: float = 0.98, most_hashes: int = 60) -> DataFrame:
+def repeated_lines(docs: DataFrame, chars: int = 5, threshold: float = 0.8, recall: float = 0.98, most_hashes: int = 120) -> DataFrame:
     """Lines that equal or resemble another line, with the first line of their component.
 
     Lines are linked if the Jaccard similarity of their sets of ``chars``-byte
-    shingles is ``threshold`` or more.  Eight bytes are long enough that unlike
-    lines share few, which keeps groups of candidates small in a large corpus.  Columns: ``doc_id``, ``line_no`` (from
-    0), ``first_doc``, ``first_line``.  Empty lines link with nothing.
+    shingles is ``threshold`` or more.  Short shingles let short lines resemble
+    each other in spite of a changed word; unlike lines share some of them too,
+    so ``most_hashes`` allows for long bands, which keep groups of candidates
+    small.  Columns: ``doc_id``, ``line_no`` (from 0), ``first_doc``,
+    ``first_line``.  Empty lines link with nothing.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     found = neighbours.groups(docs, partial(char_shingles, size=chars), True, threshold, recall, most_hashes)

@@ -29,6 +29,8 @@ from moraflow.llm.meeting import Entries, shared_keys
 
 #: Bytes of text that one comparison block holds, and the least that a text counts for.
 BLOCK_BYTES, TEXT_BYTES = 2 << 20, 2 << 10
+#: MinHash values worked out in one go; bounds a task's memory when texts are short and many.
+SIGNATURE_VALUES = 2_000_000
 #: Larger groups are compared by matrix products, smaller ones pair by pair.
 SMALL_GROUP = 12
 #: Rows of about 100 bytes that are few enough to send to all tasks, in place of a shuffle of all texts.
@@ -79,10 +81,14 @@ def _candidates(docs: DataFrame, shingler: Shingler, by_line: bool, bands: int,
     def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
         for _, _, texts in _pieces(batch, by_line):
             hashes, firsts = shingler(texts)
-            live = np.diff(firsts) > 0
-            keys = minhash.band_keys(minhash.signatures(hashes, firsts, bands * rows), bands, rows)[live]
             names, more = _names(texts)
-            yield keys.ravel(), np.repeat(names[live], bands), np.repeat(more[live], bands)
+            step = max(1, SIGNATURE_VALUES // (bands * rows))
+            for start in range(0, len(texts), step):
+                part = firsts[start : start + step + 1]
+                live = np.diff(part) > 0
+                found = minhash.signatures(hashes[part[0] : part[-1]], part - part[0], bands * rows)
+                keys = minhash.band_keys(found, bands, rows)[live]
+                yield keys.ravel(), np.repeat(names[start : start + step][live], bands), np.repeat(more[start : start + step][live], bands)
 
     links = shared_keys(docs, entries)
     near = connected(links.select(

@@ -102,6 +102,15 @@ def test_repeated_lines_keep_the_first(spark):
     assert cut.columns == ["doc_id", "text", "group", "root", "line_counts"]
 
 
+def test_short_lines_with_one_changed_letter_are_repeats(spark):
+    draw = random.Random(3)
+    lines = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=size)) for size in range(52, 77, 2)]
+    changed = [line[:25] + "#" + line[26:] for line in lines]
+    rows = [(1, "\n".join(lines), "", 1), (2, "\n".join(changed), "", 1)]
+    found = {r.doc_id: r.line_counts.removed for r in near_lines.drop_repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {1: 0, 2: len(lines)}
+
+
 @pytest.mark.parametrize("words", [3, 13])
 def test_repeated_passages_equal_a_plain_search(docs, words):
     texts = {i: (t or "").split() for i, t, *_ in _texts()}
