@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from moraflow.llm import languages, mixing, near_documents, near_lines, packing, queries
 from moraflow.session import checkpoint_dir
 
-#: Multiples of the text that each domain has; toxic text is not among them.
-KEPT_DOMAINS = {"good": 1.0, "poor": 1.0}
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and texts without letters."""
@@ -37,9 +34,9 @@ def keep_first_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out toxic text, and keep as much as there is of all other domains."""
+    """Leave out toxic text, and repeat good or poor text, whichever is too scarce for its wanted share."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    rates = mixing.mix(docs, queries.domains(labels), KEPT_DOMAINS, relative=True)
+    rates = mixing.mix(docs, queries.domains(labels), queries.DOMAIN_WEIGHTS, repeat=True)
     uses = rates.select("doc_id", mixing.uses(F.col("rate"), F.col("doc_id")).alias("uses")).where("uses > 0")
     return docs.join(uses, "doc_id").withColumn("use", F.explode(F.sequence(F.lit(1), F.col("uses")))).select(docs.columns)
 

@@ -107,14 +107,15 @@ def fit_rates(members: DataFrame, wanted: list[float], tolerance: float = 0.01,
     return rate
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], relative: bool = False) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], repeat: bool = False) -> DataFrame:
     """How often to use each document for a corpus with the given weights of its domains.
 
     ``labelled`` (``doc_id``, ``domain``) names the domain of some documents; a
     classifier learned from these gives every document a probability for each
     domain.  The rates then make the expected number of tokens of every domain
     proportional to ``weights``, with as many as there are of the scarcest domain.  A domain without a weight is not wanted.
-    With ``relative`` a weight is instead a multiple of the tokens that a domain has now.
+    With ``repeat`` there are instead as many as it takes to use every wanted
+    domain whole, so documents of scarce domains are used several times.
 
     Returns one row per document: ``doc_id``, ``tokens``, ``shares`` (domain to
     probability) and ``rate``.  A null or empty text has no tokens and keeps the
@@ -131,8 +132,9 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], relativ
     members = memberships(docs, model).checkpoint()
     totals = members.agg(*[F.sum(F.col("tokens") * F.col("shares")[d]) for d in range(len(model.domains))]).first()
     have = {domain: float(total or 0) for domain, total in zip(model.domains, totals, strict=True)}
-    tokens = min((have[domain] / weight for domain, weight in weights.items() if weight > 0 and have.get(domain)), default=0.0)
-    wanted = [weights.get(domain, 0.0) * (have[domain] if relative else tokens) for domain in model.domains]
+    allowed = [have[domain] / weight for domain, weight in weights.items() if weight > 0 and have.get(domain)]
+    tokens = (max if repeat else min)(allowed, default=0.0)
+    wanted = [weights.get(domain, 0.0) * tokens for domain in model.domains]
     rate = fit_rates(members, wanted)
     names = F.array(*map(F.lit, model.domains))
     return members.select("doc_id", "tokens", F.map_from_arrays(names, "shares").alias("shares"), rate.alias("rate"))

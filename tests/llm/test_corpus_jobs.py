@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from moraflow.llm import languages, minhash, mixing, near_documents, near_lines, packing, passages, vectors
 from moraflow.llm.components import connected
 
@@ -236,3 +237,16 @@ def test_mixing_meets_its_targets(spark):
     assert {r.rate for r in mixing.mix(docs, labels.limit(0), {"good": 1.0}).collect()} == {1.0}
 
 
+
+
+@pytest.mark.parametrize("good", [2, 18])
+def test_corpus_has_the_wanted_shares_and_every_clean_document(spark, tmp_path, good):
+    draw = random.Random(9)
+    kinds = {"good": ["calm", "clear", "known"], "poor": ["zz", "qq", "%"], "toxic": ["vile"]}
+    kind = {n: "toxic" if n % 21 == 20 else "good" if n % 21 < good else "poor" for n in range(1050)}
+    rows = [(n, " ".join(draw.choices(["the", "of", "and"], k=20) + draw.choices(kinds[k], k=10))) for n, k in kind.items()]
+    labels = [(n, int(k == "toxic"), int(k == "good")) for n, k in kind.items()]
+    spark.createDataFrame(labels, "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    used = [r.doc_id for r in corpus_pipeline.mix_domains(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()]
+    assert set(used) == {n for n, k in kind.items() if k != "toxic"}
+    assert sum(kind[n] == "good" for n in used) / len(used) == pytest.approx(0.75, abs=0.03)
