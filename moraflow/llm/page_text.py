@@ -5,13 +5,22 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head title style script noscript template svg math iframe object audio video canvas datalist select textarea".split())
+HIDDEN = frozenset("head title style script noscript template iframe object audio video canvas datalist".split())
+#: Elements with a syntax of their own, in which a tag may close itself.
+FOREIGN = frozenset(["svg", "math"])
+#: Parts of a drawing that are not drawn where they stand.
+UNDRAWN = frozenset("defs symbol desc metadata clippath mask pattern marker".split())
+#: Signs between the parts of a formula that stand above, below or beside each other.
+FORMULA_SIGNS = {
+    "mfrac": "/", "msup": "^", "msub": "_", "msubsup": "_^", "mover": "^", "munder": "_", "munderover": "_^", "mtr": " ", "mtable": ";",
+}
 BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul caption".split()
@@ -30,6 +39,7 @@ IMPLIED = {
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption", "colgroup"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th", "caption", "colgroup"}, {"table"}),
     "option": ({"option"}, {"select", "datalist"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
 ENDS_PARAGRAPH = BLOCK - {"html", "body", "td", "th", "tr", "tbody", "thead", "tfoot", "caption"}
@@ -86,9 +96,14 @@ class TreeBuilder(HTMLParser):
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < DEEPEST:
             self.open.append(element)
+        if tag == "textarea":
+            self.set_cdata_mode(tag)  # tags in it are text
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        within = next((e.tag for e in reversed(self.open[:-1]) if e.tag in FOREIGN or e.tag == "foreignobject"), "")
+        if self.open[-1].tag == tag and (tag in FOREIGN or within in FOREIGN):
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
@@ -101,8 +116,18 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
             self.open.pop()
+        if self.cdata_elem == "textarea":
+            data = unescape(data)
+            if not self.open[-1].children:
+                data = data.removeprefix("\n")
         self.open[-1].children.append(data)
 
+    def close(self) -> None:
+        super().close()
+        if self.cdata_elem == "textarea" and self.rawdata:
+            self.handle_data(self.rawdata)
+            self.rawdata = ""
+
 
 class Page:
     """Lines of text, with the white space between them still open."""
@@ -171,6 +196,15 @@ def _render(element: Element, page: Page, keep: bool = False, mark: str = "") ->
             page.end_line()
         page.block(True)
         return
+    if tag == "svg":
+        _drawing(element, page, False)
+        return
+    if tag == "math":
+        page.write(_formula(element))
+        return
+    if tag == "select":
+        page.write(" ".join(_options(element)))
+        return
     block = tag in BLOCK
     spaced = tag in SPACED and not (page.item and tag in ("ul", "ol"))
     if block:
@@ -184,7 +218,7 @@ def _render(element: Element, page: Page, keep: bool = False, mark: str = "") ->
             page._append((start + line).rstrip() or " ")
             page.end_line()
     else:
-        _children(element, page, keep or tag == "pre")
+        _children(element, page, keep or tag in ("pre", "textarea"))
     if block:
         page.block(spaced)
 
@@ -203,6 +237,71 @@ def _children(element: Element, page: Page, keep: bool) -> None:
             _render(child, page, keep, mark)
 
 
+def _drawing(element: Element, page: Page, drawn: bool) -> None:
+    """Text of an SVG drawing; its labels stand apart by a space."""
+    for child in element.children:
+        if isinstance(child, str):
+            if drawn:
+                page.write(child)
+        elif child.visible() and child.tag not in UNDRAWN:
+            apart = child.tag in ("text", "foreignobject")
+            if apart:
+                page.write(" ")
+            if child.tag == "foreignobject":
+                _children(child, page, False)
+            else:
+                _drawing(child, page, drawn or apart)
+            if apart:
+                page.write(" ")
+
+
+def _formula(element: Element) -> str:
+    """A formula on one line, with signs for fractions, powers and indices."""
+    parts = []
+    for child in element.children:
+        if isinstance(child, str):
+            parts.append(_SPACES.sub(" ", child).strip(" "))
+        elif child.visible() and child.tag not in ("annotation", "annotation-xml", "mphantom"):
+            parts.append(_formula(child))
+    signs = FORMULA_SIGNS.get(element.tag)
+    if element.tag == "msqrt":
+        return "√" + _grouped("".join(parts))
+    if not signs:
+        return "".join(parts)
+    parts = [part for part in parts if part]
+    if element.tag not in ("mtr", "mtable"):
+        parts = [_grouped(part) for part in parts]
+    return "".join(part + sign for part, sign in zip(parts, signs.ljust(len(parts), signs[-1])[: len(parts) - 1] + " ", strict=False)).rstrip(" ")
+
+
+def _grouped(part: str) -> str:
+    return part if len(part) == 1 or part.isalnum() else f"({part})"
+
+
+def _options(select: Element) -> list[str]:
+    """What a selection shows: the chosen option, or all of them if it is a list."""
+    found: list[Element] = []
+    waiting = select.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        if isinstance(child, Element):
+            if child.tag == "option":
+                found.append(child)
+            else:
+                waiting += child.children[::-1]
+    if "multiple" not in select.attributes and _number(select.attributes.get("size"), 1) <= 1:
+        usable = [option for option in found if "disabled" not in option.attributes]
+        found = [option for option in found if "selected" in option.attributes][-1:] or usable[:1]
+    else:
+        found = [option for option in found if option.visible()]
+    texts = []
+    for option in found:
+        inner = Page()
+        _children(option, inner, False)
+        texts.append(option.attributes.get("label") or " ".join(inner.text()))
+    return texts
+
+
 def _rows(element: Element, captions: list[Element]) -> Iterator[list[Element]]:
     for child in element.children:
         if isinstance(child, str):

@@ -17,6 +17,15 @@ from moraflow.llm import page_text, site_lists
     ("<table><tr><th>n<th>name<tr><td>10<td>x<tr><td>7<td>long name</table>", "n   name\n10  x\n7   long name"),
     ("<pre>a\n  b</pre>c<br>d", "a\n  b\n\nc\nd"),
     ("text <table><tr><td><ul><li>in cell</ul><td>x</table>", "text\n\n- in cell  x"),
+    ("so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mrow><mi>a</mi><mo>+</mo><mn>2</mn></mrow></mfrac></math> holds", "so x=1/(a+2) holds"),
+    ("<math><semantics><msup><mi>x</mi><mn>2</mn></msup><annotation>x^{2}</annotation></semantics></math>", "x^2"),
+    ("<math><msubsup><mi>x</mi><mi>i</mi><mn>2</mn></msubsup></math>", "x_i^2"),
+    ("a<svg><title>no</title><defs><text>no</text></defs><path/><text>one <tspan>label</tspan></text><text>two</text></svg>b", "a one label two b"),
+    ("<div>a<svg/>b<math/>c</div>d", "abc\nd"), ("<svg><defs/><text>seen</text></svg>", "seen"),
+    ("<textarea>first\n  second</textarea>", "first\n  second"),
+    ("<textarea>\na &lt; <b>c</b></textarea> d", "a < <b>c</b> d"), ("<textarea>open <p>x", "open <p>x"),
+    ("<select><option>a<option selected>b<option>c</select> d", "b d"), ("<select><option disabled>a<option>b</select>", "b"),
+    ("<select multiple><optgroup label=x><option>a<option>b</select>", "a b"),
     ("", ""), ("<html><head><body>", ""), ("<<a</>b<!-- c", None), ("<div>" * 3000 + "deep", "deep"),
 ])
 def test_visible_text(html, text):
