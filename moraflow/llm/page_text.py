@@ -302,7 +302,8 @@ def _options(select: Element) -> list[str]:
     return texts
 
 
-def _rows(element: Element, captions: list[Element]) -> Iterator[list[Element]]:
+def _rows(element: Element, captions: list[Element]) -> Iterator[tuple[Element, list[Element]]]:
+    """The cells of every row, with the part of the table that the row stands in."""
     for child in element.children:
         if isinstance(child, str):
             if child.strip():
@@ -317,7 +318,7 @@ def _rows(element: Element, captions: list[Element]) -> Iterator[list[Element]]:
                         cells.append(_wrapped(cell))
                 elif cell.visible():
                     cells.append(cell if cell.tag in ("td", "th") else _wrapped(cell))
-            yield cells
+            yield element, cells
         elif child.tag in ("thead", "tbody", "tfoot"):
             yield from _rows(child, captions)
         elif child.tag not in ("colgroup", "col"):
@@ -334,13 +335,24 @@ def _table(element: Element) -> list[str]:
     """Rows with their cells in aligned columns; what stands outside of cells comes first, as in a caption."""
     captions: list[Element] = []
     rows = []
-    for cells in _rows(element, captions):
+    part = None
+    for within, cells in _rows(element, captions):
+        if within is not part:
+            part, reach = within, {}  # how many more rows of this part each column is taken in
         row = []
+        taken = {at for at, left in reach.items() if left > 0}
+        reach = {at: reach[at] - 1 for at in taken}
         for cell in cells:
+            while len(row) in taken:
+                row.append([])
+            first = len(row)
             inner = Page()
             _children(cell, inner, False)
             row.append(inner.text())
             row += [[] for _ in range(min(_number(cell.attributes.get("colspan"), 1), 1000) - 1)]
+            more = (_number(cell.attributes.get("rowspan"), 1) or 65535) - 1
+            if more > 0:
+                reach |= {at: max(more, reach.get(at, 0)) for at in range(first, len(row))}
         rows.append(row)
     lines = []
     for caption in captions:

@@ -15,6 +15,8 @@ from moraflow.llm import page_text, site_lists
     ("<div hidden>x</div><span style='color:red; display: none'>y</span><b>seen</b> too", "seen too"),
     ("<ul><li>a<li>b<ol start=3><li>c<li>d</ol></ul>", "- a\n- b\n  3. c\n  4. d"),
     ("<table><tr><th>n<th>name<tr><td>10<td>x<tr><td>7<td>long name</table>", "n   name\n10  x\n7   long name"),
+    ("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h</table>", "a  b  c\n   d  e\nf  g  h"),
+    ("<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
     ("<pre>a\n  b</pre>c<br>d", "a\n  b\n\nc\nd"),
     ("text <table><tr><td><ul><li>in cell</ul><td>x</table>", "text\n\n- in cell  x"),
     ("so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mrow><mi>a</mi><mo>+</mo><mn>2</mn></mrow></mfrac></math> holds", "so x=1/(a+2) holds"),
