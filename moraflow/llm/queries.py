@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moraflow.llm import languages, mixing, near_lines, packing, page_text, passages, vectors
+from moraflow.llm import conversation_tree, languages, mixing, near_lines, packing, page_text, passages, token_alignment, toxicity, vectors
 from moraflow.llm import near_documents as near
 
 
@@ -49,6 +49,31 @@ def tokenizer_definition(path: str | None = None) -> str:
         return file.read()
 
 
+def align_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer fit together in every document."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    definition = tokenizer_definition(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    return token_alignment.align(_table(spark, folder, "documents"), definition, model)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, by a model learned from the labelled documents not held out."""
+    return toxicity.score_all(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree of beginnings that conversations share, each rebuilt on the first turns of its group's first one.
+
+    Conversations come in groups of five.  A fixed hash of its id says how many
+    turns, up to eight, a conversation takes over from the first of its group.
+    """
+    length = F.crc32(F.col("conv_id").cast("string").cast("binary")) % 9
+    base = F.col("conv_id") - F.col("conv_id") % 5
+    return conversation_tree.prefix_tree(_table(spark, folder, "conversations"), base, length, longest=8)
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token pieces with their places in sequences of 2048 tokens."""
     return packing.pack(packing.token_pieces(_table(spark, folder, "documents"), tokenizer_definition()))
