@@ -271,9 +271,9 @@ def prefix_tree(turns: DataFrame, base: Column | None = None, length: Column | N
     all_counts = told.agg(F.sum("leaf").alias("n_leaves"), F.coalesce(F.sum("shared.bytes"), F.lit(0)).alias("saved_tokens"))
     counts = counts.unionByName(all_counts.select(F.lit(0).cast("long").alias("depth"), root.alias("print"), "n_leaves", "saved_tokens"))
 
-    smallest = F.broadcast(top.select("conv_id"))  # one row
+    smallest = F.lit(convs.agg(F.min("conv_id")).first()[0]).cast("long").alias("conv_id")
     ends = told.select(F.col("end").alias("conv_id"), F.col("turns").alias("depth"), F.col("conv_id").alias("member")).unionByName(
-        convs.where("turns = 0").select(F.lit(0).cast("long").alias("depth"), F.col("conv_id").alias("member")).join(smallest)
+        convs.where("turns = 0").select(smallest, F.lit(0).cast("long").alias("depth"), F.col("conv_id").alias("member"))
     )
     above = nodes.select((F.col("depth") + 1).alias("depth"), F.col("print").alias("before"), F.col("conv_id").alias("parent_conv_id"))
     children = nodes.where("depth > 0").groupBy((F.col("depth") - 1).alias("depth"), F.col("before").alias("print")).agg(F.count("*").alias("n_children"))
