@@ -205,9 +205,9 @@ def dedupe_last(raw: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def current_files(kept: DataFrame) -> DataFrame:
-    """Per kind, the file with the highest file_seq that keeps at least one row."""
+    """Per kind, the file with the highest file_seq that keeps at least one row; of equal ones the greater name."""
     per_file = kept.groupBy("tipo", "file").agg(F.max("file_seq").alias("file_seq"))
-    return per_file.groupBy("tipo").agg(F.max_by("file", "file_seq").alias("file"))
+    return per_file.groupBy("tipo").agg(F.max(F.struct("file_seq", "file")).alias("last")).select("tipo", "last.file")
 
 
 def conform(kept: DataFrame, current: DataFrame, kind: str, now: dt.datetime, full: bool = False) -> DataFrame:

@@ -24,11 +24,11 @@ from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
 from moraflow.operators.payments import PaymentLedger
-from moraflow.plans.runs import run_live, with_new_notices
+from moraflow.plans.runs import run_live, with_new_notices, workbook_outcomes
 from moraflow.policy import Policy, RunClock
 from moraflow.session import checkpoint_dir
 from moraflow.sources.tables import Tables
-from moraflow.sources.workbooks import decode_workbooks
+from moraflow.sources.workbooks import decode_files, decode_workbooks
 from moraflow.streaming.case_stream import run_case_stream
 from moraflow.streaming.daily_goal import latest_counts, run_daily_goal_stream
 
@@ -596,6 +596,14 @@ def ingest_reports(spark, tables_dir) -> DataFrame:
     return decode_workbooks(Tables(spark, tables_dir).libros_crm)
 
 
+def import_workbooks(spark, tables_dir) -> DataFrame:
+    """What became of every stored report workbook: loaded, replaced by a later one, or left out and why."""
+    files = Tables(spark, tables_dir).libros_crm
+    checkpoint_dir(spark)
+    decoded = decode_files(files).checkpoint()
+    return workbook_outcomes(files, decoded, ig.ReportBatch(decoded.where("falta is null").drop("falta"), POLICY))
+
+
 # Outcomes -------------------------------------------------------------------------
 
 def collector_workload(spark, tables_dir) -> DataFrame:

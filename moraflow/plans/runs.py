@@ -1,7 +1,8 @@
 """Scheduled runs that write their results: nightly import, post-import, morning queue, action log, notices.
 
-Every run reads the stored tables from one folder and writes the next
-versions into another, so inputs are never overwritten while being read.
+Every run reads the stored tables from one folder and publishes the next
+versions into another, so inputs are never overwritten while being read and a
+run that stops while writing leaves the last complete tables in place.
 Audit contacts carry ids derived from their content and are appended only
 when new, so a rerun after a stop writes the same tables again.
 """
@@ -20,7 +21,8 @@ from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
 from moraflow.operators.payments import PaymentLedger
 from moraflow.policy import Policy, RunClock
-from moraflow.sources.tables import Tables, table_path
+from moraflow.sources.tables import Tables, publish_table, read_stored
+from moraflow.sources.workbooks import decode_files, workbook_files
 from moraflow.streaming.case_stream import run_case_stream
 
 POLICY = Policy()
@@ -34,14 +36,9 @@ CLUSTER_BY = {"pagos": "folio", "compromisos": "folio", "gestiones": "folio", "e
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
-    path = table_path(folder, name)
     if name in CLUSTER_BY:
         df = df.sortWithinPartitions(CLUSTER_BY[name])
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    return publish_table(df, folder, name, partition_by)
 
 
 def with_new_contacts(stored: DataFrame, audit: DataFrame) -> DataFrame:
@@ -51,10 +48,6 @@ def with_new_contacts(stored: DataFrame, audit: DataFrame) -> DataFrame:
     return stored.unionByName(fresh)
 
 
-def _read_back(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
-
-
 def run_post_import(spark: SparkSession, tables: Tables, out_dir: str, clock: RunClock,
                     actor: str = "Sistema") -> DataFrame:
     """Cure, clean, verify and snapshot; writes next cases, promises, contacts and snapshots."""
@@ -66,7 +59,7 @@ def run_post_import(spark: SparkSession, tables: Tables, out_dir: str, clock: Ru
     write_table(out["compromisos"], out_dir, "compromisos")
     write_table(with_new_contacts(t.contactos, out["audit"]), out_dir, "contactos")
     write_table(out["snapshots_cartera"], out_dir, "snapshots_cartera", partition_by=["fecha"])
-    return spark.read.parquet(table_path(out_dir, "resumen_post_importacion"))
+    return read_stored(spark, out_dir, "resumen_post_importacion")
 
 
 def run_nightly(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunClock | None = None,
@@ -77,21 +70,66 @@ def run_nightly(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunCl
     """
     clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
     stored = Tables(spark, tables_dir)
-    if importer is not None and not ac.screen_import(stored.perfiles, importer).first()["permitida"]:
-        raise PermissionError(f"{importer!r} is not an active admin; the import was not run")
+    _check_importer(stored, importer)
     batch = ig.ReportBatch(stored.reportes_crudos, POLICY)
     write_table(batch.log(), out_dir, "registro_importacion")
+    return _replace_mirrors(spark, stored, batch, out_dir, clock, actor)
+
+
+def _check_importer(stored: Tables, importer: str | None) -> None:
+    if importer is not None and not ac.screen_import(stored.perfiles, importer).first()["permitida"]:
+        raise PermissionError(f"{importer!r} is not an active admin; the import was not run")
+
+
+def _replace_mirrors(spark: SparkSession, stored: Tables, batch: ig.ReportBatch, out_dir: str, clock: RunClock,
+                     actor: str) -> DataFrame | None:
+    """Publish the mirrors that the batch supplies, then reconcile over them; nothing if it supplies none."""
     supplied = batch.supplied_kinds()
     replaced = {}
     for kind in supplied:
         write_table(batch.mirror(kind, clock.now, full=True), out_dir, kind)
         if kind in schemas.TABLES:
-            replaced[kind] = _read_back(spark, out_dir, kind)
+            replaced[kind] = read_stored(spark, out_dir, kind)
     if not supplied:
         return None
     return run_post_import(spark, stored.replace(**replaced), out_dir, clock, actor)
 
 
+def workbook_outcomes(files: DataFrame, decoded: DataFrame, batch: ig.ReportBatch) -> DataFrame:
+    """What became of every workbook: its report kind, the rows kept, and ``estado``.
+
+    ``decoded`` holds the files' rows and faults.  A workbook is 'ilegible',
+    'vacio' (no data rows), 'desconocido' (no known report), 'sin_folio' (no row
+    to keep), 'reemplazado' (a later file of its kind counts) or 'vigente'.
+    """
+    faults = decoded.where("falta is not null").select("file", "falta")
+    log = batch.log().select(F.col("archivo").alias("file"), "tipo", "filas", "vigente")
+    told = files.select("file", "file_seq").join(faults, "file", "left").join(log, "file", "left")
+    state = (F.when(F.col("falta").isNotNull(), F.col("falta")).when(F.col("tipo").isNull(), "desconocido")
+             .when(F.col("filas") == 0, "sin_folio").when(F.col("vigente"), "vigente").otherwise("reemplazado"))
+    return told.select(F.col("file").alias("archivo"), F.col("file_seq").cast("long").alias("file_seq"), "tipo",
+                       F.coalesce("filas", F.lit(0)).cast("long").alias("filas"), state.alias("estado"))
+
+
+def run_import(spark: SparkSession, workbooks_dir: str, tables_dir: str, out_dir: str, clock: RunClock | None = None,
+               actor: str = "Sistema", importer: str | None = None) -> DataFrame:
+    """Import a folder of report workbooks: publish the mirrors they supply, then reconcile.
+
+    The decoded rows are published too, as ``libros_leidos``, and ``registro_libros``
+    says what became of every file, those that were not loaded included.
+    """
+    clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
+    stored = Tables(spark, tables_dir)
+    _check_importer(stored, importer)
+    files = workbook_files(spark, workbooks_dir)
+    write_table(decode_files(files), out_dir, "libros_leidos")
+    decoded = read_stored(spark, out_dir, "libros_leidos")
+    batch = ig.ReportBatch(decoded.where("falta is null").drop("falta"), POLICY)
+    write_table(workbook_outcomes(files, decoded, batch), out_dir, "registro_libros")
+    _replace_mirrors(spark, stored, batch, out_dir, clock, actor)
+    return read_stored(spark, out_dir, "registro_libros")
+
+
 def run_morning_queue(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunClock | None = None) -> str:
     """Verify promises, append their audit notes, then write the ranked queue for the business day."""
     clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
@@ -100,8 +138,8 @@ def run_morning_queue(spark: SparkSession, tables_dir: str, out_dir: str, clock:
     next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY, ledger)
     write_table(next_com, out_dir, "compromisos")
     write_table(with_new_contacts(t.contactos, audit), out_dir, "contactos")
-    after = t.replace(compromisos=_read_back(spark, out_dir, "compromisos"),
-                      contactos=_read_back(spark, out_dir, "contactos"))
+    after = t.replace(compromisos=read_stored(spark, out_dir, "compromisos"),
+                      contactos=read_stored(spark, out_dir, "contactos"))
     queue = wl.ranked_queue(wl.work_queue(after, clock, POLICY, ledger)).withColumn(
         "dia", F.lit(clock.business_date.isoformat()))
     return write_table(queue, out_dir, "cola_trabajo", partition_by=["dia"])
@@ -142,7 +180,7 @@ def run_notices(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunCl
         folios = wl.warning_folios(t.saldos_vencidos, t.gestiones, POLICY).select("folio")
         notices = nt.warning_notices(folios, t.expedientes, t.saldos_vencidos, clock.business_date, POLICY)
         write_table(notices, out_dir, "avisos_precancelacion")
-        notices = spark.read.parquet(table_path(out_dir, "avisos_precancelacion"))
+        notices = read_stored(spark, out_dir, "avisos_precancelacion")
         text = F.concat(F.lit("Carta pre-cancelación generada. Fecha límite: "), long_date("fecha_limite"))
         cases = nt.merge_issued(cases, nt.issue_warnings(notices, t.gestiones, actor, clock.now, clock.business_date))
         contacts = with_new_contacts(contacts, nt.notice_audit(notices, "pre-cancelacion", text, actor, clock.now))
@@ -153,7 +191,7 @@ def run_notices(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunCl
         ready, rejects = nt.termination_notices(folios, t.expedientes, t.saldos_vencidos, t.gestiones, clock.business_date)
         write_table(rejects, out_dir, "rescisiones_rechazadas")
         write_table(ready, out_dir, "avisos_rescision")
-        notices = spark.read.parquet(table_path(out_dir, "avisos_rescision"))
+        notices = read_stored(spark, out_dir, "avisos_rescision")
         text = F.lit("Carta de rescisión definitiva generada y enviada")
         changes = nt.issue_terminations(notices, t.gestiones, actor, clock.now, clock.business_date, POLICY)
         cases = nt.merge_issued(cases, changes)
@@ -164,7 +202,7 @@ def run_notices(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunCl
     write_table(register, out_dir, "cartas")
     write_table(contacts, out_dir, "contactos")
     write_table(cases, out_dir, "gestiones")
-    return _read_back(spark, out_dir, "cartas")
+    return read_stored(spark, out_dir, "cartas")
 
 
 def run_live(spark: SparkSession, tables_dir: str, state_dir: str, clock: RunClock | None = None,

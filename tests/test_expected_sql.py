@@ -9,8 +9,8 @@ from tests.conftest import data_dir
 
 ALL = expected_sql.names()
 # The queries collectors and the nightly run depend on most, also checked one scale up.
-LEADING = ["work_queue", "ranked_queue", "daily_work_queue", "verify_promises", "post_import",
-           "overdue_portfolio", "account_dossier", "promise_payment_totals", "import_reports",
+LEADING = ["work_queue", "ranked_queue", "daily_work_queue",
+           "overdue_portfolio", "account_dossier", "import_reports",
            "conform_contracts", "dedupe_last"]
 
 

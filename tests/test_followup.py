@@ -73,4 +73,4 @@ def test_workbooks_decode_apart_and_faults_are_told(spark, scratch_dir):
     assert found.rdd.getNumPartitions() > 1
     assert {(r.file, r.row_no, r.cells["Folio "], r.cells["Monto"]) for r in found.collect()} == {
         x for n in range(1, 12) for x in ((f"f{n}", 2, f" {n}", "1234.5"), (f"f{n}", 4, "x", "0.0000001"))}
-    assert rows(workbook_faults(table)) == {("f0", "no data rows"), ("bad", "unreadable: BadZipFile")}
+    assert rows(workbook_faults(table)) == {("f0", "vacio"), ("bad", "ilegible")}

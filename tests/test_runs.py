@@ -2,16 +2,17 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from moraflow import schemas
 from moraflow.operators.actions import screen_import
 from moraflow.operators.notices import FINAL_WARNING, TERMINATION
 from moraflow.plans import runs
 from moraflow.policy import RunClock
-from moraflow.sources.tables import Tables, table_path
+from moraflow.sources.tables import Tables, publish_table, read_stored
 from tests.compare import norm
 from tests.conftest import data_dir
+from tests.xlsx_writer import write_xlsx
 
 
 def as_set(df):
@@ -19,7 +20,7 @@ def as_set(df):
 
 
 def reread(spark, folder, *names):
-    return {n: spark.read.schema(schemas.TABLES[n]).parquet(table_path(folder, n)) for n in names}
+    return {n: read_stored(spark, folder, n) for n in names}
 
 
 def test_post_import_twice_changes_nothing(spark, scratch_dir):
@@ -42,7 +43,7 @@ def test_nightly_run_replaces_supplied_mirrors(spark, scratch_dir):
     clock = RunClock.from_spark(spark)
     summary = runs.run_nightly(spark, data_dir("sf0.01"), scratch_dir, clock)
     assert summary is not None and summary.count() == 1
-    log = spark.read.parquet(table_path(scratch_dir, "registro_importacion"))
+    log = read_stored(spark, scratch_dir, "registro_importacion")
     current = {r["tipo"] for r in log.filter("vigente").collect()}
     assert current == {"expedientes", "saldos_vencidos", "saldos_expediente", "pagos", "inventario", "cancelados"}
     assert log.filter("vigente").groupBy("tipo").count().filter("count > 1").count() == 0
@@ -54,11 +55,11 @@ def test_notices_keep_what_earlier_runs_wrote(spark, scratch_dir):
     before = Tables(spark, stored).cartas.count()
     after_warnings = runs.run_notices(spark, stored, folders[0], clock, kinds=(FINAL_WARNING,)).count()
     both = runs.run_notices(spark, f"{folders[0]},{stored}", folders[1], clock, kinds=(TERMINATION,))
-    warned = spark.read.parquet(table_path(folders[0], "avisos_precancelacion")).count()
-    ended = spark.read.parquet(table_path(folders[1], "avisos_rescision")).count()
+    warned = read_stored(spark, folders[0], "avisos_precancelacion").count()
+    ended = read_stored(spark, folders[1], "avisos_rescision").count()
     assert warned and ended
     assert (after_warnings, both.count()) == (before + warned, before + warned + ended)
-    assert spark.read.parquet(table_path(folders[1], "cartas_archivo")).count() >= max(warned, ended)
+    assert read_stored(spark, folders[1], "cartas_archivo").count() >= max(warned, ended)
     # One run over the stored tables issues the same notices, and another over its output none.
     at_once = runs.run_notices(spark, stored, folders[2], clock)
     assert as_set(at_once) == as_set(both)
@@ -75,7 +76,7 @@ def test_action_log_can_be_applied_again(spark, scratch_dir):
     runs.run_action_log(spark, f"{first},{stored}", second)
     for name in ("compromisos", "gestiones"):
         assert as_set(reread(spark, first, name)[name]) == as_set(reread(spark, second, name)[name]), name
-    taken, refused = (spark.read.parquet(table_path(first, f"acciones_{name}")) for name in ("aceptadas", "rechazadas"))
+    taken, refused = (read_stored(spark, first, f"acciones_{name}") for name in ("aceptadas", "rechazadas"))
     actions = Tables(spark, stored).acciones
     assert taken.columns == refused.columns == actions.columns
     assert taken.count() + refused.count() == actions.select("action_id").distinct().count()
@@ -97,8 +98,54 @@ def test_runs_chain_over_layered_folders(spark, scratch_dir):
     runs.run_nightly(spark, data_dir("sf0.01"), night, clock)
     layered = f"{night},{data_dir('sf0.01')}"
     runs.run_morning_queue(spark, layered, morning, clock)
-    queue = spark.read.parquet(table_path(morning, "cola_trabajo"))
+    queue = read_stored(spark, morning, "cola_trabajo")
     assert queue.count() > 0
     t = Tables(spark, layered)
-    assert t.gestiones.count() == spark.read.parquet(table_path(night, "gestiones")).count()
+    assert t.gestiones.count() == read_stored(spark, night, "gestiones").count()
     assert t.perfiles.count() == Tables(spark, data_dir("sf0.01")).perfiles.count()
+
+
+def test_a_run_stopped_while_writing_leaves_the_last_complete_table(spark, scratch_dir):
+    new, old = os.path.join(scratch_dir, "nuevo"), os.path.join(scratch_dir, "viejo")
+    cases = Tables(spark, data_dir("sf0.001")).gestiones
+
+    @F.udf("string")
+    def stop(folio):
+        raise OSError("made-up stop while writing")
+
+    def stopped_run(folder):
+        with pytest.raises(Exception, match="made-up stop"):
+            publish_table(cases.withColumn("folio", stop("folio")), folder, "gestiones")
+
+    publish_table(cases, old, "gestiones")
+    stopped_run(new)
+    assert as_set(Tables(spark, f"{new},{old}").gestiones) == as_set(cases)  # the new folder has no complete table yet
+    with pytest.raises(FileNotFoundError):
+        Tables(spark, new).gestiones
+    publish_table(cases.limit(3), old, "gestiones")
+    stopped_run(old)
+    assert Tables(spark, old).gestiones.count() == 3
+
+
+def test_a_folder_of_workbooks_is_imported_by_one_run(spark, scratch_dir):
+    books, out = os.path.join(scratch_dir, "libros"), os.path.join(scratch_dir, "salida")
+    os.makedirs(books)
+    # Made-up reports: two of overdue accounts, one without folios, one of no known kind, one empty, one that is no workbook.
+    header = ["FOLIO DE LA VENTA", "CLIENTE", "NUMERO DE PARCIALIDADES VENCIDAS"]
+    write_xlsx(f"{books}/1.xlsx", header, [["7", "Ana", 3], ["8", "Luis", 1]])
+    write_xlsx(f"{books}/2.xlsx", header, [["7", "Ana", 4]])
+    write_xlsx(f"{books}/3.xlsx", header, [[None, "Eva", 4]])
+    write_xlsx(f"{books}/4.xlsx", ["Otra cosa"], [["x"]])
+    write_xlsx(f"{books}/5.xlsx", header, [])
+    with open(f"{books}/6.xlsx", "wb") as file:
+        file.write(b"no workbook")
+    stored = data_dir("sf0.001")
+    for _ in range(2):  # importing the folder again changes nothing
+        log = runs.run_import(spark, books, stored, out, RunClock.from_spark(spark))
+        assert {(os.path.basename(r.archivo), r.tipo, r.filas, r.estado) for r in log.collect()} == {
+            ("1.xlsx", "saldos_vencidos", 2, "reemplazado"), ("2.xlsx", "saldos_vencidos", 1, "vigente"),
+            ("3.xlsx", "saldos_vencidos", 0, "sin_folio"), ("4.xlsx", None, 0, "desconocido"),
+            ("5.xlsx", None, 0, "vacio"), ("6.xlsx", None, 0, "ilegible")}
+        after = Tables(spark, f"{out},{stored}")
+        assert [(r.folio, r.parcialidades_vencidas) for r in after.saldos_vencidos.collect()] == [("7", 4)]
+        assert after.expedientes.count() == Tables(spark, stored).expedientes.count()

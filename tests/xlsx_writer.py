@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -61,3 +62,22 @@ def write_xlsx(path: str, header: list[str], rows: list[list], start_row: int =
             f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in strings) + "</sst>")
         z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{main}"><sheetData>{"".join(lines)}'
                                                f'</sheetData></worksheet>')
+
+
+def odd_workbook(rows: str, strings: str = "", settings: str = "", styles: str = '<xf numFmtId="0"/><xf numFmtId="14"/>') -> bytes:
+    """A workbook with the given sheet rows, shared string items, workbook settings and cell formats, all as XML."""
+    main = "http://purl.oclc.org/ooxml/spreadsheetml/main"  # the strict kind's namespaces
+    rel = "http://purl.oclc.org/ooxml/officeDocument/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{rel}">{settings}<sheets><sheet name="H" sheetId="1" r:id="a"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                                      '<Relationship Id="a" Target="/xl/worksheets/first.xml"/></Relationships>',
+        "xl/sharedStrings.xml": f'<sst xmlns="{main}">{strings}</sst>',
+        "xl/styles.xml": f'<styleSheet xmlns="{main}"><cellXfs>{styles}</cellXfs></styleSheet>',
+        "xl/worksheets/first.xml": f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>',
+    }
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    return content.getvalue()
