@@ -26,12 +26,19 @@ from moraflow.functions.dates import month_index
 from moraflow.session import checkpoint_dir
 
 
+def day_receipts(pag: DataFrame) -> DataFrame:
+    """Positive, dated payments summed per account and day: ``folio``, ``dia``, ``importe``."""
+    positive = pag.filter((F.col("monto_pagado") > 0) & F.col("fecha_comprobante").isNotNull())
+    return positive.groupBy("folio", F.col("fecha_comprobante").alias("dia")).agg(F.sum("monto_pagado").alias("importe"))
+
+
 class PaymentLedger:
-    def __init__(self, pag: DataFrame, folios: DataFrame | None = None):
-        """Ledger of ``pag``; with ``folios`` only those accounts are kept, after the day aggregate."""
-        positive = pag.filter((F.col("monto_pagado") > 0) & F.col("fecha_comprobante").isNotNull())
-        days = positive.groupBy("folio", F.col("fecha_comprobante").alias("dia")).agg(
-            F.sum("monto_pagado").alias("importe"))
+    def __init__(self, pag: DataFrame | None, folios: DataFrame | None = None, receipts: DataFrame | None = None):
+        """Ledger of ``pag``, or of ``receipts`` that :func:`day_receipts` summed before.
+
+        With ``folios`` only those accounts are kept, after the day aggregate.
+        """
+        days = day_receipts(pag) if receipts is None else receipts
         if folios is not None:
             days = days.join(folios.select("folio"), "folio", "left_semi")
         w = Window.partitionBy("folio").orderBy("dia")
@@ -41,7 +48,7 @@ class PaymentLedger:
             F.lead("dia").over(w).alias("siguiente"),
             F.min("dia").over(Window.partitionBy("folio")).alias("_primero"),
         )
-        checkpoint_dir(pag.sparkSession)
+        checkpoint_dir(days.sparkSession)
         ledger = ledger.checkpoint(eager=True)
         # The last ledger row of a folio carries its first and last receipt days and its total.
         self.summary = ledger.filter(F.col("siguiente").isNull()).select(

@@ -47,18 +47,18 @@ def verification_window_end(business_date: dt.date, policy: Policy = Policy()) -
                       policy.verification_grace_days)
 
 
-def promise_payment_totals(com: DataFrame, pag: DataFrame, business_date: dt.date,
-                           policy: Policy = Policy()) -> DataFrame:
+def promise_payment_totals(com: DataFrame, pag: DataFrame, business_date: dt.date, policy: Policy = Policy(),
+                           receipts: DataFrame | None = None) -> DataFrame:
     """Per promise, positive payments of its folio from its UTC creation day to max(due, T) + grace."""
-    ledger = PaymentLedger(pag)
+    ledger = PaymentLedger(pag, com, receipts)
     base = com.select("id", "folio", "fecha_compromiso", "creado_en")
     out = received_between(ledger, base, utc_date("creado_en"), verification_window_end(business_date, policy))
     return out.select("id", F.col("_pagado").alias("pagado"))
 
 
-def payment_evidence(com: DataFrame, pag: DataFrame) -> DataFrame:
+def payment_evidence(com: DataFrame, pag: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
     """Per promise, every positive payment since its UTC creation day, with no upper bound."""
-    ledger = PaymentLedger(pag)
+    ledger = PaymentLedger(pag, com, receipts)
     out = received_since(ledger, com.select("id", "folio", "creado_en"), utc_date("creado_en"))
     return out.select("id", F.col("_desde_total").alias("total"), F.col("_desde").alias("desde"),
                       evidence_text(F.col("_desde_total"), F.col("_desde")).alias("pago_detectado"))

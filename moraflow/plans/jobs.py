@@ -24,12 +24,12 @@ from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
 from moraflow.operators.payments import PaymentLedger
-from moraflow.plans.runs import run_live, with_new_notices, workbook_outcomes
+from moraflow.plans.runs import live_views, run_live, with_new_notices, workbook_outcomes
 from moraflow.policy import Policy, RunClock
 from moraflow.session import checkpoint_dir
 from moraflow.sources.tables import Tables
 from moraflow.sources.workbooks import decode_files, decode_workbooks
-from moraflow.streaming.case_stream import run_case_stream
+from moraflow.streaming.case_stream import PORTFOLIO, QUEUE, UPCOMING, run_case_stream
 from moraflow.streaming.daily_goal import latest_counts, run_daily_goal_stream
 
 POLICY = Policy()
@@ -201,13 +201,13 @@ def early_reminders(spark, tables_dir) -> DataFrame:
 def promise_payment_totals(spark, tables_dir) -> DataFrame:
     """Per promise, the positive payments inside its verification window."""
     t, clock = _ctx(spark, tables_dir)
-    return rc.promise_payment_totals(t.compromisos, t.pagos, clock.business_date, POLICY)
+    return rc.promise_payment_totals(t.compromisos, None, clock.business_date, POLICY, t.receipts)
 
 
 def payment_evidence(spark, tables_dir) -> DataFrame:
     """Per promise, every positive payment since it was made, as evidence for collectors."""
     t, _ = _ctx(spark, tables_dir)
-    return rc.payment_evidence(t.compromisos, t.pagos)
+    return rc.payment_evidence(t.compromisos, None, t.receipts)
 
 
 def verify_promises(spark, tables_dir) -> DataFrame:
@@ -292,7 +292,7 @@ def daily_work_queue(spark, tables_dir) -> DataFrame:
     stored once, as three rules read them.
     """
     t, clock = _ctx(spark, tables_dir)
-    ledger = PaymentLedger(t.pagos, t.compromisos)
+    ledger = PaymentLedger(None, t.compromisos, t.receipts)
     next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY, ledger)
     checkpoint_dir(spark)
     after = t.replace(compromisos=next_com.checkpoint(), contactos=t.contactos.unionByName(audit))
@@ -639,11 +639,11 @@ def _stream_dirs(spark, name: str) -> tuple[str, str]:
     return f"{root}/estado", f"{root}/checkpoint"
 
 
-def _drain_actions(spark, tables_dir, name: str, with_queue: bool = False):
+def _drain_actions(spark, tables_dir, name: str, *pages: str):
     t, clock = _ctx(spark, tables_dir)
     state, ckpt = _stream_dirs(spark, name)
     folder, files = t.stream_files("acciones")
-    return run_case_stream(spark, tables_dir, folder, state, ckpt, clock, POLICY, with_queue, file_glob=files)
+    return run_case_stream(spark, tables_dir, folder, state, ckpt, clock, POLICY, pages, file_glob=files)
 
 
 def stream_case_state(spark, tables_dir) -> DataFrame:
@@ -654,35 +654,28 @@ def stream_case_state(spark, tables_dir) -> DataFrame:
 def run_live_service(spark, tables_dir) -> DataFrame:
     """Every account after streaming the action log: its case, pending promises and new contacts."""
     state, _ = _stream_dirs(spark, "servicio")
-    return run_live(spark, tables_dir, state)
+    return run_live(spark, tables_dir, state, pages=()).accounts()
+
+
+def serve_live_views(spark, tables_dir) -> DataFrame:
+    """The pages that collectors see after streaming the action log: queue, portfolio, upcoming items and daily goal."""
+    state, _ = _stream_dirs(spark, "paginas")
+    return live_views(run_live(spark, tables_dir, state))
 
 
 def stream_portfolio(spark, tables_dir) -> DataFrame:
-    """The overdue portfolio over the streamed case state."""
-    t, _ = _ctx(spark, tables_dir)
-    cases = _drain_actions(spark, tables_dir, "cartera").current_cases()
-    return pf.overdue_portfolio(t.saldos_vencidos, t.expedientes, cases)
+    """The overdue portfolio, kept current in every micro-batch."""
+    return _drain_actions(spark, tables_dir, "cartera", PORTFOLIO).current_page(PORTFOLIO)
 
 
 def stream_upcoming(spark, tables_dir) -> DataFrame:
-    """Upcoming actions and promises over the streamed case and promise state."""
-    _, clock = _ctx(spark, tables_dir)
-    handler = _drain_actions(spark, tables_dir, "proximas")
-    acts = wl.upcoming_actions(handler.current_cases(), clock.business_date).select(
-        F.lit("accion").alias("tipo_item"), F.col("folio").alias("ref"), "folio", F.col("prox_fecha").alias("fecha"),
-        F.col("prox_accion").alias("texto"), F.col("cobrador").alias("agente"),
-        F.lit(None).cast("decimal(18,2)").alias("monto"))
-    proms = wl.upcoming_promises(handler.current_promises(), clock.business_date).select(
-        F.lit("compromiso").alias("tipo_item"), F.col("id").alias("ref"), "folio",
-        F.col("fecha_compromiso").alias("fecha"), F.col("notas").alias("texto"), "agente", "monto")
-    return acts.unionByName(proms)
+    """Upcoming actions and promises, kept current in every micro-batch."""
+    return _drain_actions(spark, tables_dir, "proximas", UPCOMING).current_page(UPCOMING)
 
 
 def stream_work_queue(spark, tables_dir) -> DataFrame:
     """The queue after the action stream, promises verified before every rebuild."""
-    _, clock = _ctx(spark, tables_dir)
-    handler = _drain_actions(spark, tables_dir, "cola", with_queue=True)
-    return handler.current_queue(wl.work_queue(handler.t, clock, POLICY))
+    return _drain_actions(spark, tables_dir, "cola", QUEUE).current_page(QUEUE)
 
 
 def stream_daily_goal(spark, tables_dir) -> DataFrame:

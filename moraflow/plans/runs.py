@@ -17,13 +17,14 @@ from moraflow.functions.labels import long_date
 from moraflow.operators import actions as ac
 from moraflow.operators import ingest as ig
 from moraflow.operators import notices as nt
+from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
 from moraflow.operators.payments import PaymentLedger
 from moraflow.policy import Policy, RunClock
 from moraflow.sources.tables import Tables, publish_table, read_stored
 from moraflow.sources.workbooks import decode_files, workbook_files
-from moraflow.streaming.case_stream import run_case_stream
+from moraflow.streaming.case_stream import PORTFOLIO, QUEUE, UPCOMING, CaseStateStream, run_case_stream
 
 POLICY = Policy()
 
@@ -134,7 +135,7 @@ def run_morning_queue(spark: SparkSession, tables_dir: str, out_dir: str, clock:
     """Verify promises, append their audit notes, then write the ranked queue for the business day."""
     clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
     t = Tables(spark, tables_dir)
-    ledger = PaymentLedger(t.pagos, t.compromisos)
+    ledger = PaymentLedger(None, t.compromisos, t.receipts)
     next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY, ledger)
     write_table(next_com, out_dir, "compromisos")
     write_table(with_new_contacts(t.contactos, audit), out_dir, "contactos")
@@ -205,20 +206,40 @@ def run_notices(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunCl
     return read_stored(spark, out_dir, "cartas")
 
 
+def live_views(state: CaseStateStream) -> DataFrame:
+    """The four pages in one table: ``vista`` names the page; columns that a page lacks are null."""
+    nothing = {"tipo_item": "string", "folio": "string", "fecha": "date", "texto": "string", "monto": "decimal(18,2)",
+               "agente": "string", "cuentas": "bigint"}
+
+    def page(name: str, rows: DataFrame) -> DataFrame:
+        columns = [(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in nothing.items()]
+        return rows.select(F.lit(name).alias("vista"), *columns)
+
+    queue = state.current_page(QUEUE).withColumnRenamed("descripcion", "texto")
+    portfolio = state.current_page(PORTFOLIO).withColumnsRenamed({"monto_vencido": "monto", "cobrador": "agente"})
+    worked = pr.accounts_worked_today(state.current_contacts(), state.clock.business_date, POLICY.business_zone)
+    return page(QUEUE, queue).unionByName(page(PORTFOLIO, portfolio)).unionByName(
+        page(UPCOMING, state.current_page(UPCOMING))).unionByName(
+        page("meta", worked.withColumnRenamed("expedientes_gestionados", "cuentas")))
+
+
 def run_live(spark: SparkSession, tables_dir: str, state_dir: str, clock: RunClock | None = None,
-             files_per_batch: int | None = None) -> DataFrame:
-    """Take in the actions that arrived since the last run, and write current cases, promises and contacts.
+             files_per_batch: int | None = None, pages: tuple[str, ...] = (QUEUE, PORTFOLIO, UPCOMING)) -> CaseStateStream:
+    """Take in the actions that arrived since the last run, and publish current tables and collectors' pages.
 
     ``state_dir`` holds the stream's progress and state.  A run that stopped
-    anywhere goes on from there when started again with the same folder; no
-    action is lost or applied twice.  Returns one row per account.
+    anywhere goes on from there when started again with the same folder and
+    pages; no action is lost or applied twice.  The tables as of the first run
+    are part of the state, so an import of new reports calls for a new folder.
     """
     clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
     folder, files = Tables(spark, tables_dir).stream_files("acciones")
     root = state_dir.rstrip("/")
-    state = run_case_stream(spark, tables_dir, folder, f"{root}/estado", f"{root}/avance", clock, POLICY,
+    state = run_case_stream(spark, tables_dir, folder, f"{root}/estado", f"{root}/avance", clock, POLICY, pages,
                             files_per_batch=files_per_batch, file_glob=files)
     write_table(state.current_cases(), f"{root}/actual", "gestiones")
     write_table(state.current_promises(), f"{root}/actual", "compromisos")
     write_table(state.new_contacts(), f"{root}/actual", "contactos_nuevos")
-    return state.accounts()
+    if {QUEUE, PORTFOLIO, UPCOMING} <= set(pages):
+        write_table(live_views(state), f"{root}/actual", "paginas", partition_by=["vista"])
+    return state

@@ -17,8 +17,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from moraflow import schemas
+from moraflow.operators.payments import day_receipts
 
 
+RECEIPTS = "folio string, dia date, importe decimal(28,2)"
 #: Marks a version whose rows are all written.  Spark skips files that begin with an underscore.
 COMPLETE = "_COMPLETA"
 
@@ -50,15 +52,31 @@ def stored_path(spark: SparkSession, folder: str, name: str) -> str | None:
     return plain if path_exists(spark, plain) else None
 
 
+def receipts_path(path: str) -> str:
+    """Where the receipts per account and day of a version of the payments lie."""
+    return path.replace("/pagos.versiones/", "/pagos.recibos/")
+
+
 def publish_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None) -> str:
-    """Write a new version of a table and make it the current one; earlier versions stay as they are."""
+    """Write a new version of a table and make it the current one; earlier versions stay as they are.
+
+    Payments get their receipts per account and day stored with them, so that
+    later runs need not read and sum the payment lines again.
+    """
     spark = df.sparkSession
     numbers = [int(path.rsplit("/", 1)[1].split("-")[0]) for path, _ in _versions(spark, folder, name)]
     path = f"{folder.rstrip('/')}/{name}.versiones/{max(numbers, default=0) + 1:09d}-{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by or []).parquet(path)
+    if name == "pagos":
+        day_receipts(spark.read.schema(schemas.TABLES[name]).parquet(path)).write.parquet(receipts_path(path))
+    mark_complete(spark, path)
+    return path
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Say that everything under ``path`` is written."""
     files, done = _file_system(spark, f"{path}/{COMPLETE}")
     files.create(done).close()
-    return path
 
 
 def read_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -123,6 +141,15 @@ class Tables:
             self._frames[name] = read_stored(self.spark, self._home(name), name)
         return self._frames[name]
 
+    @property
+    def receipts(self) -> DataFrame:
+        """Receipts per account and day: those stored with the current payments, or summed from them."""
+        if "pagos" not in self._frames:
+            path = stored_path(self.spark, self._home("pagos"), "pagos")
+            if path and receipts_path(path) != path:
+                return self.spark.read.schema(RECEIPTS).parquet(receipts_path(path))
+        return day_receipts(self.pagos)
+
     def bytes_of(self, name: str) -> int:
         """Stored size of a table, nought if there is none."""
         path = stored_path(self.spark, self._home(name), name)

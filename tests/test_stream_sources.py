@@ -39,9 +39,9 @@ def test_live_service_resumes(spark, scratch_dir):
     log = Tables(spark, stored).acciones.orderBy("ts").repartition(4).cache()
     grown = f"{scratch_dir},{stored}"
     log.where("hash(action_id) % 2 = 0").write.parquet(table_path(scratch_dir, "acciones"))
-    runs.run_live(spark, grown, state)
+    runs.run_live(spark, grown, state, pages=())
     log.where("hash(action_id) % 2 != 0").write.mode("append").parquet(table_path(scratch_dir, "acciones"))
-    found = runs.run_live(spark, grown, state, files_per_batch=2)
+    found = runs.run_live(spark, grown, state, files_per_batch=2, pages=()).accounts()
     assert as_set(found) == as_set(jobs.run_live_service(spark, stored))
     cases = jobs.merge_case_changes(spark, stored).select("folio", "estatus", "cobrador", "prox_accion", "prox_fecha", "updated_at")
     assert as_set(found.select(cases.columns).where("estatus is not null")) == as_set(cases)

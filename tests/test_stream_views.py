@@ -10,7 +10,7 @@ from moraflow.operators import worklist as wl
 from moraflow.plans import jobs
 from moraflow.policy import RunClock
 from moraflow.sources.tables import Tables
-from moraflow.streaming.case_stream import run_case_stream
+from moraflow.streaming.case_stream import QUEUE, run_case_stream
 from tests.compare import norm
 from tests.conftest import data_dir
 
@@ -48,8 +48,8 @@ def test_stream_queue_equals_rebuild_over_final_state(spark, scratch_dir):
     root = scratch_dir
     clock = RunClock.from_spark(spark)
     handler = run_case_stream(spark, data_dir(FOLDER), data_dir(FOLDER), os.path.join(root, "estado"),
-                              os.path.join(root, "ckpt"), clock, with_queue=True, file_glob="acciones.parquet")
-    streamed = handler.current_queue(wl.work_queue(handler.t, clock))
+                              os.path.join(root, "ckpt"), clock, pages=(QUEUE,), file_glob="acciones.parquet")
+    streamed = handler.current_page(QUEUE)
     final = handler.t.replace(gestiones=handler.current_cases(), compromisos=handler.current_promises(),
                               contactos=handler.current_contacts())
     assert as_set(streamed) == as_set(wl.work_queue(final, clock))
