@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moraflow.functions.dates import add_business_days, local_date
+from moraflow.functions.dates import add_business_days, lit_date, local_date
 from moraflow.operators.notices import FINAL_WARNING, TERMINATION
 
 TOTAL = "decimal(28,2)"
@@ -75,3 +77,61 @@ def dedupe_contacts(contacts: DataFrame) -> DataFrame:
     first = F.min(F.struct("creado_en", "id")).alias("first")
     kept = contacts.groupBy(*CONTACT_CONTENT).agg(first, F.count("*").alias("copias"))
     return kept.select("first.id", *CONTACT_CONTENT, "first.creado_en", "copias")
+
+
+def contact_response(contacts: DataFrame, receipts: DataFrame, business_date: dt.date, zone: str, days: int = 7) -> DataFrame:
+    """Per type of contact, how many were followed by a payment within ``days`` days.
+
+    Contacts saved twice count once, and those whose days aren't over are left
+    out.  Every day with receipts is spread over the days whose contacts it
+    answers, so contacts meet it by an equality of account and day.
+    """
+    told = dedupe_contacts(contacts).select("folio", "tipo", local_date("fecha", zone).alias("dia"))
+    told = told.where(F.col("dia") <= F.date_sub(lit_date(business_date), days))
+    answered = receipts.select("folio", F.explode(F.sequence(F.date_sub("dia", days), F.col("dia"))).alias("dia")).distinct()
+    paid = told.join(answered.withColumn("pagado", F.lit(1)), ["folio", "dia"], "left")
+    found = paid.groupBy("tipo").agg(F.count("*").alias("contactos"), F.count("pagado").alias("con_pago"))
+    return found.withColumn("pct_con_pago", 100 * F.col("con_pago") / F.col("contactos"))
+
+
+def audit_notices(register: DataFrame, cases: DataFrame, zone: str) -> DataFrame:
+    """Accounts whose notices and case dates disagree, one row per kind of notice, with the first problem that holds."""
+    latest = F.max("generada_en").alias("ultima")
+    dates = {FINAL_WARNING: "fecha_carta", TERMINATION: "fecha_aviso_final"}
+    known = register.where(F.col("tipo").isin(*dates)).groupBy("folio", "tipo")
+    # the greatest pair has the latest time, and a path if any notice of that time has one
+    issued = known.agg(latest, F.max(F.struct("generada_en", F.col("archivo_path").isNotNull().alias("guardada"))).alias("nueva"))
+    kinds = F.explode(F.array(*[F.struct(F.lit(kind).alias("tipo"), F.col(date).alias("fecha_caso")) for kind, date in dates.items()]))
+    told = cases.select("folio", F.lit(True).alias("hay_caso"), kinds.alias("caso")).select("folio", "hay_caso", "caso.*")
+    both = issued.join(told, ["folio", "tipo"], "full").withColumn("ultima_emision", local_date("ultima", zone))
+    problem = (F.when(F.col("hay_caso").isNull(), "sin_caso").when(F.col("fecha_caso").isNull(), "sin_fecha")
+               .when(F.col("ultima").isNull(), "sin_carta").when(F.col("ultima_emision") != F.col("fecha_caso"), "fecha_distinta")
+               .when(~F.col("nueva.guardada"), "sin_archivo"))
+    both = both.where("ultima is not null or fecha_caso is not null")
+    return both.select("folio", "tipo", "ultima_emision", "fecha_caso", problem.alias("problema")).where("problema is not null")
+
+
+def overdue_movements(accounts: DataFrame) -> DataFrame:
+    """What changed from each overdue report to the next, one row per account in either.
+
+    ``accounts`` holds every report's accounts: ``file``, ``file_seq``,
+    ``folio``, ``parcialidades`` and ``monto``.  Each account counts in its own
+    report and, as what was before, in the next one, so a single grouping
+    compares them.
+    """
+    order = Window.orderBy("file_seq", "file")  # over one row per report
+    reports = accounts.groupBy("file").agg(F.min("file_seq").alias("file_seq"))
+    reports = reports.select("file", F.lead("file").over(order).alias("siguiente"), (F.row_number().over(order) == 1).alias("primero"))
+    values = F.struct("parcialidades", "monto")
+    entries = F.array(
+        F.when(~F.col("primero"), F.struct(F.col("file").alias("reporte"), F.lit(None).cast("struct<parcialidades:int,monto:decimal(18,2)>").alias("antes"), values.alias("ahora"))),
+        F.when(F.col("siguiente").isNotNull(), F.struct(F.col("siguiente").alias("reporte"), values.alias("antes"), F.lit(None).cast("struct<parcialidades:int,monto:decimal(18,2)>").alias("ahora"))),
+    )
+    spread = accounts.join(reports, "file").select("folio", F.explode(F.array_compact(entries)).alias("e")).select("folio", "e.*")
+    both = spread.groupBy("reporte", "folio").agg(F.first("antes", True).alias("antes"), F.first("ahora", True).alias("ahora"))
+    before, now = (F.coalesce(F.col(f"{side}.parcialidades"), F.lit(0)) for side in ("antes", "ahora"))
+    movement = (F.when(F.col("antes").isNull(), "entra").when(F.col("ahora").isNull(), "sale")
+                .when(now > before, "empeora").when(now < before, "mejora").otherwise("igual"))
+    return both.select(
+        "reporte", "folio", F.col("antes.parcialidades").alias("parcialidades_antes"), F.col("ahora.parcialidades").alias("parcialidades"),
+        F.col("antes.monto").alias("monto_antes"), F.col("ahora.monto").alias("monto"), movement.alias("movimiento"))

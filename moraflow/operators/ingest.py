@@ -245,6 +245,17 @@ def newest_mirror(raw: DataFrame, kind: str, now: dt.datetime, policy: Policy =
     return conform(_last_per_folio(rows) if kind in DEDUPED_KINDS else _every_line(rows), current, kind, now, full)
 
 
+def overdue_accounts(raw: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """The accounts of every overdue report: ``file``, ``file_seq``, ``folio``, overdue instalments and amount."""
+    kind = "saldos_vencidos"
+    kinds = classify_reports(raw, policy).filter(F.col("tipo") == F.lit(kind)).select("file", "tipo")
+    headers = {name: (header, rule) for name, header, rule in MIRRORS[kind]}
+    specs = [(name, cell(headers[column][0]), headers[column][1])
+             for name, column in (("parcialidades", "parcialidades_vencidas"), ("monto", "monto_vencido"))]
+    kept = clean_columns(_last_per_folio(_typed_rows(raw, kinds)), specs, keep=["file", "file_seq", "_folio"])
+    return kept.select("file", "file_seq", F.col("_folio").alias("folio"), "parcialidades", "monto")
+
+
 def _date_headers(kind: str) -> list[str]:
     return [h for _, h, rule in MIRRORS[kind] if rule == "date"]
 

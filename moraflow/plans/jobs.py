@@ -632,6 +632,23 @@ def dedupe_contacts(spark, tables_dir) -> DataFrame:
     return fu.dedupe_contacts(Tables(spark, tables_dir).contactos)
 
 
+def contact_response(spark, tables_dir) -> DataFrame:
+    """How often each type of contact is followed by a payment within a week."""
+    t, clock = _ctx(spark, tables_dir)
+    return fu.contact_response(t.contactos, t.receipts, clock.business_date, POLICY.business_zone)
+
+
+def audit_notices(spark, tables_dir) -> DataFrame:
+    """Notices and case dates that disagree."""
+    t, _ = _ctx(spark, tables_dir)
+    return fu.audit_notices(t.cartas, t.gestiones, POLICY.business_zone)
+
+
+def overdue_movements(spark, tables_dir) -> DataFrame:
+    """Accounts that entered, left, got worse or got better from each overdue report to the next."""
+    return fu.overdue_movements(ig.overdue_accounts(Tables(spark, tables_dir).reportes_crudos, POLICY))
+
+
 # Streams -----------------------------------------------------------------------
 
 def _stream_dirs(spark, name: str) -> tuple[str, str]:

@@ -74,3 +74,39 @@ def test_workbooks_decode_apart_and_faults_are_told(spark, scratch_dir):
     assert {(r.file, r.row_no, r.cells["Folio "], r.cells["Monto"]) for r in found.collect()} == {
         x for n in range(1, 12) for x in ((f"f{n}", 2, f" {n}", "1234.5"), (f"f{n}", 4, "x", "0.0000001"))}
     assert rows(workbook_faults(table)) == {("f0", "vacio"), ("bad", "ilegible")}
+
+
+def test_contacts_followed_by_a_payment(spark):
+    # Monday 2025-06-30: contacts up to the 23rd count. Late in the evening local time it is the next day in UTC.
+    saved = [("a", "7", "2025-06-11 02:00:00", "Llamada"), ("b", "7", "2025-06-11 02:00:00", "Llamada"), ("c", "7", "2025-06-01 18:00:00", "Llamada"),
+             ("d", "8", "2025-06-10 18:00:00", None), ("e", "7", "2025-06-24 18:00:00", "Llamada")]
+    contacts = spark.createDataFrame(saved, "id string, folio string, en string, tipo string").selectExpr(
+        "id", "folio", "timestamp(en) fecha", "tipo", "string(null) descripcion", "string(null) agente", "timestamp(en) creado_en")
+    receipts = spark.createDataFrame([("7", dt.date(2025, 6, 17)), ("7", dt.date(2025, 6, 9)), ("08", dt.date(2025, 6, 10))], "folio string, dia date")
+    assert rows(fu.contact_response(contacts, receipts, dt.date(2025, 6, 30), ZONE)) == {("Llamada", 2, 1, 50.0), (None, 1, 0, 0.0)}
+
+
+def test_notices_and_cases_that_disagree(spark):
+    day = lambda d: dt.date(2025, 6, d)
+    register = spark.createDataFrame(
+        [("1", "precancelacion", 3, "p"), ("2", "precancelacion", 3, None), ("2", "precancelacion", 3, "p"), ("3", "precancelacion", 3, "p"),
+         ("4", "precancelacion", 3, "p"), ("5", "rescision", 3, None), ("5", "rescision", 2, "p"), ("6", "otra", 3, None), ("9", "rescision", 3, "p")],
+        "folio string, tipo string, d int, archivo_path string").selectExpr("folio", "tipo", "timestamp(make_date(2025, 6, d)) + interval 18 hours generada_en", "archivo_path")
+    cases = spark.createDataFrame(
+        [("1", day(3), None), ("2", day(3), None), ("3", day(4), None), ("4", None, None), ("5", None, day(3)), ("6", None, None), ("7", day(5), day(6))],
+        "folio string, fecha_carta date, fecha_aviso_final date")
+    assert rows(fu.audit_notices(register, cases, ZONE)) == {
+        ("3", "precancelacion", day(3), day(4), "fecha_distinta"), ("4", "precancelacion", day(3), None, "sin_fecha"),
+        ("5", "rescision", day(3), day(3), "sin_archivo"), ("7", "precancelacion", None, day(5), "sin_carta"),
+        ("7", "rescision", None, day(6), "sin_carta"), ("9", "rescision", day(3), None, "sin_caso")}
+
+
+def test_movements_between_overdue_reports(spark):
+    reports = {("a", 1): {"1": 3, "2": 1, "3": None}, ("b", 2): {"1": 4, "3": 0, "4": 2}, ("c", 2): {"1": 2, "2": 1, "4": 2}}
+    accounts = [(file, seq, folio, n, Decimal(10)) for (file, seq), held in reports.items() for folio, n in held.items()]
+    table = spark.createDataFrame(accounts, "file string, file_seq int, folio string, parcialidades int, monto decimal(18,2)")
+    found = fu.overdue_movements(table)
+    assert rows(found.select("reporte", "folio", "parcialidades_antes", "parcialidades", "movimiento")) == {
+        ("b", "1", 3, 4, "empeora"), ("b", "2", 1, None, "sale"), ("b", "3", None, 0, "igual"), ("b", "4", None, 2, "entra"),
+        ("c", "1", 4, 2, "mejora"), ("c", "2", None, 1, "entra"), ("c", "3", 0, None, "sale"), ("c", "4", 2, 2, "igual")}
+    assert rows(found.where("movimiento = 'sale'").select("monto_antes", "monto")) == {(Decimal(10), None)}
