@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from html.parser import HTMLParser
@@ -47,8 +49,6 @@ ENDS_PARAGRAPH = BLOCK - {"html", "body", "td", "th", "tr", "tbody", "thead", "t
 HEAD_ONLY = frozenset("head title style script noscript template link meta base".split())
 _INVISIBLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.IGNORECASE)
 _SPACES = re.compile(r"[ \t\n\r\f]+")
-#: Elements deeper than this hang on the deepest one, which bounds the rendering's recursion.
-DEEPEST = 200
 
 
 class Element:
@@ -71,9 +71,18 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", {})
         self.open = [self.root]
+        self.within: Counter[str] = Counter()  # open elements of each kind
+        self.deepest = 1
+
+    def _leave(self, at: int) -> None:
+        """End the open elements from this level on."""
+        self.within.subtract(element.tag for element in self.open[at:])
+        del self.open[at:]
 
     def _close(self, tags: set[str] | frozenset[str], limits: set[str] | frozenset[str]) -> None:
         """End the outermost open element of these kinds within the nearest limit."""
+        if not any(self.within[tag] for tag in tags):
+            return
         found = None
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in limits:
@@ -81,21 +90,23 @@ class TreeBuilder(HTMLParser):
             if self.open[at].tag in tags:
                 found = at
         if found:
-            del self.open[found:]
+            self._leave(found)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "html":
             return
         if tag not in HEAD_ONLY and self.open[-1].tag == "head":
-            self.open.pop()
+            self._leave(-1)
         if tag in ENDS_PARAGRAPH:
             self._close({"p"}, {"table", "td", "th", "button", "object"})
         if tag in IMPLIED:
             self._close(*IMPLIED[tag])
         element = Element(tag, dict(attrs))
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag not in VOID:
             self.open.append(element)
+            self.within[tag] += 1
+            self.deepest = max(self.deepest, len(self.open))
         if tag == "textarea":
             self.set_cdata_mode(tag)  # tags in it are text
 
@@ -103,19 +114,25 @@ class TreeBuilder(HTMLParser):
         self.handle_starttag(tag, attrs)
         within = next((e.tag for e in reversed(self.open[:-1]) if e.tag in FOREIGN or e.tag == "foreignobject"), "")
         if self.open[-1].tag == tag and (tag in FOREIGN or within in FOREIGN):
-            self.open.pop()
+            self._leave(-1)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Declarations that HTML doesn't know, such as ``<![if ...]>``, count as comments."""
+        return super().parse_marked_section(i, report) if self.rawdata.startswith("<![CDATA[", i) else self.parse_bogus_comment(i)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.within[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
-                del self.open[at:]
+                self._leave(at)
                 return
             if self.open[at].tag in ("td", "th", "table") and tag not in ("tr", "table", "tbody", "thead", "tfoot"):
                 return
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self._leave(-1)
         if self.cdata_elem == "textarea":
             data = unescape(data)
             if not self.open[-1].children:
@@ -376,6 +393,8 @@ def visible_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    # rendering goes down with the elements, which takes a few calls a level
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 1000 + 6 * builder.deepest))
     page = Page()
     _render(builder.root, page)
     lines = page.text()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moraflow.llm import textarrays
 from moraflow.llm.meeting import Entries, shared_keys
+from moraflow.session import checkpoint_dir
 
 #: Windows of up to this many words are searched for without a shorter level before them.
 SHORTEST = 7
@@ -139,6 +140,16 @@ def _kept(texts: textarrays.Texts, gone: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(content))
 
 
+def _one_text_each(docs: DataFrame) -> DataFrame:
+    """Join the texts of rows that repeat a doc_id; the texts of all others stay where they are."""
+    checkpoint_dir(docs.sparkSession)
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if not repeated.limit(1).count():
+        return docs
+    joined = docs.join(repeated, "doc_id", "left_semi").distinct().groupBy("doc_id").agg(F.array_join(F.sort_array(F.collect_list("text")), "\n").alias("text"))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(joined)
+
+
 def drop_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
     """Documents without the words that lie in a passage of an earlier document.
 
@@ -148,9 +159,10 @@ def drop_repeated_passages(docs: DataFrame, words: int = 13) -> DataFrame:
     but ASCII white space and stay unchanged.  Returns ``doc_id``, ``text`` (the
     words left, joined by single spaces), ``n_words`` and ``n_removed``.  A null
     text has no words and gives an empty text.  Rows that repeat a doc_id are
-    one document; rows without a doc_id are left out.
+    one document: its different texts, in their own order, are read as one.
+    Rows without a doc_id are left out.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = _one_text_each(docs.select("doc_id", "text").where("doc_id is not null"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

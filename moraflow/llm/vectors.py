@@ -163,16 +163,20 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     the directions into cells, one for every 500 vectors and at most 1,000.
     Every vector is compared with those of its label in its three nearest cells,
     in blocks.  Two near vectors nearly always have one of these in common: over
-    51,282 vectors in 102 cells all but one in 10,000 links are found.
+    51,282 clustered vectors in 102 cells all but one in 10,000 links are found.
+    Of vectors scattered evenly over 64 dimensions, pairs right at the threshold
+    are found in 98 % of cases with 100 cells and in 93 % with 1,000.
 
     Returns one row per vector: ``vec_id``, ``n_links``, ``component_id`` (the
     smallest vec_id reachable over links, itself included) and ``kept``.  A
     vector that is null, empty, zero or holds null or non-finite components, and
-    one without a label, links with nothing.  Rows that repeat a vec_id are one
-    vector; rows without one are left out.
+    one without a label, links with nothing.  Of rows that repeat a vec_id only
+    the one with the smallest label, then the smallest vector, counts; rows
+    without a vec_id are left out.
     """
     vectors = vectors.select("vec_id", "embedding", "label").where("vec_id is not null")
-    live = usable(vectors).where("label is not null").where(F.exists("embedding", lambda x: x != 0)).distinct()
+    live = usable(vectors).where("label is not null").where(F.exists("embedding", lambda x: x != 0))
+    live = live.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("first")).select("vec_id", "first.*")
     alike = live.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     checkpoint_dir(vectors.sparkSession)
     alike = alike.checkpoint()

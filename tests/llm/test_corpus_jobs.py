@@ -128,6 +128,13 @@ def test_repeated_passages_equal_a_plain_search(docs, words):
     assert passages.drop_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_id_leaves_other_documents_alone(spark):
+    own, other = (" ".join(f"{letter}{n}" for n in range(43)) for letter in "xy")
+    rows = [(0, other), (1, own), (2, other), (2, "only three words"), (2, other), (3, own)]
+    found = {r.doc_id: (r.n_words, r.n_removed) for r in passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: (43, 0), 1: (43, 0), 2: (46, 43), 3: (43, 43)}
+
+
 def _embeddings(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(150, 8))
@@ -164,6 +171,8 @@ def test_near_vectors_equal_all_pairs(spark):
     expected = {i: (sum(i in link for link in links), root[i], root[i] == i) for i in labels}
     assert {r.vec_id: tuple(r)[1:] for r in vectors.near_vectors(table).collect()} == expected
     assert vectors.near_vectors(table.limit(0)).count() == 0
+    twice = spark.createDataFrame([(1, [1.0, 0.0], 1), (1, [1.0, 0.01], 1), (2, [0.0, 1.0], 1)], table.schema)
+    assert {tuple(r) for r in vectors.near_vectors(twice).collect()} == {(1, 0, 1, True), (2, 0, 2, True)}
 
 
 def test_connected_joins_long_chains(spark):
@@ -250,3 +259,9 @@ def test_corpus_has_the_wanted_shares_and_every_clean_document(spark, tmp_path,
     used = [r.doc_id for r in corpus_pipeline.mix_domains(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()]
     assert set(used) == {n for n, k in kind.items() if k != "toxic"}
     assert sum(kind[n] == "good" for n in used) / len(used) == pytest.approx(0.75, abs=0.03)
+
+
+def test_a_document_given_several_times_is_used_as_often(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "a b", 7)] * 3 + [(2, None, 8)], "doc_id long, text string, uses int")
+    assert sorted(tuple(r) for r in corpus_pipeline.mix_domains(spark, docs, str(tmp_path)).collect()) == [(1, "a b", 7)] * 3 + [(2, None, 8)]

@@ -58,3 +58,10 @@ def test_captures_are_judged_as_of_their_day(spark):
         (6, True, "a.example.org"), (7, False, None), (8, False, None), (9, False, None)}
     assert next(r.since for r in found if r.page_id == 2) == dt.date(2024, 1, 10)
     assert site_lists.judge(made.limit(0), entries).count() == 0
+
+
+def test_deep_and_malformed_pages_keep_their_rules():
+    deep = "<b>" * 250 + "<script>var x</script><p hidden>no</p><table><tr><td>a</td><td>b</td></tr></table>" + "<div>" * 3000 + "end"
+    assert page_text.visible_text(deep).split() == ["a", "b", "end"]
+    assert "a  b" in page_text.visible_text(deep)
+    assert page_text.visible_text("one <![foo bar]> two <![if !IE]>three<![endif]>") == "one two three"
