@@ -37,8 +37,10 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out toxic text, and repeat good or poor text, whichever is too scarce for its wanted share."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
     rates = mixing.mix(docs, queries.domains(labels), queries.DOMAIN_WEIGHTS, repeat=True)
+    rates = rates.groupBy("doc_id").agg(F.max("rate").alias("rate"))  # rows that repeat a doc_id are used alike
     uses = rates.select("doc_id", mixing.uses(F.col("rate"), F.col("doc_id")).alias("uses")).where("uses > 0")
-    return docs.join(uses, "doc_id").withColumn("use", F.explode(F.sequence(F.lit(1), F.col("uses")))).select(docs.columns)
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(uses, "doc_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("uses")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
