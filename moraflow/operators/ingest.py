@@ -229,16 +229,21 @@ def conform(kept: DataFrame, current: DataFrame, kind: str, now: dt.datetime, fu
     return out if full else out.select(*CONFORM_COLUMNS[kind])
 
 
-def newest_mirror(raw: DataFrame, kind: str, now: dt.datetime, policy: Policy = Policy(), full: bool = False) -> DataFrame:
+def newest_files(raw: DataFrame, wanted: tuple[str, ...] = KINDS, policy: Policy = Policy()) -> dict[str, str]:
+    """The current file of every wanted kind that the batch supplies: at most six short strings."""
+    kinds = classify_reports(raw, policy).filter(F.col("tipo").isin(*wanted))
+    usable = (F.col("tipo") == F.lit("inventario")) | F.col("_folio").isNotNull()
+    return {row["tipo"]: row["file"] for row in current_files(_typed_rows(raw, kinds).filter(usable)).collect()}
+
+
+def newest_mirror(raw: DataFrame, kind: str, now: dt.datetime, policy: Policy = Policy(), full: bool = False,
+                  newest: str | None = None) -> DataFrame:
     """Typed mirror rows of one kind, read from its current file alone.
 
-    The current file is found first, by an aggregate over all files, so the
-    cells of other files are never shuffled or stored.
+    The current file, unless given as ``newest``, is found first, by an aggregate
+    over all files, so the cells of other files are never shuffled or stored.
     """
-    kinds = classify_reports(raw, policy).filter(F.col("tipo") == F.lit(kind))
-    usable = F.lit(True) if kind == "inventario" else as_folio(cell(FOLIO_HEADER[kind])).isNotNull()
-    filled = raw.filter(usable).groupBy("file").agg(F.max("file_seq").alias("file_seq")).join(kinds.select("file"), "file")
-    newest = filled.agg(F.max_by("file", "file_seq").alias("file")).first()["file"]
+    newest = newest or newest_files(raw, (kind,), policy).get(kind)
     own = raw.filter(F.col("file") == F.lit(newest))
     current = raw.sparkSession.createDataFrame([(newest, kind)], "file string, tipo string")
     rows = _typed_rows(own, current)
@@ -253,7 +258,8 @@ def overdue_accounts(raw: DataFrame, policy: Policy = Policy()) -> DataFrame:
     specs = [(name, cell(headers[column][0]), headers[column][1])
              for name, column in (("parcialidades", "parcialidades_vencidas"), ("monto", "monto_vencido"))]
     kept = clean_columns(_last_per_folio(_typed_rows(raw, kinds)), specs, keep=["file", "file_seq", "_folio"])
-    return kept.select("file", "file_seq", F.col("_folio").alias("folio"), "parcialidades", "monto")
+    checkpoint_dir(raw.sparkSession)
+    return kept.select("file", "file_seq", F.col("_folio").alias("folio"), "parcialidades", "monto").checkpoint()
 
 
 def _date_headers(kind: str) -> list[str]:

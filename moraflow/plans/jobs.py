@@ -413,32 +413,32 @@ def import_reports(spark, tables_dir) -> DataFrame:
     return ig.ReportBatch(t.reportes_crudos, POLICY).log()
 
 
-def imported_tables(spark, tables_dir, batch: "ig.ReportBatch", clock) -> Tables:
-    """The stored tables with every supplied mirror replaced by the batch's rows.
+#: What the reconciliation reads of the mirrors that an import replaces.
+RECONCILED = {"expedientes": ("status", "saldo_total"), "saldos_vencidos": ("folio", "monto_vencido"),
+              "pagos": ("folio", "fecha_comprobante", "monto_pagado")}
 
-    Each new mirror feeds several steps of the reconciliation, so it is
-    checkpointed once (in the shared checkpoint folder) instead of being
-    cleaned again in every branch.
+
+def imported_tables(spark, tables_dir, current: dict[str, str], clock) -> Tables:
+    """The stored tables with every supplied mirror replaced by the columns of it that reconciling needs.
+
+    Each new mirror feeds several steps, so it is checkpointed once (in the shared
+    checkpoint folder) instead of being cleaned again in every branch.
     """
     t = Tables(spark, tables_dir)
-    supplied = batch.supplied_kinds()
-    stored = {"expedientes", "saldos_vencidos", "pagos"}
     checkpoint_dir(spark)
-    swaps = {k: batch.mirror(k, clock.now, full=True).checkpoint(eager=True) for k in supplied if k in stored}
-    return t.replace(**swaps)
+    return t.replace(**{
+        kind: ig.newest_mirror(t.reportes_crudos, kind, clock.now, POLICY, full=True, newest=current[kind]).select(*columns).checkpoint()
+        for kind, columns in RECONCILED.items() if kind in current})
 
 
 def import_and_reconcile(spark, tables_dir, actor: str = "Sistema") -> DataFrame:
     """Import the raw batch, then reconcile over the new mirrors; no row when nothing loaded."""
     t, clock = _ctx(spark, tables_dir)
-    batch = ig.ReportBatch(t.reportes_crudos, POLICY)
-    after = imported_tables(spark, tables_dir, batch, clock)
+    current = ig.newest_files(t.reportes_crudos, policy=POLICY)
+    after = imported_tables(spark, tables_dir, current, clock)
     out = rc.post_import(after.gestiones, after.saldos_vencidos, after.compromisos, after.pagos, after.expedientes,
                          after.snapshots_cartera, clock, actor, POLICY)
-    summary = out["summary"]
-    if not batch.supplied_kinds():
-        return summary.limit(0)
-    return summary
+    return out["summary"] if current else out["summary"].limit(0)
 
 
 # Action log ------------------------------------------------------------------

@@ -10,7 +10,8 @@ from moraflow.sources.tables import Tables
 from tests.conftest import data_dir
 
 # Jobs that run streams or write files are checked by their own tests.
-SKIP = {"stream_case_state", "stream_portfolio", "stream_upcoming", "stream_work_queue", "stream_daily_goal", "run_live_service"}
+SKIP = {"stream_case_state", "stream_portfolio", "stream_upcoming", "stream_work_queue", "stream_daily_goal", "run_live_service",
+        "serve_live_views"}
 
 
 def _is_job(name, fn) -> bool:
@@ -22,9 +23,10 @@ def _is_job(name, fn) -> bool:
 
 JOBS = sorted(name for name, fn in vars(jobs).items() if _is_job(name, fn))
 # A window over no partition key is allowed only on tables with a fixed bound: the daily snapshot
-# series (one row per calendar day), per-partition row counts used to number sorted rows, and
+# series (one row per calendar day), the overdue reports (one row per file), per-partition row counts used to number sorted rows, and
 # queue counts per agent (one row per staff name).
-BOUNDED_WINDOW = re.compile(r"\[fecha#\d+ ASC NULLS FIRST\]|\[_part#\d+ ASC NULLS FIRST\]|_por_agente_sin_asignar")
+BOUNDED_WINDOW = re.compile(r"\[fecha#\d+ ASC NULLS FIRST\]|\[_part#\d+ ASC NULLS FIRST\]|_por_agente_sin_asignar"
+                            r"|\[file_seq#\d+ ASC NULLS FIRST, file#\d+ ASC NULLS FIRST\]")
 
 
 def plan_text(df) -> str:
