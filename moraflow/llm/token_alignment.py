@@ -31,7 +31,7 @@ from moraflow.session import checkpoint_dir
 #: The most common pairs, whose counts every task gets (16 bytes each).
 COMMON_PAIRS = 1 << 20
 #: Tokens aligned in one go, and pairs a task holds before it passes their counts on.
-SLICE_TOKENS, HELD_PAIRS = 1 << 20, 1 << 21
+SLICE_TOKENS, HELD_PAIRS = 1 << 17, 1 << 19
 #: Characters of text tokenized in one go; longer texts are cut between two plain words.
 LONG_TEXT = 1 << 20
 #: How byte-level vocabularies split text into words.
@@ -274,7 +274,7 @@ def align(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     sizes = tuple(pc.binary_length(t.tokens).to_numpy().astype(np.int64) for t in (one, two))
     written = _written(len(one.tokens), "|"), _written(len(two.tokens), ";")
 
-    counts = count_pairs(tokens, sizes)
+    counts = count_pairs(tokens, sizes).checkpoint()
     best = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("docs").alias("most"))  # at most one row an id
     told = counts.join(F.broadcast(best), F.shiftright("pair", 32) == F.col("a"))
     told = told.select("pair", F.when(F.col("docs") == F.col("most"), F.col("docs")).otherwise(-F.col("docs")).alias("docs"))
