@@ -18,7 +18,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -51,9 +51,9 @@ class ByteTokenizer:
         self.tokens = _by_id(vocabulary)
         self.encoding = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=vocabulary, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text with a space before it."""
-        return [self.encoding.encode_ordinary(" " + text) for text in texts]
+        return [self.encoding.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int32) for text in texts]
 
 
 class PieceTokenizer:
@@ -69,9 +69,11 @@ class PieceTokenizer:
             for i, piece in enumerate(pieces)
         ], pa.large_binary())
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text; the tokenizer itself puts a space before it."""
-        return self.processor.encode(texts, num_threads=1)
+        found = pa.array(self.processor.encode(texts, num_threads=1), pa.large_list(pa.int32()))
+        ids, bounds = found.flatten().to_numpy(), found.offsets.to_pylist()
+        return [ids[x:y] for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 def _plain_bytes(token: str) -> bytes:
@@ -111,7 +113,7 @@ def _parts(text: str) -> list[str]:
 def _encode(tokenizer: ByteTokenizer | PieceTokenizer, texts: list[str]) -> list[np.ndarray]:
     """Ids of every text, none where its tokens don't spell a space and the text."""
     parts = [_parts(text) if text else [] for text in texts]
-    encoded = [np.array(ids, np.int32) for ids in tokenizer.encode([part for own in parts for part in own])]
+    encoded = tokenizer.encode([part for own in parts for part in own])
     bounds = np.cumsum([0, *map(len, parts)]).tolist()
     found = [np.concatenate([np.zeros(0, np.int32), *encoded[x:y]]) for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
     spelled = tokenizer.tokens.take(pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
@@ -155,16 +157,25 @@ class Aligned:
         self.rows = len(batch)
         sides = [_flat(batch.column(name), size) for name, size in zip("ab", sizes, strict=True)]
         (self.a, self.a_doc, self.a_end), (self.b, self.b_doc, self.b_end) = sides
-        keys = ["doc", "end"]
-        ends = pa.table({"doc": self.a_doc, "end": self.a_end, "at": np.arange(len(self.a))})
-        both = ends.join(pa.table({"doc": self.b_doc, "end": self.b_end}), keys, join_type="inner", use_threads=False)
-        #: Tokens of ``a`` that end where one of ``b`` does, so that a group ends there.
-        self.closing = np.sort(both["at"].to_numpy())
+
+    @cached_property
+    def closing(self) -> np.ndarray:
+        """Tokens of ``a`` that end where one of ``b`` does, so that a group ends there.
+
+        Ends count on from document to document, so each names its document too.
+        """
+        ends = pa.table({"end": self.a_end, "at": np.arange(len(self.a))})
+        both = ends.join(pa.table({"end": self.b_end}), "end", join_type="inner", use_threads=False)
+        return np.sort(both["at"].to_numpy())
 
     def links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Document and ids of every two tokens that share bytes: one link up to each end of either."""
-        ends = np.union1d(self.a_end, self.b_end)
-        first, second = np.searchsorted(self.a_end, ends), np.searchsorted(self.b_end, ends)
+        length = int(self.a_end[-1]) + 1 if len(self.a) else 0
+        a_ends, b_ends = np.zeros(length, bool), np.zeros(length, bool)
+        a_ends[self.a_end] = True
+        b_ends[self.b_end] = True
+        ends = np.flatnonzero(a_ends | b_ends)
+        first, second = ((np.cumsum(x, dtype=np.int32) - x)[ends] for x in (a_ends, b_ends))  # tokens that ended before
         return self.a_doc[first], self.a[first], self.b[second]
 
     def groups(self) -> np.ndarray:

@@ -90,4 +90,4 @@ def test_byte_tokenizer_equals_the_vocabulary_files_own(files):
     tokenizer = Tokenizer.from_str(files[0])
     tokenizer.encode_special_tokens = True
     for text in TEXTS:
-        assert alignment.ByteTokenizer(files[0]).encode([text or ""])[0] == tokenizer.encode(" " + (text or ""), add_special_tokens=False).ids
+        assert alignment.ByteTokenizer(files[0]).encode([text or ""])[0].tolist() == tokenizer.encode(" " + (text or ""), add_special_tokens=False).ids
