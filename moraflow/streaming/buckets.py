@@ -10,19 +10,27 @@ from pyspark.sql.types import IntegerType, StructType
 
 from moraflow.sources.tables import COMPLETE, mark_complete, path_exists
 
-BUCKETS = 64
-
-
-def bucket_of(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
+#: Stored bytes of the largest table per bucket, and the bounds on the number of buckets.
+BUCKET_BYTES, FEWEST, MOST = 64 * 1024 * 1024, 4, 4096
 
 
 class BucketedTables:
     """Copies of a stream's tables as they were when it first started, stored once under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, largest: int, buckets: int | None = None):
+        """The number of buckets follows from the ``largest`` table's bytes unless given; a resumed run keeps the first one."""
         self.spark = spark
         self.root = root.rstrip("/")
+        path = f"{self.root}/buckets"
+        if not path_exists(spark, f"{path}/{COMPLETE}"):
+            number = buckets or min(MOST, max(FEWEST, largest // BUCKET_BYTES))
+            spark.range(number, number + 1).coalesce(1).write.mode("overwrite").parquet(path)
+            mark_complete(spark, path)
+        self.buckets = spark.read.parquet(path).first()[0]
+
+    def bucket(self, key: str) -> Column:
+        """The bucket of a key column's value."""
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int").alias("bucket")
 
     def store(self, name: str, make: Callable[[], DataFrame], key: str = "folio") -> None:
         """Keep the rows that ``make`` returns by the bucket of ``key``, unless an earlier run has done so.
@@ -35,7 +43,7 @@ class BucketedTables:
         rows = make()
         plain = [field.name for field in rows.schema if field.dataType.typeName() != "map"]
         salt = F.pmod(F.xxhash64(*plain), F.lit(4))
-        dealt = rows.withColumn("bucket", bucket_of(key)).repartition("bucket", salt).sortWithinPartitions("bucket", key)
+        dealt = rows.withColumn("bucket", self.bucket(key)).repartition("bucket", salt).sortWithinPartitions("bucket", key)
         dealt.write.mode("overwrite").partitionBy("bucket").parquet(path)
         # kept apart, as a table without rows leaves no file that tells its columns
         self.spark.createDataFrame([], rows.schema).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/columnas/{name}")

@@ -25,7 +25,7 @@ from moraflow.operators import worklist as wl
 from moraflow.operators.payments import PaymentLedger
 from moraflow.policy import Policy, RunClock
 from moraflow.sources.tables import Tables
-from moraflow.streaming.buckets import BucketedTables, bucket_of
+from moraflow.streaming.buckets import BucketedTables
 from moraflow.streaming.versioned import VersionedTable, with_batch
 
 #: Pages that a stream can keep current: the work queue, the overdue portfolio and the upcoming items.
@@ -67,7 +67,7 @@ class CaseStateStream:
     """
 
     def __init__(self, tables: Tables, state_dir: str, clock: RunClock, policy: Policy = Policy(),
-                 pages: tuple[str, ...] = ()):
+                 pages: tuple[str, ...] = (), buckets: int | None = None):
         self.spark = tables.spark
         self.root = state_dir.rstrip("/")
         self.clock = clock
@@ -78,7 +78,7 @@ class CaseStateStream:
         self.audit = VersionedTable(self.spark, self.root, "auditoria", "folio")
         self.views = {page: VersionedTable(self.spark, self.root, page, "folio") for page in pages}
         self.staff = tables.perfiles
-        self.base = BucketedTables(self.spark, f"{self.root}/base")
+        self.base = BucketedTables(self.spark, f"{self.root}/base", max(map(tables.bytes_of, ("gestiones", "compromisos", "contactos"))), buckets)
         self.t = self._lay_out(tables)
 
     def _lay_out(self, tables: Tables) -> Tables:
@@ -111,10 +111,10 @@ class CaseStateStream:
 
     # Stored actions, bucketed by folio so a batch reads only the buckets it touches.
     def _store_actions(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("bucket", bucket_of("folio")).write.mode("overwrite").partitionBy("bucket").parquet(
+        batch.withColumn("bucket", self.base.bucket("folio")).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{self.root}/acciones/batch={batch_id}")
         made = batch.where("kind = 'promise'").select(F.col("action_id").alias("id"), "folio")
-        made.withColumn("bucket", bucket_of("id")).write.mode("overwrite").partitionBy("bucket").parquet(
+        made.withColumn("bucket", self.base.bucket("id")).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{self.root}/promesas_nuevas/batch={batch_id}")
 
     def stored_actions(self, upto: int | None = None) -> DataFrame:
@@ -129,7 +129,7 @@ class CaseStateStream:
         """Folios of the batch's actions, and of the promises that its marks name, so marks by id stay exact across folios."""
         touched = batch.select("folio").distinct()
         named = batch.filter(F.col("promise_id").isNotNull()).select(F.col("promise_id").alias("id")).distinct()
-        buckets = _buckets(named.select(bucket_of("id").alias("bucket")))
+        buckets = _buckets(named.select(self.base.bucket("id")))
         if not buckets:
             return touched
         made = self._stored("promesas_nuevas", self.base.rows("promesas").schema, batch_id).where(F.col("bucket").isin(buckets))
@@ -140,7 +140,7 @@ class CaseStateStream:
         batch = batch.select(*schemas.ACCIONES.fieldNames())
         self._store_actions(batch, batch_id)
         touched = self._touched(batch, batch_id).cache()
-        buckets = _buckets(touched.select(bucket_of("folio").alias("bucket")))
+        buckets = _buckets(touched.select(self.base.bucket("folio")))
 
         def own(name: str) -> DataFrame:
             return self.base.rows(name, buckets).join(touched, "folio", "left_semi")

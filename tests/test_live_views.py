@@ -13,7 +13,6 @@ from moraflow.operators import worklist as wl
 from moraflow.plans import runs
 from moraflow.policy import Policy, RunClock
 from moraflow.sources.tables import Tables, publish_table, read_stored, table_path
-from moraflow.streaming.buckets import BUCKETS
 from moraflow.streaming.case_stream import PORTFOLIO, QUEUE, UPCOMING, CaseStateStream, scheduled_items
 from moraflow.streaming.versioned import VersionedTable
 from tests.conftest import data_dir
@@ -48,7 +47,7 @@ def test_pages_equal_the_batch_jobs_after_a_stop(spark, scratch_dir):
 
 def test_a_batch_reads_only_the_buckets_it_touches(spark, scratch_dir):
     t = Tables(spark, data_dir("sf0.01"))
-    stream = CaseStateStream(t, scratch_dir, RunClock.from_spark(spark))
+    stream = CaseStateStream(t, scratch_dir, RunClock.from_spark(spark), buckets=16)
     every, some = stream.base.rows("gestiones"), stream.base.rows("gestiones", [3, 5])
 
     def files_read(rows):
@@ -57,7 +56,7 @@ def test_a_batch_reads_only_the_buckets_it_touches(spark, scratch_dir):
         return plan.collectLeaves().head().metrics().apply("numFiles").value()
 
     of_both = [file for file in every.inputFiles() if "/bucket=3/" in file or "/bucket=5/" in file]
-    assert files_read(every) == len(every.inputFiles()) > BUCKETS // 2
+    assert files_read(every) == len(every.inputFiles()) > 8
     assert 0 < files_read(some) == len(of_both)
     assert 0 < some.count() < every.count() == t.gestiones.count()
 
