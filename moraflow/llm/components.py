@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moraflow.session import checkpoint_dir
+from moraflow.llm.storing import stored
 
 
-def _nearest(links: DataFrame, side: str, other: str) -> DataFrame:
-    return links.groupBy(side).agg(F.min(other).alias("least"))
+def _nearest(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("least"))
+
+
+def _pair(node: str, root: str) -> Column:
+    return F.struct(F.col(node).alias("node"), F.col(root).alias("root"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one root, which has no root of its own."""
+    ends = F.array(F.struct(F.col("node"), F.lit(1).alias("roots")), F.struct(F.col("root").alias("node"), F.lit(0).alias("roots")))
+    seen = links.select(F.inline(ends)).groupBy("node").agg(F.sum("roots").alias("roots"), F.min("roots").alias("least"))
+    return seen.where("roots > 1 or (roots > 0 and least = 0)").isEmpty()
 
 
 def connected(links: DataFrame, node: str = "node", head: str = "head") -> DataFrame:
@@ -24,31 +35,22 @@ def connected(links: DataFrame, node: str = "node", head: str = "head") -> DataF
     component's smallest node itself and nodes without links have no row.  Node
     columns may be of any type that Spark can order; null nodes are ignored.
     """
-    checkpoint_dir(links.sparkSession)
     links = links.select(
         F.greatest(node, head).alias("node"), F.least(node, head).alias("root")
     ).where(F.col(node).isNotNull() & F.col(head).isNotNull() & (F.col("node") != F.col("root")))
-    links = links.distinct().checkpoint()
-    before = None
-    while True:
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
-            return links
-        before = now
-        both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+    links = stored(links.distinct())
+    while not _are_stars(links):
+        both = links.select(F.inline(F.array(_pair("node", "root"), _pair("root", "node"))))
         far = (
-            both.join(_nearest(both, "node", "root"), "node")
+            both.join(_nearest(both), "node")
             .where(F.col("root") > F.col("node"))
             .select(F.col("root").alias("node"), F.least("least", "node").alias("root"))
             .distinct()
         )
-        near = far.join(_nearest(far, "node", "root"), "node")
-        links = (
-            near.select("node", F.col("least").alias("root"))
-            .unionByName(near.where(F.col("root") != F.col("least")).select(F.col("root").alias("node"), F.col("least").alias("root")))
-            .distinct()
-            .checkpoint()
-        )
+        near = far.join(_nearest(far), "node")
+        hung = F.array(_pair("node", "least"), _pair("root", "least"))
+        links = stored(near.select(F.inline(hung)).where("node != root").distinct())
+    return links
 
 
 def reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:

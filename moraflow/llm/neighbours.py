@@ -26,6 +26,7 @@ from moraflow.llm import minhash, textarrays
 from moraflow.llm.blocks import deal
 from moraflow.llm.components import connected, reachable
 from moraflow.llm.meeting import Entries, shared_keys
+from moraflow.llm.storing import stored
 
 #: Bytes of text that one comparison block holds, and the least that a text counts for.
 BLOCK_BYTES, TEXT_BYTES = 2 << 20, 2 << 10
@@ -120,14 +121,14 @@ def groups(docs: DataFrame, shingler: Shingler, by_line: bool, threshold: float,
     places = _places(docs, by_line)
     at = F.struct("doc_id", "line_no")
     same = places.distinct().groupBy(*_NAME).agg(F.min(at).alias("at"), F.count("*").alias("copies"), F.first("bytes").alias("bytes"))
-    same = same.join(near, _NAME, "left").where("copies > 1 or group is not null").checkpoint()
+    same = stored(same.join(near, _NAME, "left").where("copies > 1 or group is not null"))
 
     wanted = same.where("group is not null").select("at.*", *_NAME, "copies", "bytes", "group")
     dealt = deal(wanted, ["group"], _NAME, F.greatest("bytes", F.lit(TEXT_BYTES)), BLOCK_BYTES)
     similar = _with_text(docs, dealt.withColumns({"group_name": F.col("group.name"), "group_more": F.col("group.more")}).drop("group", "bytes"), by_line)
-    similar = similar.groupBy("bundle", "low", "high").applyInArrow(
+    similar = stored(similar.groupBy("bundle", "low", "high").applyInArrow(
         lambda table: compare(table, shingler, threshold), "name long, more int, links long, head_name long, head_more int"
-    ).checkpoint()
+    ))
     roots = connected(similar.select(
         F.struct(*_NAME).alias("node"), F.struct(F.col("head_name").alias("name"), F.col("head_more").alias("more")).alias("head")
     ))
