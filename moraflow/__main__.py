@@ -17,6 +17,7 @@ RUNS = {
     "nightly": lambda spark, a: runs.run_nightly(spark, a.tables_dir, a.out_dir, importer=a.importer),
     "morning-queue": lambda spark, a: runs.run_morning_queue(spark, a.tables_dir, a.out_dir),
     "action-log": lambda spark, a: runs.run_action_log(spark, a.tables_dir, a.out_dir),
+    "assign": lambda spark, a: runs.run_assignment(spark, a.tables_dir, a.out_dir),
     "live": lambda spark, a: runs.run_live(spark, a.tables_dir, a.out_dir),
     "notices": lambda spark, a: runs.run_notices(spark, a.tables_dir, a.out_dir),
     "warnings": lambda spark, a: runs.run_notices(spark, a.tables_dir, a.out_dir, kinds=(FINAL_WARNING,)),

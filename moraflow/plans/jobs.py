@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from moraflow.functions.dates import add_business_days, lit_date
 from moraflow.operators import actions as ac
+from moraflow.operators import assignment as asg
 from moraflow.operators import dossier as ds
 from moraflow.operators import followup as fu
 from moraflow.operators import ingest as ig
@@ -611,6 +612,11 @@ def collector_workload(spark, tables_dir) -> DataFrame:
     return fu.collector_workload(overdue_portfolio(spark, tables_dir))
 
 
+def assign_collectors(spark, tables_dir) -> DataFrame:
+    """An active collector for every open overdue account, in even numbers."""
+    return asg.assign_collectors(overdue_portfolio(spark, tables_dir), Tables(spark, tables_dir).perfiles)
+
+
 def promise_outcomes_by_agent(spark, tables_dir) -> DataFrame:
     """Promises registered, kept, broken and pending per collector and month."""
     return fu.promise_outcomes(Tables(spark, tables_dir).compromisos, POLICY.business_zone)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from moraflow import schemas
 from moraflow.functions.labels import long_date
 from moraflow.operators import actions as ac
+from moraflow.operators import assignment as asg
 from moraflow.operators import ingest as ig
 from moraflow.operators import notices as nt
+from moraflow.operators import portfolio as pf
 from moraflow.operators import productivity as pr
 from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
@@ -157,6 +159,18 @@ def run_action_log(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     write_table(with_new_contacts(t.contactos, out["audit"]), out_dir, "contactos")
 
 
+def run_assignment(spark: SparkSession, tables_dir: str, out_dir: str, clock: RunClock | None = None,
+                   actor: str = "Sistema") -> DataFrame:
+    """Share accounts without an active owner out to collectors; writes who got which and the next cases."""
+    clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
+    t = Tables(spark, tables_dir)
+    portfolio = pf.overdue_portfolio(t.saldos_vencidos, t.expedientes, t.gestiones)
+    write_table(asg.assign_collectors(portfolio, t.perfiles), out_dir, "asignaciones")
+    assigned = read_stored(spark, out_dir, "asignaciones")
+    write_table(asg.with_owners(t.gestiones, assigned, actor, clock.now), out_dir, "gestiones")
+    return assigned
+
+
 def with_new_notices(stored: DataFrame, issued: DataFrame) -> DataFrame:
     """The notice register plus issued notices whose id it does not hold yet."""
     columns = schemas.CARTAS.fieldNames()
