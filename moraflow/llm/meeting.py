@@ -5,6 +5,10 @@ row per key would be too many rows to shuffle, so each task packs its entries
 into one binary row per partition.  It first links places with an equal key to
 the smallest of them and passes on only that one, so a key that is very common
 costs one entry a task.
+
+Where a key may be shared by chance, entries carry a mark of 64 bits as well,
+and only places whose marks agree in most bits are linked.  Else a few chance
+links would join ever more places into one group as a corpus grows.
 """
 
 from __future__ import annotations
@@ -15,12 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from moraflow.llm.components import reachable
+
 #: Entries a task holds before it passes them on.
 HELD_ENTRIES = 500_000
-_ENTRIES = "part int, keys binary, docs binary, places binary, head_docs binary, head_places binary"
+#: Entries with one key up to which all pairs of marks are compared at once, and up to which marks are compared at all.
+FEW_ALIKE, MOST_ALIKE = 64, 100_000
+_ENTRIES = "part int, keys binary, docs binary, places binary, marks binary, head_docs binary, head_places binary"
 _LINKS = "doc_id long, place int, head_doc long, head_place int"
 
-Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
+Entries = tuple[np.ndarray, ...]
 
 
 def _heads(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,9 +64,54 @@ def _linked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, across: bool
     return links, (keys[left], docs[left], places[left])
 
 
-def _packed(held: list[Entries], parts: int, across: bool) -> pa.RecordBatch:
-    links, (keys, docs, places) = _linked(*map(np.concatenate, zip(*held, strict=True)), across)
-    links = _distinct(*links)
+def _grown(marks: np.ndarray, differ: int) -> np.ndarray:
+    """The first entry that each is connected to, over entries whose marks differ in ``differ`` bits at most."""
+    root = np.arange(len(marks))
+    left, due = np.arange(len(marks)), []
+    while left.size:
+        if not due:
+            first, left = int(left[0]), left[1:]
+            due.append(first)
+        near = np.bitwise_count(marks[left] ^ marks[due.pop()]) <= differ
+        root[left[near]] = first
+        due += left[near].tolist()
+        left = left[~near]
+    return root
+
+
+def _alike(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, marks: np.ndarray, agree: int) -> list[np.ndarray]:
+    """Links that connect places with an equal key and marks that agree in ``agree`` bits or more.
+
+    A key with more than ``MOST_ALIKE`` places links them all, whatever their marks.
+    """
+    marks, places, docs, keys = _distinct(marks, places, docs, keys)
+    bounds = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
+    size = np.diff(bounds)
+    end = np.repeat(bounds[1:], size)
+    first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    at, step = np.flatnonzero(np.repeat(size <= FEW_ALIKE, size)), 1
+    while at.size:
+        at = at[at + step < end[at]]
+        near = at[np.bitwise_count(marks[at] ^ marks[at + step]) <= 64 - agree]
+        first.append(near)
+        second.append(near + step)
+        step += 1
+    for low, high in zip(bounds[:-1][size > FEW_ALIKE], bounds[1:][size > FEW_ALIKE], strict=True):
+        first.append(low + (_grown(marks[low:high], 64 - agree) if high - low <= MOST_ALIKE else np.zeros(high - low, np.int64)))
+        second.append(np.arange(low, high))
+    head = reachable(len(keys), np.concatenate(first), np.concatenate(second))
+    follows = head != np.arange(len(keys))
+    return [docs[follows], places[follows], docs[head[follows]], places[head[follows]]]
+
+
+def _packed(held: list[Entries], parts: int, across: bool, agree: int | None) -> pa.RecordBatch:
+    entries = tuple(map(np.concatenate, zip(*held, strict=True)))
+    if agree is None:
+        links, entries = _linked(*entries, across)
+        links = _distinct(*links)
+    else:
+        links, entries = [np.zeros(0, np.int64)] * 4, _distinct(*entries)
+    keys = entries[0]
     part = (keys.view(np.uint64) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
@@ -67,12 +120,14 @@ def _packed(held: list[Entries], parts: int, across: bool) -> pa.RecordBatch:
     for p in range(parts):
         at = order[cuts[p] : cuts[p + 1]]
         if len(at):
-            rows.append((p, keys[at].tobytes(), docs[at].tobytes(), places[at].tobytes(), None, None))
+            own = [c[at].tobytes() for c in entries]
+            rows.append((p, *own, *[None] * (6 - len(own))))
         if spread[p] < spread[p + 1]:
-            rows.append((p, None, *(c[spread[p] : spread[p + 1]].tobytes() for c in links)))
-    columns = list(zip(*rows, strict=True)) or [[]] * 6
-    kinds = [pa.int32(), *[pa.binary()] * 5]
-    names = ["part", "keys", "docs", "places", "head_docs", "head_places"]
+            docs, places, *heads = (c[spread[p] : spread[p + 1]].tobytes() for c in links)
+            rows.append((p, None, docs, places, None, *heads))
+    columns = list(zip(*rows, strict=True)) or [[]] * 7
+    kinds = [pa.int32(), *[pa.binary()] * 6]
+    names = ["part", "keys", "docs", "places", "marks", "head_docs", "head_places"]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
 
@@ -81,14 +136,16 @@ def _read(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, kind)
 
 
-def shared_keys(docs: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries]], across: bool = False) -> DataFrame:
+def shared_keys(docs: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[Entries]], across: bool = False, agree: int | None = None) -> DataFrame:
     """Links from places to the first place with the same key.
 
     ``entries`` turns a batch of ``docs`` into arrays of keys (int64),
     document ids (int64) and places (int32).  The links connect all places
     that share a key; they are not all pairs.  With ``across`` a place is
     linked only to one of a smaller document, and every place of the other
-    documents is.  Columns: ``doc_id``, ``place``, ``head_doc``, ``head_place``.
+    documents is.  With ``agree`` the entries have a fourth array, marks
+    (uint64), and places are connected only over marks that agree in so many
+    bits.  Columns: ``doc_id``, ``place``, ``head_doc``, ``head_place``.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
 
@@ -100,14 +157,15 @@ def shared_keys(docs: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[En
                 held.append(found)
                 count += len(found[0])
                 if count >= HELD_ENTRIES:
-                    yield _packed(held, parts, across)
+                    yield _packed(held, parts, across, agree)
                     held, count = [], 0
         if count:
-            yield _packed(held, parts, across)
+            yield _packed(held, parts, across, agree)
 
     def meet(table: pa.Table) -> pa.Table:
         own, known = table.filter(table["keys"].is_valid()), table.filter(table["keys"].is_null())
-        found, _ = _linked(_read(own["keys"], np.int64), _read(own["docs"], np.int64), _read(own["places"], np.int32), across)
+        entries = _read(own["keys"], np.int64), _read(own["docs"], np.int64), _read(own["places"], np.int32)
+        found = _linked(*entries, across)[0] if agree is None else _alike(*entries, _read(own["marks"], np.uint64), agree)
         names = (("docs", np.int64), ("places", np.int32), ("head_docs", np.int64), ("head_places", np.int32))
         earlier = [_read(known[name], kind) for name, kind in names]
         links = _distinct(*(np.concatenate(x) for x in zip(found, earlier, strict=True)))

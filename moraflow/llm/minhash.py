@@ -58,6 +58,22 @@ def band_keys(found: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def marks(found: np.ndarray) -> np.ndarray:
+    """64 bits per text, one of each MinHash value, taken in turn; like texts agree in more of them."""
+    bits = found[:, np.arange(64) % found.shape[1]] & np.uint32(1)
+    return np.packbits(bits.astype(bool), axis=1).ravel().view(np.uint64)
+
+
+def agreement(threshold: float, size: int) -> int:
+    """Bits of their marks in which texts of similarity ``threshold`` agree at least, but for one in 30,000.
+
+    Two MinHash values out of ``size`` are equal with the texts' similarity,
+    and unequal ones share a bit half the time; four standard deviations are allowed.
+    """
+    equal = (1 + threshold) / 2
+    return max(0, int(64 * (equal - 4 * np.sqrt(equal * (1 - equal) / min(64, size)))))
+
+
 def similar(sets: list[np.ndarray], threshold: float, columns: int = 4096) -> np.ndarray:
     """Which pairs of the given sets of hashes have a Jaccard similarity of ``threshold`` or more.
 

@@ -4,8 +4,8 @@ The text compared may be a whole document or one line of it.  Its place is the
 pair (document, line number), where a whole document is line 0, and its name
 is a 96-bit hash of its bytes, so that equal texts are one text from the start.
 
-1. Texts that agree in a whole band of their signatures are linked, which
-   gives candidate groups.
+1. Texts that agree in a whole band of their signatures, and in most bits of a
+   mark made from all of it, are linked, which gives candidate groups.
 2. The first copy of every text in a candidate group is fetched again.
 3. The texts of a group are compared with each other on their full shingle
    sets, in blocks of bounded size, which return counts and a spanning set of
@@ -76,8 +76,8 @@ def _places(docs: DataFrame, by_line: bool) -> DataFrame:
     return docs.mapInArrow(name, _PLACES)
 
 
-def _candidates(docs: DataFrame, shingler: Shingler, by_line: bool, bands: int, rows: int) -> DataFrame:
-    """Groups of different texts that are connected by equal bands: ``name``, ``more`` and ``group``."""
+def _candidates(docs: DataFrame, shingler: Shingler, by_line: bool, bands: int, rows: int, threshold: float) -> DataFrame:
+    """Groups of different texts that are connected by equal bands and like marks: ``name``, ``more`` and ``group``."""
 
     def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
         for _, _, texts in _pieces(batch, by_line):
@@ -89,9 +89,10 @@ def _candidates(docs: DataFrame, shingler: Shingler, by_line: bool, bands: int,
                 live = np.diff(part) > 0
                 found = minhash.signatures(hashes[part[0] : part[-1]], part - part[0], bands * rows)
                 keys = minhash.band_keys(found, bands, rows)[live]
-                yield keys.ravel(), np.repeat(names[start : start + step][live], bands), np.repeat(more[start : start + step][live], bands)
+                own = names[start : start + step], more[start : start + step], minhash.marks(found)
+                yield keys.ravel(), *(np.repeat(c[live], bands) for c in own)
 
-    links = shared_keys(docs, entries)
+    links = shared_keys(docs, entries, agree=minhash.agreement(threshold, bands * rows))
     near = connected(links.select(
         F.struct(F.col("doc_id").alias("name"), F.col("place").alias("more")).alias("node"),
         F.struct(F.col("head_doc").alias("name"), F.col("head_place").alias("more")).alias("head"),
@@ -117,7 +118,7 @@ def groups(docs: DataFrame, shingler: Shingler, by_line: bool, threshold: float,
     """
     docs = docs.select("doc_id", "text")
     bands, rows = minhash.banding(threshold, recall, most_hashes)
-    near = _candidates(docs, shingler, by_line, bands, rows)
+    near = _candidates(docs, shingler, by_line, bands, rows, threshold)
     places = _places(docs, by_line)
     at = F.struct("doc_id", "line_no")
     same = places.distinct().groupBy(*_NAME).agg(F.min(at).alias("at"), F.count("*").alias("copies"), F.first("bytes").alias("bytes"))
