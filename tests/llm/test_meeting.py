@@ -1,10 +1,14 @@
 """Places that share a key are linked only if their marks are alike."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from moraflow.llm import neighbours
 from moraflow.llm.components import reachable
 from moraflow.llm.meeting import shared_keys
+from moraflow.llm.textarrays import char_shingles
 
 
 @pytest.mark.parametrize("texts", [40, 300])
@@ -26,3 +30,18 @@ def test_chance_keys_do_not_join_unlike_places(spark, texts):
     assert len(set(expected)) >= 6
     assert np.array_equal(reachable(texts, links[:, 0], links[:, 1]), expected)
     assert len(links) < texts
+
+
+def test_lines_that_meet_by_chance_are_not_candidates(spark):
+    """Bands of one value let many unlike lines meet; only changed copies of a line stay in one group."""
+    draw = np.random.default_rng(5)
+    texts = []
+    for _ in range(20):
+        letters = draw.integers(97, 123, 80)
+        for at in (0, 30, 60, 79):  # invented lines, each with one letter changed
+            changed = letters.copy()
+            changed[at] = 48
+            texts.append(bytes(changed.tolist()).decode())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = neighbours._candidates(docs, partial(char_shingles, size=5), True, 64, 1, 0.8).groupBy("group").count()
+    assert [row["count"] for row in found.collect()] == [4] * 20
