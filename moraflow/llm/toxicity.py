@@ -248,7 +248,7 @@ def score_all(docs: DataFrame, labels: DataFrame, most_labelled: int = 40_000, m
     known = known.where(~held_out())
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     few = known.where(draw < most_labelled / max(1, known.count()))
-    telling = telling_signs(docs.join(few, "doc_id"))
+    telling = telling_signs(docs.join(F.broadcast(few), "doc_id"))  # so that no text is shuffled
     if not len(telling):
         return docs.select("doc_id", "held_out", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     read = read_signs(docs, telling).checkpoint()
