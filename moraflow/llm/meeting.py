@@ -6,9 +6,10 @@ into one binary row per partition.  It first links places with an equal key to
 the smallest of them and passes on only that one, so a key that is very common
 costs one entry a task.
 
-Where a key may be shared by chance, entries carry a mark of 64 bits as well,
-and only places whose marks agree in most bits are linked.  Else a few chance
-links would join ever more places into one group as a corpus grows.
+Where a key may be shared by chance, entries carry a mark of many bits as well,
+and only places whose marks agree in most bits are linked.  Chance links grow
+with the square of a corpus, and a few of them join ever more places into one
+group.  As marks tell such places apart, half of each key is enough to meet by.
 """
 
 from __future__ import annotations
@@ -50,6 +51,15 @@ def _distinct(*columns: np.ndarray) -> list[np.ndarray]:
     return [c[new] for c in columns]
 
 
+def _once(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, marks: np.ndarray) -> tuple[Entries, np.ndarray]:
+    """Entries in order of their keys, each place once a key, and their marks."""
+    order = np.lexsort((places, docs, keys))
+    columns = keys[order], docs[order], places[order]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return tuple(c[new] for c in columns), marks[order[new]]
+
+
 def _linked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, across: bool) -> tuple[list[np.ndarray], Entries]:
     """Links to the first place with the same key, and the entries that are left without one."""
     order, head = _heads(keys, docs, places)
@@ -64,6 +74,11 @@ def _linked(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, across: bool
     return links, (keys[left], docs[left], places[left])
 
 
+def _differ(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """In how many bits marks differ; a mark is a row of 64-bit numbers."""
+    return np.bitwise_count(one ^ two).sum(axis=-1, dtype=np.int32)
+
+
 def _grown(marks: np.ndarray, differ: int) -> np.ndarray:
     """The first entry that each is connected to, over entries whose marks differ in ``differ`` bits at most."""
     root = np.arange(len(marks))
@@ -72,7 +87,7 @@ def _grown(marks: np.ndarray, differ: int) -> np.ndarray:
         if not due:
             first, left = int(left[0]), left[1:]
             due.append(first)
-        near = np.bitwise_count(marks[left] ^ marks[due.pop()]) <= differ
+        near = _differ(marks[left], marks[due.pop()]) <= differ
         root[left[near]] = first
         due += left[near].tolist()
         left = left[~near]
@@ -84,7 +99,8 @@ def _alike(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, marks: np.nda
 
     A key with more than ``MOST_ALIKE`` places links them all, whatever their marks.
     """
-    marks, places, docs, keys = _distinct(marks, places, docs, keys)
+    (keys, docs, places), marks = _once(keys, docs, places, marks)
+    differ = 64 * marks.shape[1] - agree
     bounds = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
     size = np.diff(bounds)
     end = np.repeat(bounds[1:], size)
@@ -92,12 +108,12 @@ def _alike(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, marks: np.nda
     at, step = np.flatnonzero(np.repeat(size <= FEW_ALIKE, size)), 1
     while at.size:
         at = at[at + step < end[at]]
-        near = at[np.bitwise_count(marks[at] ^ marks[at + step]) <= 64 - agree]
+        near = at[_differ(marks[at], marks[at + step]) <= differ]
         first.append(near)
         second.append(near + step)
         step += 1
     for low, high in zip(bounds[:-1][size > FEW_ALIKE], bounds[1:][size > FEW_ALIKE], strict=True):
-        first.append(low + (_grown(marks[low:high], 64 - agree) if high - low <= MOST_ALIKE else np.zeros(high - low, np.int64)))
+        first.append(low + (_grown(marks[low:high], differ) if high - low <= MOST_ALIKE else np.zeros(high - low, np.int64)))
         second.append(np.arange(low, high))
     head = reachable(len(keys), np.concatenate(first), np.concatenate(second))
     follows = head != np.arange(len(keys))
@@ -110,11 +126,15 @@ def _packed(held: list[Entries], parts: int, across: bool, agree: int | None) ->
         links, entries = _linked(*entries, across)
         links = _distinct(*links)
     else:
-        links, entries = [np.zeros(0, np.int64)] * 4, _distinct(*entries)
+        links = [np.zeros(0, np.int64)] * 4
+        own, marks = _once(*entries)
+        entries = *own, marks
     keys = entries[0]
     part = (keys.view(np.uint64) % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    if agree is not None:
+        entries = (keys >> 32).astype(np.int32), *entries[1:]
     spread = np.linspace(0, len(links[0]), parts + 1).astype(np.int64)
     rows: list[tuple] = []
     for p in range(parts):
@@ -144,8 +164,8 @@ def shared_keys(docs: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[En
     that share a key; they are not all pairs.  With ``across`` a place is
     linked only to one of a smaller document, and every place of the other
     documents is.  With ``agree`` the entries have a fourth array, marks
-    (uint64), and places are connected only over marks that agree in so many
-    bits.  Columns: ``doc_id``, ``place``, ``head_doc``, ``head_place``.
+    (uint64, one or more in a row), and places are connected only over marks
+    that agree in so many bits.  Columns: ``doc_id``, ``place``, ``head_doc``, ``head_place``.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
 
@@ -164,8 +184,8 @@ def shared_keys(docs: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[En
 
     def meet(table: pa.Table) -> pa.Table:
         own, known = table.filter(table["keys"].is_valid()), table.filter(table["keys"].is_null())
-        entries = _read(own["keys"], np.int64), _read(own["docs"], np.int64), _read(own["places"], np.int32)
-        found = _linked(*entries, across)[0] if agree is None else _alike(*entries, _read(own["marks"], np.uint64), agree)
+        entries = _read(own["keys"], np.int64 if agree is None else np.int32), _read(own["docs"], np.int64), _read(own["places"], np.int32)
+        found = _linked(*entries, across)[0] if agree is None else _alike(*entries, _read(own["marks"], np.uint64).reshape(len(entries[0]), -1), agree)
         names = (("docs", np.int64), ("places", np.int32), ("head_docs", np.int64), ("head_places", np.int32))
         earlier = [_read(known[name], kind) for name, kind in names]
         links = _distinct(*(np.concatenate(x) for x in zip(found, earlier, strict=True)))

@@ -6,6 +6,8 @@ import numpy as np
 
 from moraflow.llm.textarrays import mix
 
+#: Bits that tell unlike texts apart before they are compared.
+MARK_BITS = 128
 _EMPTY = np.uint32(0xFFFFFFFF)
 
 
@@ -59,9 +61,12 @@ def band_keys(found: np.ndarray, bands: int, rows: int) -> np.ndarray:
 
 
 def marks(found: np.ndarray) -> np.ndarray:
-    """64 bits per text, one of each MinHash value, taken in turn; like texts agree in more of them."""
-    bits = found[:, np.arange(64) % found.shape[1]] & np.uint32(1)
-    return np.packbits(bits.astype(bool), axis=1).ravel().view(np.uint64)
+    """128 bits per text, one of each MinHash value, taken in turn; like texts agree in more of them.
+
+    A text's bits are a row of two numbers.
+    """
+    bits = found[:, np.arange(MARK_BITS) % found.shape[1]] & np.uint32(1)
+    return np.ascontiguousarray(np.packbits(bits.astype(bool), axis=1)).view(np.uint64)
 
 
 def agreement(threshold: float, size: int) -> int:
@@ -71,7 +76,7 @@ def agreement(threshold: float, size: int) -> int:
     and unequal ones share a bit half the time; four standard deviations are allowed.
     """
     equal = (1 + threshold) / 2
-    return max(0, int(64 * (equal - 4 * np.sqrt(equal * (1 - equal) / min(64, size)))))
+    return max(0, int(MARK_BITS * (equal - 4 * np.sqrt(equal * (1 - equal) / min(MARK_BITS, size)))))
 
 
 def similar(sets: list[np.ndarray], threshold: float, columns: int = 4096) -> np.ndarray:

@@ -90,7 +90,7 @@ def _candidates(docs: DataFrame, shingler: Shingler, by_line: bool, bands: int,
                 found = minhash.signatures(hashes[part[0] : part[-1]], part - part[0], bands * rows)
                 keys = minhash.band_keys(found, bands, rows)[live]
                 own = names[start : start + step], more[start : start + step], minhash.marks(found)
-                yield keys.ravel(), *(np.repeat(c[live], bands) for c in own)
+                yield keys.ravel(), *(np.repeat(c[live], bands, axis=0) for c in own)
 
     links = shared_keys(docs, entries, agree=minhash.agreement(threshold, bands * rows))
     near = connected(links.select(

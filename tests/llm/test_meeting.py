@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from moraflow.llm import neighbours
+from moraflow.llm import minhash, neighbours
 from moraflow.llm.components import reachable
 from moraflow.llm.meeting import shared_keys
 from moraflow.llm.textarrays import char_shingles
@@ -45,3 +45,16 @@ def test_lines_that_meet_by_chance_are_not_candidates(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = neighbours._candidates(docs, partial(char_shingles, size=5), True, 64, 1, 0.8).groupBy("group").count()
     assert [row["count"] for row in found.collect()] == [4] * 20
+
+
+@pytest.mark.parametrize(("similarity", "fewest", "most"), [(0.8, 0.999, 1), (0.3, 0, 0.01)])
+def test_marks_tell_unlike_texts_apart(similarity, fewest, most):
+    """Chance links grow with the square of a corpus, so marks have to stop nearly all of them."""
+    pairs, size, values = 3000, 300, 119
+    common = round(2 * size * similarity / (1 + similarity))
+    one, two = np.random.default_rng(8).integers(0, 2**64, (2, pairs, size), dtype=np.uint64)
+    two[:, :common] = one[:, :common]
+    firsts = np.arange(pairs + 1) * size
+    marks = [minhash.marks(minhash.signatures(x.ravel(), firsts, values)).reshape(pairs, -1) for x in (one, two)]
+    agreeing = 64 * marks[0].shape[1] - np.bitwise_count(marks[0] ^ marks[1]).sum(axis=1, dtype=int)
+    assert fewest <= np.mean(agreeing >= minhash.agreement(0.8, values)) <= most
