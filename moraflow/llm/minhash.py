@@ -74,9 +74,10 @@ def agreement(threshold: float, size: int) -> int:
 
     Two MinHash values out of ``size`` are equal with the texts' similarity,
     and unequal ones share a bit half the time; four standard deviations are allowed.
+    Values of a text with few shingles depend on each other, so no more than 64 count for that.
     """
     equal = (1 + threshold) / 2
-    return max(0, int(MARK_BITS * (equal - 4 * np.sqrt(equal * (1 - equal) / min(MARK_BITS, size)))))
+    return max(0, int(MARK_BITS * (equal - 4 * np.sqrt(equal * (1 - equal) / min(64, size)))))
 
 
 def similar(sets: list[np.ndarray], threshold: float, columns: int = 4096) -> np.ndarray:
