@@ -64,3 +64,18 @@ def reachable(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         if np.array_equal(least, root):
             return root
         root = least
+
+
+def spread(linked: np.ndarray) -> np.ndarray:
+    """The smallest position that each can reach, for a symmetric matrix of who is linked with whom."""
+    root = np.arange(len(linked))
+    left = np.ones(len(linked), dtype=bool)
+    for first in range(len(linked)):
+        due = [first] if left[first] else []
+        left[first] = False
+        while due:
+            found = np.flatnonzero(linked[due.pop()] & left)
+            left[found] = False
+            root[found] = first
+            due += found.tolist()
+    return root

@@ -80,7 +80,7 @@ def agreement(threshold: float, size: int) -> int:
     return max(0, int(MARK_BITS * (equal - 4 * np.sqrt(equal * (1 - equal) / min(64, size)))))
 
 
-def similar(sets: list[np.ndarray], threshold: float, columns: int = 4096) -> np.ndarray:
+def similar(sets: list[np.ndarray], threshold: float, columns: int = 2048) -> np.ndarray:
     """Which pairs of the given sets of hashes have a Jaccard similarity of ``threshold`` or more.
 
     Shared members become columns of a 0/1 matrix, taken ``columns`` at a
@@ -100,5 +100,9 @@ def similar(sets: list[np.ndarray], threshold: float, columns: int = 4096) -> np
         part = np.zeros((len(sets), columns), dtype=np.float32)
         part[owner[low:high], column[low:high] - start] = 1
         common += part @ part.T
-    either = sizes[:, None] + sizes[None, :] - common
-    return (common > 0) & (common >= threshold * either - 1e-6)
+    near = np.empty(common.shape, dtype=bool)
+    for start in range(0, len(sets), 256):
+        rows = slice(start, start + 256)
+        either = sizes[rows, None] + sizes[None, :] - common[rows]
+        near[rows] = (common[rows] > 0) & (common[rows] >= threshold * either - 1e-6)
+    return near

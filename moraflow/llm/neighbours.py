@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from moraflow.llm import minhash, textarrays
 from moraflow.llm.blocks import deal
-from moraflow.llm.components import connected, reachable
+from moraflow.llm.components import connected, reachable, spread
 from moraflow.llm.meeting import Entries, shared_keys
+from moraflow.llm.remembered import forget
 from moraflow.llm.storing import stored
 
 #: Bytes of text that one comparison block holds, and the least that a text counts for.
@@ -80,6 +81,7 @@ def _candidates(docs: DataFrame, shingler: Shingler, by_line: bool, bands: int,
     """Groups of different texts that are connected by equal bands and like marks: ``name``, ``more`` and ``group``."""
 
     def entries(batch: pa.RecordBatch) -> Iterator[Entries]:
+        forget()
         for _, _, texts in _pieces(batch, by_line):
             hashes, firsts = shingler(texts)
             names, more = _names(texts)
@@ -170,6 +172,7 @@ def compare(table: pa.Table, shingler: Shingler, threshold: float) -> pa.Table:
     Returns for every text that resembles another: how many texts it does
     (``copies`` of each counted), and the first text it is connected to here.
     """
+    forget()
     table = table.sort_by([(name, "ascending") for name in ("group_name", "group_more", "name", "more")])
     sets: list[np.ndarray] = []
     for texts in textarrays.slices(table["text"]):
@@ -181,17 +184,19 @@ def compare(table: pa.Table, shingler: Shingler, threshold: float) -> pa.Table:
     size = np.bincount(group)[group]
     small = np.flatnonzero(size <= SMALL_GROUP)
     one, two = _pairs_in_small(group[small], [sets[i] for i in small], threshold)
-    first, second = [small[one]], [small[two]]
-    for number in np.unique(group[size > SMALL_GROUP]):
-        rows = np.flatnonzero(group == number)
-        one, two = np.nonzero(np.triu(minhash.similar([sets[i] for i in rows], threshold), 1))
-        first.append(rows[one])
-        second.append(rows[two])
-    first, second = np.concatenate(first), np.concatenate(second)
-    due = (column["low"][first] == column["high"][first]) | (column["block"][first] != column["block"][second])
+    first, second = small[one], small[two]
+    block, copies, within = column["block"], column["copies"], column["low"] == column["high"]
+    due = within[first] | (block[first] != block[second])
     first, second = first[due], second[due]
-    links = np.bincount(first, column["copies"][second], len(sets)) + np.bincount(second, column["copies"][first], len(sets))
+    links = np.bincount(first, copies[second], len(sets)) + np.bincount(second, copies[first], len(sets))
     root = reachable(len(sets), first, second)
+    for number in np.unique(group[size > SMALL_GROUP]):
+        rows = np.flatnonzero(group == number)
+        near = minhash.similar([sets[i] for i in rows], threshold)
+        near &= within[rows] | (block[rows][:, None] != block[rows])
+        np.fill_diagonal(near, False)
+        links[rows] = [copies[rows[own]].sum() for own in near]
+        root[rows] = rows[spread(near)]
     found = np.flatnonzero(links > 0)
     return pa.table({
         "name": column["name"][found], "more": column["more"][found], "links": links[found].astype(np.int64),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moraflow.llm import textarrays
+from moraflow.llm.remembered import remembered
 from moraflow.session import checkpoint_dir
 
 #: Words whose tokens a worker remembers; bounds the worker's memory.
@@ -90,16 +91,9 @@ class WordTokens:
             yield b"".join(map(self.known.__getitem__, words))
 
 
-_tokenizers: dict[int, WordTokens] = {}
-
-
 def _word_tokens(definition: str) -> WordTokens:
     """The worker's tokenizer, which keeps its known words from task to task."""
-    key = zlib.crc32(definition.encode())
-    if key not in _tokenizers:
-        _tokenizers.clear()
-        _tokenizers[key] = WordTokens(definition)
-    return _tokenizers[key]
+    return remembered(("words", zlib.crc32(definition.encode())), lambda: WordTokens(definition))
 
 
 def token_pieces(docs: DataFrame, definition: str, length: int = 2048, end: int = 0) -> DataFrame:

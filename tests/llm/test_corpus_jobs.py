@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import random
+import tracemalloc
 import zlib
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from moraflow.llm import languages, minhash, mixing, near_documents, near_lines, packing, passages, vectors
+from moraflow.llm import languages, minhash, mixing, near_documents, near_lines, neighbours, packing, passages, remembered, textarrays, vectors
 from moraflow.llm.components import connected
 
 DOCS = "doc_id long, text string, group string, root int"
@@ -75,6 +78,24 @@ def test_large_group_is_compared_in_blocks(docs, monkeypatch):
     assert sorted(near_documents.near_documents(docs).collect()) == sorted(whole)
 
 
+def test_a_large_group_takes_little_memory():
+    draw = random.Random(3)
+    base = "".join(draw.choices("abcdefgh ", k=200))
+    texts = [f"{base[:at]}{n % 10}{base[at + 1:]}" for n in range(1500) for at in [draw.randrange(200)]]  # made-up near copies
+    count = len(texts)
+    none = np.zeros(count, np.int32)
+    table = pa.table({"text": texts, "name": np.arange(count), "copies": np.ones(count, np.int64), "group_name": none.astype(np.int64)}
+                     | {name: none for name in ("more", "group_more", "block", "low", "high")})
+    remembered.remembered("words of an earlier task", lambda: bytearray(100 << 20))
+    tracemalloc.start()
+    found = neighbours.compare(table, partial(textarrays.char_shingles, size=5), 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert set(found["links"].to_pylist()) == {count - 1} and set(found["head_name"].to_pylist()) == {0}
+    assert peak < 64 << 20
+    assert not remembered._remembered
+
+
 def test_similar_counts_shared_members():
     draw = np.random.default_rng(1)
     sets = [np.unique(draw.integers(0, 60, 40).astype(np.uint64)) for _ in range(30)]
