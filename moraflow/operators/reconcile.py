@@ -69,13 +69,14 @@ def evidence_text(total, since) -> F.Column:
 
 
 def verify_promises(com: DataFrame, pag: DataFrame, clock, policy: Policy = Policy(),
-                    ledger: PaymentLedger | None = None):
+                    ledger: PaymentLedger | None = None, store: bool = False):
     """Mark open promises as kept when payments in their window cover the amount.
 
     Returns ``(next_compromisos, audit_contacts)``.  Only pending or broken,
     unverified promises are looked at; they keep their whole row through the
     ledger lookups, and every other row passes through untouched.  A ledger
-    shared with other steps of the same run may be passed in.
+    shared with other steps of the same run may be passed in.  With ``store``
+    the lookups run once, here, for callers that write both results.
     """
     open_ = F.col("estatus").isin("pendiente", "incumplido") & ~F.col("verificado")
     candidates = com.filter(open_)
@@ -96,6 +97,8 @@ def verify_promises(com: DataFrame, pag: DataFrame, clock, policy: Policy = Poli
         .alias("monto_verificado"),
         "_kept", "_pagado",
     )
+    if store:
+        updated = updated.checkpoint()
     next_com = updated.drop("_kept", "_pagado").unionByName(others.select(*COMPROMISOS_COLUMNS))
     verified = updated.filter(F.col("_kept"))
     text = F.concat(F.lit("Compromiso del "), short_date("fecha_compromiso"),

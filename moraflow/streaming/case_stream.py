@@ -94,11 +94,13 @@ class CaseStateStream:
         if QUEUE in self.pages:
             keep("contactos", lambda: tables.contactos.select(*rc.CONTACTOS_COLUMNS))
             keep("recibos", lambda: tables.receipts)
-            verified = cache(lambda: rc.verify_promises(start.compromisos, None, self.clock, self.policy, self._ledger(start.compromisos)))
+            promises = start.compromisos
+            ledger = cache(lambda: self._ledger(promises))  # verification changes no folio, so the queue has the same
+            verified = cache(lambda: rc.verify_promises(promises, None, self.clock, self.policy, ledger(), store=True))
             keep("verificados", lambda: verified()[0])
             keep("verificaciones", lambda: verified()[1])
             before = start.replace(compromisos=rows("verificados"), contactos=rows("contactos").unionByName(rows("verificaciones")))
-            keep(QUEUE, lambda: wl.work_queue(before, self.clock, self.policy, self._ledger(before.compromisos)))
+            keep(QUEUE, lambda: wl.work_queue(before, self.clock, self.policy, ledger()))
             start = before
         if PORTFOLIO in self.pages:
             keep(PORTFOLIO, lambda: pf.overdue_portfolio(tables.saldos_vencidos, tables.expedientes, start.gestiones))
@@ -151,17 +153,19 @@ class CaseStateStream:
         next_cases = ac.merge_case_changes(cases, accepted, self.policy)
         next_promises = ac.resolve_promises(promises, accepted)
         audit = ac.action_audit(cases, accepted, self.policy, promises)
+        ledger = None
         if QUEUE in self.pages:
-            next_promises, verify_audit = rc.verify_promises(next_promises, None, self.clock, self.policy, self._ledger(touched, buckets))
+            ledger = self._ledger(touched, buckets)
+            next_promises, verify_audit = rc.verify_promises(next_promises, None, self.clock, self.policy, ledger, store=True)
             audit = audit.unionByName(verify_audit)
         self.cases.write(next_cases, touched, batch_id)
         self.promises.write(next_promises, touched, batch_id)
         self.audit.write(audit, touched, batch_id)
         if self.pages:
-            self._write_pages(own, touched, batch_id, buckets)
+            self._write_pages(own, touched, batch_id, ledger)
         touched.unpersist()
 
-    def _write_pages(self, own, touched: DataFrame, batch_id: int, buckets: list[int]) -> None:
+    def _write_pages(self, own, touched: DataFrame, batch_id: int, ledger: PaymentLedger | None) -> None:
         """Build each page anew for the touched folios, from what the batch has just written."""
         cases = self.cases.written(batch_id, self.t.gestiones.schema)
         promises = self.promises.written(batch_id, self.t.compromisos.schema)
@@ -170,7 +174,7 @@ class CaseStateStream:
                 contacts = own("contactos")
                 now = self.t.replace(gestiones=cases, compromisos=promises, expedientes=own("expedientes"), saldos_vencidos=own("saldos_vencidos"),
                                      contactos=contacts.unionByName(self.audit.written(batch_id, contacts.schema)))
-                rows = wl.work_queue(now, self.clock, self.policy, self._ledger(touched, buckets))
+                rows = wl.work_queue(now, self.clock, self.policy, ledger)
             elif page == PORTFOLIO:
                 rows = pf.overdue_portfolio(own("saldos_vencidos"), own("expedientes"), cases)
             else:
