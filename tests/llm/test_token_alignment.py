@@ -72,6 +72,21 @@ def test_alignment_equals_a_plain_search(spark, files, monkeypatch, common):
     assert sorted(tuple(row) for row in alignment.align(docs, *files).collect()) == expected
 
 
+def test_tasks_get_tokens_in_small_batches(spark, files, monkeypatch):
+    slices, before = alignment._slices, spark.conf.get(alignment.BATCH_LIMIT)
+
+    def slices_of_small(batches):
+        for batch in batches:
+            assert batch.nbytes < 100_000, "a batch of any number of tokens"
+            yield from slices([batch])
+
+    monkeypatch.setattr(alignment, "BATCH_BYTES", 50_000)
+    monkeypatch.setattr(alignment, "_slices", slices_of_small)
+    docs = spark.range(0, 100, 1, 1).selectExpr("id AS doc_id", "repeat('the quick fox ', 300) AS text")
+    assert {row.n_a for row in alignment.align(docs, *files).collect()} == {901}
+    assert spark.conf.get(alignment.BATCH_LIMIT) == before
+
+
 def test_no_documents(spark, files):
     assert alignment.align(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
 
