serve_live_views: screen the actions of a batch once

Symptom: Every table and page written for a batch of actions read, deduplicated and screened the action log again, and read whole buckets of cases and promises again for a few touched accounts. Spark's driver grew past 1,500 MB while planning, at sf0.1.
Evidence: With the account tables at ten times sf0.1, one run had 272 stages, read 18.3 million rows, shuffled 986 MB and took 339 CPU seconds.
Fix: A batch stores its accepted actions, the touched cases and promises, and the resolved promises once, in the checkpoint folder; the steps after that read these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3710 -> 2214 s, shuffle 7.70 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.54 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 273 -> 268 MB; at 6 GB of input CPU 11816 -> 6454 s, shuffle 63.90 -> 29.23 GB, spill 0.00 -> 0.00 GB, read 23.98 -> 14.90 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 772 -> 755 MB; with hot keys, at 1 GB of input CPU 3170 -> 2383 s, shuffle 7.18 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.46 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -24,6 +24,7 @@ from moraflow.operators import reconcile as rc
 from moraflow.operators import worklist as wl
 from moraflow.operators.payments import PaymentLedger
 from moraflow.policy import Policy, RunClock
+from moraflow.session import checkpoint_dir
 from moraflow.sources.tables import Tables
 from moraflow.streaming.buckets import BucketedTables
 from moraflow.streaming.versioned import VersionedTable, with_batch
@@ -69,6 +70,7 @@ class CaseStateStream:
     def __init__(self, tables: Tables, state_dir: str, clock: RunClock, policy: Policy = Policy(),
                  pages: tuple[str, ...] = (), buckets: int | None = None):
         self.spark = tables.spark
+        checkpoint_dir(self.spark)
         self.root = state_dir.rstrip("/")
         self.clock = clock
         self.policy = policy
@@ -148,13 +150,15 @@ class CaseStateStream:
             return self.base.rows(name, buckets).join(touched, "folio", "left_semi")
 
         acts = self.stored_actions(batch_id).where(F.col("bucket").isin(buckets)).join(touched, "folio", "left_semi").drop("batch", "bucket")
-        accepted = ac.accepted_actions(acts, self.staff).filter(F.col("kind").isin(*ac.KNOWN_KINDS))
-        cases, promises = own("gestiones"), own("compromisos")
+        # What several steps below read is stored once: whole buckets and the action log hold far more than the touched folios.
+        accepted = ac.accepted_actions(acts, self.staff).filter(F.col("kind").isin(*ac.KNOWN_KINDS)).checkpoint()
+        cases, promises = own("gestiones").checkpoint(), own("compromisos").checkpoint()
         next_cases = ac.merge_case_changes(cases, accepted, self.policy)
         next_promises = ac.resolve_promises(promises, accepted)
         audit = ac.action_audit(cases, accepted, self.policy, promises)
         ledger = None
         if QUEUE in self.pages:
+            next_promises = next_promises.checkpoint()
             ledger = self._ledger(touched, buckets)
             next_promises, verify_audit = rc.verify_promises(next_promises, None, self.clock, self.policy, ledger, store=True)
             audit = audit.unionByName(verify_audit)
