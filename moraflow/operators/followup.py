contact_response: spread each receipt over two spans, not eight days

Symptom: Every day with receipts was copied to the eight days whose contacts it answers, and all copies were shuffled to meet the contacts.
Evidence: With the account tables at ten times sf0.1, these copies were 7.9 million rows and 81 of the 138 MB shuffled. At sf0.1 the whole query shuffled 12 MB, and the join read 735,286 rows.
Fix: Contacts and receipts meet by account and span of eight days. The last receipt in a span and the first in the next one tell whether a payment followed in time, so a receipt gives two rows at most. Receipts after the business date are left out before they are summed, as no contact that counts can be answered by them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 680 -> 338 s, shuffle 1.53 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 755 -> 386 MB; at 6 GB of input CPU 2590 -> 1361 s, shuffle 8.19 -> 5.79 GB, spill 3.30 -> 1.87 GB, read 1.32 -> 1.35 GB, longest task 90 -> 44 s, peak JVM execution memory of a task 2282 -> 1389 MB; with hot keys, at 1 GB of input CPU 575 -> 337 s, shuffle 1.35 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 755 -> 353 MB.

@@ -79,18 +79,35 @@ def dedupe_contacts(contacts: DataFrame) -> DataFrame:
     return kept.select("first.id", *CONTACT_CONTENT, "first.creado_en", "copias")
 
 
+def _span(day, days: int) -> F.Column:
+    """Number of the span of ``days`` + 1 consecutive days that a date lies in."""
+    return F.floor(F.unix_date(day) / F.lit(days + 1))
+
+
+def receipts_by_span(receipts: DataFrame, days: int) -> DataFrame:
+    """Per account and span of days, the last receipt day in it (``ultimo``) and the first in the next one (``primero``).
+
+    A day and the ``days`` after it reach into two spans at most, so these two
+    dates tell whether a receipt follows any day of the span in time.
+    """
+    dia, tramo = F.col("dia"), F.col("tramo")
+    spread = receipts.select("folio", "dia", F.explode(F.sequence(_span(F.date_sub(dia, days), days), _span(dia, days))).alias("tramo"))
+    own = _span(dia, days) == tramo
+    return spread.groupBy("folio", "tramo").agg(F.max(F.when(own, dia)).alias("ultimo"), F.min(F.when(~own, dia)).alias("primero"))
+
+
 def contact_response(contacts: DataFrame, receipts: DataFrame, business_date: dt.date, zone: str, days: int = 7) -> DataFrame:
     """Per type of contact, how many were followed by a payment within ``days`` days.
 
     Contacts saved twice count once, and those whose days aren't over are left
-    out.  Every day with receipts is spread over the days whose contacts it
-    answers, so contacts meet it by an equality of account and day.
+    out, so no receipt after the business date can answer one.  Contacts meet
+    receipts by an equality of account and span of days.
     """
     told = dedupe_contacts(contacts).select("folio", "tipo", local_date("fecha", zone).alias("dia"))
-    told = told.where(F.col("dia") <= F.date_sub(lit_date(business_date), days))
-    answered = receipts.select("folio", F.explode(F.sequence(F.date_sub("dia", days), F.col("dia"))).alias("dia")).distinct()
-    paid = told.join(answered.withColumn("pagado", F.lit(1)), ["folio", "dia"], "left")
-    found = paid.groupBy("tipo").agg(F.count("*").alias("contactos"), F.count("pagado").alias("con_pago"))
+    told = told.where(F.col("dia") <= F.date_sub(lit_date(business_date), days)).withColumn("tramo", _span(F.col("dia"), days))
+    answers = receipts_by_span(receipts.where(F.col("dia") <= lit_date(business_date)), days)
+    paid = (F.col("ultimo") >= F.col("dia")) | (F.col("primero") <= F.date_add("dia", days))
+    found = told.join(answers, ["folio", "tramo"], "left").groupBy("tipo").agg(F.count("*").alias("contactos"), F.count_if(paid).alias("con_pago"))
     return found.withColumn("pct_con_pago", 100 * F.col("con_pago") / F.col("contactos"))
 
 

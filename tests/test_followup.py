@@ -86,6 +86,20 @@ def test_contacts_followed_by_a_payment(spark):
     assert rows(fu.contact_response(contacts, receipts, dt.date(2025, 6, 30), ZONE)) == {("Llamada", 2, 1, 50.0), (None, 1, 0, 0.0)}
 
 
+def test_each_receipt_answers_few_spans_of_days(spark):
+    start = dt.date(1969, 12, 20)  # spans before 1970 have numbers below nought
+    paid = {"7": [0, 5, 21, 22, 40], "8": [13], None: [9]}
+    day = lambda n: start + dt.timedelta(days=n)
+    receipts = spark.createDataFrame([(folio, day(n)) for folio, held in paid.items() for n in held], "folio string, dia date")
+    assert fu.receipts_by_span(receipts, 7).count() <= 2 * receipts.count()
+    told = [(f"{folio} {n}", folio, dt.datetime.combine(day(n), dt.time(18)), f"{folio} {n}") for folio in ("7", "8", "9", None) for n in range(45)]
+    contacts = spark.createDataFrame(told, "id string, folio string, fecha timestamp, tipo string").selectExpr(
+        "*", "string(null) descripcion", "string(null) agente", "fecha creado_en")
+    found = fu.contact_response(contacts, receipts, day(44), ZONE)
+    want = {(f"{folio} {n}", int(folio is not None and any(n <= m <= n + 7 for m in paid.get(folio, [])))) for folio in ("7", "8", "9", None) for n in range(38)}
+    assert rows(found.select("tipo", "con_pago")) == want
+
+
 def test_notices_and_cases_that_disagree(spark):
     day = lambda d: dt.date(2025, 6, d)
     register = spark.createDataFrame(
