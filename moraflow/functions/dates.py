daily_work_queue: total receipts only for the days promises ask about

Symptom: To find what was paid in a promise's window, the running total of every account was copied to each month it stayed valid and shuffled twice. The audit notes worked the verification out a second time.
Evidence: With the account tables at ten times sf0.1, these copies were 2 million rows and 43 MB, shuffled twice, of 188 MB written and 325 MB read. At sf0.1 the query wrote 16 MB and read 34 MB of shuffle, with 810 CPU seconds a GB.
Fix: The days that promises ask about join the receipts in one running total per account, and only those days are kept. Each window is looked up by account and day, once for all promises that share it. Verified promises are stored once, for the rules and the notes.
Effect: at 1 GB of input CPU 878 -> 662 s, shuffle 1.93 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 273 -> 168 MB; at 6 GB of input CPU 2570 -> 1662 s, shuffle 12.27 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 808 -> 668 s, shuffle 1.68 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 244 -> 168 MB.

@@ -44,12 +44,6 @@ def add_business_days(d, n) -> Column:
     return F.when(n <= 0, d).otherwise(F.date_add(d, offset))
 
 
-def month_index(d) -> Column:
-    """Months since year 0, used to bucket dates for bounded equi-joins."""
-    d = _col(d)
-    return F.year(d) * F.lit(12) + F.month(d) - F.lit(1)
-
-
 def lit_date(value: dt.date) -> Column:
     return F.lit(value).cast("date")
 

@@ -2,19 +2,18 @@
 
 A folio's positive, dated payments are first summed per receipt day (a
 map-side partial aggregate, so a folio holding a third of all lines shrinks
-to at most one row per calendar day).  A running total per folio over those
-day rows gives a ledger: ``acumulado`` is everything received up to ``dia``,
-valid until the next receipt day ``siguiente``.
-
-The sum over any window [a, b] is then ``ledger(b) - ledger(a - 1)``: two
-point lookups instead of a join of promises with payments.  A lookup is an
-equi-join on (folio, month of the day) against ledger rows spread over the
-months they stay valid, so every lookup meets at most one month of ledger
-rows - a bound set by the calendar, not by the data.
-
-The ledger is checkpointed once when built (in the shared checkpoint
-folder): every lookup of a run then reads the ledger, and the payment lines
-are scanned a single time per run instead of once per lookup.
+to at most one row per calendar day).  The days that promises ask about join
+them, each once per folio, and a running total from the latest day back gives
+what was received from each such day on.
+
+The sum over any window [a, b] is then ``since(a) - since(b + 1)``: two
+lookups by an equality of folio and day instead of a join of promises with
+payments.  No folio has more rows in the running total than the calendar has
+days, twice.
+
+The totals are checkpointed once when built (in the shared checkpoint
+folder): every lookup of a run then reads them, and the payment lines are
+scanned and sorted a single time per run instead of once per lookup.
 """
 
 from __future__ import annotations
@@ -22,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moraflow.functions.dates import month_index
 from moraflow.session import checkpoint_dir
 
 
@@ -33,83 +31,44 @@ def day_receipts(pag: DataFrame) -> DataFrame:
 
 
 class PaymentLedger:
-    def __init__(self, pag: DataFrame | None, folios: DataFrame | None = None, receipts: DataFrame | None = None):
-        """Ledger of ``pag``, or of ``receipts`` that :func:`day_receipts` summed before.
+    def __init__(self, pag: DataFrame | None, asked: DataFrame, receipts: DataFrame | None = None):
+        """What was received from each day that ``asked`` names (``folio``, ``dia``) on.
 
-        With ``folios`` only those accounts are kept, after the day aggregate.
+        Reads ``pag``, or ``receipts`` that :func:`day_receipts` summed before.
+        Every day that is looked up later must be among those asked for.
         """
         days = day_receipts(pag) if receipts is None else receipts
-        if folios is not None:
-            days = days.join(folios.select("folio"), "folio", "left_semi")
-        w = Window.partitionBy("folio").orderBy("dia")
-        ledger = days.select(
-            "folio", "dia",
-            F.sum("importe").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("acumulado"),
-            F.lead("dia").over(w).alias("siguiente"),
-            F.min("dia").over(Window.partitionBy("folio")).alias("_primero"),
-        )
+        asked = asked.select("folio", "dia").dropna().distinct().withColumn("_pedido", F.lit(True))
+        # rows of one day count together, as the window's frame goes by the day's value
+        latest_first = Window.partitionBy("folio").orderBy(F.desc("dia"))
+        received = F.when(F.col("importe").isNotNull(), F.col("dia"))
+        totals = days.select("folio", "dia", "importe").unionByName(asked, allowMissingColumns=True).select(
+            "folio", "dia", "_pedido", F.sum("importe").over(latest_first).alias("_total"), F.min(received).over(latest_first).alias("_primero"))
         checkpoint_dir(days.sparkSession)
-        ledger = ledger.checkpoint(eager=True)
-        # The last ledger row of a folio carries its first and last receipt days and its total.
-        self.summary = ledger.filter(F.col("siguiente").isNull()).select(
-            "folio", "_primero", F.col("dia").alias("_ultimo"), F.col("acumulado").alias("_total"))
-        inner = ledger.filter(F.col("siguiente").isNotNull())
-        self.by_month = inner.select(
-            F.col("folio").alias("_lf"), F.col("dia").alias("_ld"), F.col("acumulado").alias("_la"),
-            F.col("siguiente").alias("_ls"),
-            F.explode(F.sequence(month_index("dia"), month_index(F.date_sub("siguiente", 1)))).alias("_lm"),
-        )
-
-    def attach_totals(self, df: DataFrame) -> DataFrame:
-        """Add ``_primero``, ``_ultimo`` and ``_total`` of the row's folio (null without payments)."""
-        return df.join(self.summary, "folio", "left")
-
-    def position(self, df: DataFrame, at: Column, prefix: str) -> DataFrame:
-        """Add ``{prefix}_acum`` (received up to day ``at``) and ``{prefix}_sig`` (next receipt day after it).
-
-        ``df`` must have an ``id`` and already carry the columns of :meth:`attach_totals`.
-        """
-        x = f"_{prefix}_x"
-        staged = df.withColumn(x, at)
-        inside = F.coalesce((F.col(x) >= F.col("_primero")) & (F.col(x) < F.col("_ultimo")), F.lit(False))
-        # Rows that need no lookup get a month of their own that no ledger row has, so that those of a
-        # busy account are spread over many tasks instead of meeting in the month of the run.
-        spread = -1 - F.pmod(F.xxhash64("id"), F.lit(4096)).cast("int")
-        probe = staged.withColumn("_probe", inside).withColumn("_mes", F.when(inside, month_index(F.col(x))).otherwise(spread))
-        cond = ((F.col("folio") == F.col("_lf")) & (F.col("_mes") == F.col("_lm")) & F.col("_probe")
-                & (F.col("_ld") <= F.col(x)) & (F.col(x) < F.col("_ls")))
-        joined = probe.join(self.by_month, cond, "left")
-        acum = (F.when(F.col("_total").isNull() | (F.col(x) < F.col("_primero")), F.lit(0))
-                .when(F.col(x) >= F.col("_ultimo"), F.col("_total"))
-                .otherwise(F.col("_la")))
-        sig = (F.when(F.col("_total").isNull(), F.lit(None).cast("date"))
-               .when(F.col(x) < F.col("_primero"), F.col("_primero"))
-               .when(F.col(x) >= F.col("_ultimo"), F.lit(None).cast("date"))
-               .otherwise(F.col("_ls")))
-        return joined.withColumn(f"{prefix}_acum", acum).withColumn(f"{prefix}_sig", sig).drop(
-            x, "_mes", "_probe", "_lf", "_ld", "_la", "_ls", "_lm")
-
-    @staticmethod
-    def drop_totals(df: DataFrame) -> DataFrame:
-        return df.drop("_primero", "_ultimo", "_total")
+        self.totals = totals.filter(F.col("_pedido") & F.col("_total").isNotNull()).drop("_pedido").checkpoint(eager=True)
+
+    def since(self, df: DataFrame, day: str, total: str, first: str) -> DataFrame:
+        """Add what the row's folio received from its ``day`` on, and the first such receipt day; null if nothing."""
+        found = self.totals.select("folio", F.col("dia").alias(day), F.col("_total").alias(total), F.col("_primero").alias(first))
+        return df.join(found, ["folio", day], "left")
 
 
 def received_between(ledger: PaymentLedger, df: DataFrame, start: Column, end: Column) -> DataFrame:
-    """Add ``_pagado``: positive payments of the folio dated in [start, end], 0 if none."""
-    t = ledger.attach_totals(df)
-    t = ledger.position(t, F.date_sub(start, 1), "_lo")
-    t = ledger.position(t, end, "_hi")
-    diff = F.col("_hi_acum") - F.col("_lo_acum")
-    paid = F.when(end >= start, diff).otherwise(F.lit(0))
-    t = t.withColumn("_pagado", F.coalesce(paid, F.lit(0)).cast("decimal(28,2)"))
-    return PaymentLedger.drop_totals(t).drop("_lo_acum", "_lo_sig", "_hi_acum", "_hi_sig")
+    """Add ``_pagado``: positive payments of the folio dated in [start, end], 0 if none.
+
+    Looks up each window once per folio: the many promises of a busy account
+    often end on the same day, and would meet in one task.
+    """
+    staged = df.withColumn("_desde", start).withColumn("_tras", F.date_add(end, 1))
+    windows = staged.select("folio", "_desde", "_tras").filter(F.col("_desde") < F.col("_tras")).distinct()
+    windows = ledger.since(ledger.since(windows, "_desde", "_total", "_d1"), "_tras", "_luego", "_d2")
+    paid = (F.col("_total") - F.coalesce("_luego", F.lit(0))).cast("decimal(28,2)")
+    windows = windows.filter(F.col("_total").isNotNull()).select("folio", "_desde", "_tras", paid.alias("_pagado"))
+    found = staged.join(windows, ["folio", "_desde", "_tras"], "left")
+    return found.select(*df.columns, F.coalesce("_pagado", F.lit(0)).cast("decimal(28,2)").alias("_pagado"))
 
 
 def received_since(ledger: PaymentLedger, df: DataFrame, start: Column) -> DataFrame:
     """Add ``_desde_total`` and ``_desde``: payments dated on or after ``start`` and the earliest such day."""
-    t = ledger.attach_totals(df)
-    t = ledger.position(t, F.date_sub(start, 1), "_lo")
-    total = F.col("_total") - F.col("_lo_acum")
-    t = t.withColumn("_desde_total", F.when(total > 0, total).cast("decimal(28,2)")).withColumn(
-        "_desde", F.when(total > 0, F.col("_lo_sig")))
-    return PaymentLedger.drop_totals(t).drop("_lo_acum", "_lo_sig")
+    found = ledger.since(df.withColumn("_inicio", start), "_inicio", "_desde_total", "_desde")
+    return found.select(*df.columns, F.col("_desde_total").cast("decimal(28,2)").alias("_desde_total"), "_desde")

@@ -47,10 +47,16 @@ def verification_window_end(business_date: dt.date, policy: Policy = Policy()) -
                       policy.verification_grace_days)
 
 
+def promise_days(com: DataFrame, business_date: dt.date, policy: Policy = Policy()) -> DataFrame:
+    """The days from which a ledger must know the receipts of some promises: each one's first day and the day after its window."""
+    after = F.date_add(verification_window_end(business_date, policy), 1)
+    return com.select("folio", F.explode(F.array(utc_date("creado_en"), after)).alias("dia"))
+
+
 def promise_payment_totals(com: DataFrame, pag: DataFrame, business_date: dt.date, policy: Policy = Policy(),
                            receipts: DataFrame | None = None) -> DataFrame:
     """Per promise, positive payments of its folio from its UTC creation day to max(due, T) + grace."""
-    ledger = PaymentLedger(pag, com, receipts)
+    ledger = PaymentLedger(pag, promise_days(com, business_date, policy), receipts)
     base = com.select("id", "folio", "fecha_compromiso", "creado_en")
     out = received_between(ledger, base, utc_date("creado_en"), verification_window_end(business_date, policy))
     return out.select("id", F.col("_pagado").alias("pagado"))
@@ -58,7 +64,7 @@ def promise_payment_totals(com: DataFrame, pag: DataFrame, business_date: dt.dat
 
 def payment_evidence(com: DataFrame, pag: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
     """Per promise, every positive payment since its UTC creation day, with no upper bound."""
-    ledger = PaymentLedger(pag, com, receipts)
+    ledger = PaymentLedger(pag, com.select("folio", utc_date("creado_en").alias("dia")), receipts)
     out = received_since(ledger, com.select("id", "folio", "creado_en"), utc_date("creado_en"))
     return out.select("id", F.col("_desde_total").alias("total"), F.col("_desde").alias("desde"),
                       evidence_text(F.col("_desde_total"), F.col("_desde")).alias("pago_detectado"))
@@ -75,13 +81,14 @@ def verify_promises(com: DataFrame, pag: DataFrame, clock, policy: Policy = Poli
     Returns ``(next_compromisos, audit_contacts)``.  Only pending or broken,
     unverified promises are looked at; they keep their whole row through the
     ledger lookups, and every other row passes through untouched.  A ledger
-    shared with other steps of the same run may be passed in.  With ``store``
-    the lookups run once, here, for callers that write both results.
+    shared with other steps of the same run may be passed in, if it knows the
+    :func:`promise_days` of these promises.  With ``store`` all promises are
+    stored once, here, for callers that use both results.
     """
     open_ = F.col("estatus").isin("pendiente", "incumplido") & ~F.col("verificado")
     candidates = com.filter(open_)
     others = com.filter(~open_ | open_.isNull())
-    ledger = ledger or PaymentLedger(pag, candidates)
+    ledger = ledger or PaymentLedger(pag, promise_days(candidates, clock.business_date, policy))
     checked = received_between(ledger, candidates, utc_date("creado_en"),
                                verification_window_end(clock.business_date, policy))
     kept = (F.col("_pagado") > 0) & (F.col("_pagado") >= F.coalesce(F.col("monto"), F.lit(0)))
@@ -97,9 +104,10 @@ def verify_promises(com: DataFrame, pag: DataFrame, clock, policy: Policy = Poli
         .alias("monto_verificado"),
         "_kept", "_pagado",
     )
+    every = updated.unionByName(others.select(*COMPROMISOS_COLUMNS), allowMissingColumns=True)
     if store:
-        updated = updated.checkpoint()
-    next_com = updated.drop("_kept", "_pagado").unionByName(others.select(*COMPROMISOS_COLUMNS))
+        every = updated = every.checkpoint()
+    next_com = every.drop("_kept", "_pagado")
     verified = updated.filter(F.col("_kept"))
     text = F.concat(F.lit("Compromiso del "), short_date("fecha_compromiso"),
                     F.lit(" verificado con pagos del CRM por $"), plain_amount(F.col("_pagado")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from moraflow.functions.dates import add_business_days, lit_date, utc_date
 from moraflow.functions.labels import short_date
-from moraflow.operators.payments import PaymentLedger, received_since
+from moraflow.operators.payments import PaymentLedger, day_receipts, received_since
 from moraflow.operators.ranking import with_positions
 from moraflow.operators.reconcile import evidence_text
 from moraflow.policy import NO_FOLLOWUP_STATUSES, WARNING_STATUSES, Policy
@@ -93,7 +93,9 @@ def _promises_due_rows(com: DataFrame, pag: DataFrame | None, business_date: dt.
     due = com.filter((F.col("estatus") == F.lit("pendiente")) & (F.col("fecha_compromiso") <= t))
     due = due.select("id", "folio", "fecha_compromiso", "monto", "agente", "notas", "creado_en")
     if detailed:
-        ledger = ledger or PaymentLedger(pag, due)
+        if ledger is None:  # few accounts have a promise due: leave out the others' receipts before they are sorted
+            receipts = day_receipts(pag).join(due.select("folio"), "folio", "left_semi")
+            ledger = PaymentLedger(None, due.select("folio", utc_date("creado_en").alias("dia")), receipts)
         due = received_since(ledger, due, utc_date("creado_en"))
         pago = evidence_text(F.col("_desde_total"), F.col("_desde"))
         late = F.datediff(t, F.col("fecha_compromiso")).cast("string")

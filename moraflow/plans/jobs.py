@@ -290,13 +290,12 @@ def daily_work_queue(spark, tables_dir) -> DataFrame:
 
     Verification and the queue's payment evidence share one payment ledger,
     so the payments table is scanned and shuffled once.  The verified promises are
-    stored once, as three rules read them.
+    stored once, as three rules and the audit notes read them.
     """
     t, clock = _ctx(spark, tables_dir)
-    ledger = PaymentLedger(None, t.compromisos, t.receipts)
-    next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY, ledger)
-    checkpoint_dir(spark)
-    after = t.replace(compromisos=next_com.checkpoint(), contactos=t.contactos.unionByName(audit))
+    ledger = PaymentLedger(None, rc.promise_days(t.compromisos, clock.business_date, POLICY), t.receipts)
+    next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY, ledger, store=True)
+    after = t.replace(compromisos=next_com, contactos=t.contactos.unionByName(audit))
     return wl.ranked_queue(wl.work_queue(after, clock, POLICY, ledger))
 
 

@@ -137,7 +137,7 @@ def run_morning_queue(spark: SparkSession, tables_dir: str, out_dir: str, clock:
     """Verify promises, append their audit notes, then write the ranked queue for the business day."""
     clock = clock or RunClock.from_spark(spark, POLICY.business_zone)
     t = Tables(spark, tables_dir)
-    ledger = PaymentLedger(None, t.compromisos, t.receipts)
+    ledger = PaymentLedger(None, rc.promise_days(t.compromisos, clock.business_date, POLICY), t.receipts)
     next_com, audit = rc.verify_promises(t.compromisos, t.pagos, clock, POLICY, ledger)
     write_table(next_com, out_dir, "compromisos")
     write_table(with_new_contacts(t.contactos, audit), out_dir, "contactos")

@@ -97,7 +97,7 @@ class CaseStateStream:
             keep("contactos", lambda: tables.contactos.select(*rc.CONTACTOS_COLUMNS))
             keep("recibos", lambda: tables.receipts)
             promises = start.compromisos
-            ledger = cache(lambda: self._ledger(promises))  # verification changes no folio, so the queue has the same
+            ledger = cache(lambda: self._ledger(promises, rows("recibos")))  # verification changes no folio, so the queue has the same
             verified = cache(lambda: rc.verify_promises(promises, None, self.clock, self.policy, ledger(), store=True))
             keep("verificados", lambda: verified()[0])
             keep("verificaciones", lambda: verified()[1])
@@ -110,8 +110,8 @@ class CaseStateStream:
             keep(UPCOMING, lambda: scheduled_items(start.gestiones, start.compromisos, EVER))
         return start
 
-    def _ledger(self, promises: DataFrame, buckets: list[int] | None = None) -> PaymentLedger:
-        return PaymentLedger(None, promises, self.base.rows("recibos", buckets))
+    def _ledger(self, promises: DataFrame, receipts: DataFrame) -> PaymentLedger:
+        return PaymentLedger(None, rc.promise_days(promises, self.clock.business_date, self.policy), receipts)
 
     # Stored actions, bucketed by folio so a batch reads only the buckets it touches.
     def _store_actions(self, batch: DataFrame, batch_id: int) -> None:
@@ -159,7 +159,7 @@ class CaseStateStream:
         ledger = None
         if QUEUE in self.pages:
             next_promises = next_promises.checkpoint()
-            ledger = self._ledger(touched, buckets)
+            ledger = self._ledger(next_promises, own("recibos"))
             next_promises, verify_audit = rc.verify_promises(next_promises, None, self.clock, self.policy, ledger, store=True)
             audit = audit.unionByName(verify_audit)
         self.cases.write(next_cases, touched, batch_id)

@@ -5,6 +5,7 @@ import random
 from decimal import Decimal
 
 from moraflow.operators import reconcile as rc
+from moraflow.operators.payments import PaymentLedger
 from moraflow.policy import RunClock
 
 D = dt.date
@@ -75,3 +76,17 @@ def test_verification_is_idempotent(spark):
     twice, audit2 = rc.verify_promises(once, pag_df, clock)
     assert audit.count() > 0 and audit2.count() == 0
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_a_ledger_holds_only_the_days_asked_for(spark):
+    receipts = spark.createDataFrame([("7", D(2014, 1, 5), Decimal(1)), ("7", D(2024, 1, 5), Decimal(2)), ("8", D(2024, 1, 5), Decimal(4))],
+                                     "folio string, dia date, importe decimal(28,2)")
+    made = ts(D(2014, 1, 6))
+    # the same promise twice, one that ends before it starts, and ones without a time or an account
+    rows = [("a", "7", D(2024, 2, 1), made), ("a", "7", D(2024, 2, 1), made), ("b", "8", D(2024, 1, 1), ts(D(2024, 3, 1))), ("c", "7", D(2024, 2, 1), None), ("d", None, D(2024, 2, 1), made)]
+    promises = spark.createDataFrame(rows, "id string, folio string, fecha_compromiso date, creado_en timestamp")
+    assert PaymentLedger(None, rc.promise_days(promises, T), receipts).totals.count() == 1
+    paid = rc.promise_payment_totals(promises, None, T, receipts=receipts).collect()
+    assert sorted(map(tuple, paid)) == [("a", Decimal(2)), ("a", Decimal(2)), ("b", Decimal(0)), ("c", Decimal(0)), ("d", Decimal(0))]
+    seen = rc.payment_evidence(promises, None, receipts).select("id", "total", "desde").collect()
+    assert sorted(map(tuple, seen), key=str) == [("a", Decimal(2), D(2024, 1, 5))] * 2 + [(i, None, None) for i in "bcd"]
